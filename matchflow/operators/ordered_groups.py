@@ -1,0 +1,153 @@
+"""Running values over ordered groups, exact however large one group is.
+
+A plain window puts a whole group in one task. Here a crowded group is cut into consecutive
+slices; each slice is a window of its own, and receives one extra row that stands for all that
+came before it. Groups of ordinary size cost nothing more than the plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from matchflow.operators.partitioning import crowded_groups, group_hash
+from matchflow.sources.workspace import materialize
+
+GROUP = "_group"
+SLICE = "_slice"
+_CARRIED = "_carried"
+_DAY = "_day"
+_RECENCY = "_recency"
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The partitioning and order over which a step computes its windows."""
+
+    partition: Sequence[str]
+    order: Sequence[Column | str]
+
+    @property
+    def ordered(self) -> WindowSpec:
+        """The window for ``lag`` and ``lead``."""
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    @property
+    def so_far(self) -> WindowSpec:
+        """The window of all rows up to and including the current one."""
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+Step = Callable[[DataFrame, Scope], DataFrame]
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and totally ordered by ``order`` within each group."""
+
+    sliced_rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    has_slices: bool
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        like: DataFrame | None = None,
+    ) -> "OrderedGroups":
+        """Number the slices of crowded groups from 1; any other group is one slice, 0.
+
+        Group sizes are taken from ``like``, if given: rows with the same keys that are cheaper
+        to compute, such as the input that these derive from.
+        """
+        crowded = crowded_groups(rows if like is None else like, keys)
+        # Sorting on the hash first spares most comparisons of long, similar names.
+        rows = rows.withColumns({GROUP: group_hash(keys), SLICE: F.lit(0)})
+        if not crowded:
+            return cls(rows, keys, order, has_slices=False)
+        is_crowded = F.expr(f"{GROUP} IN ({', '.join(f'{group}L' for group in crowded)})")
+        ranged = rows.where(is_crowded).repartitionByRange(GROUP, *keys, *order)
+        # Range bounds come from a sample, so the slices are written down before any use.
+        slices = materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1))
+        return cls(rows.where(~is_crowded).unionByName(slices), keys, order, has_slices=True)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows without the bookkeeping columns."""
+        return self.sliced_rows.drop(GROUP, SLICE)
+
+    @property
+    def crowded_rows(self) -> DataFrame:
+        """The rows of the groups that were cut into slices."""
+        return self.sliced_rows.where(F.col(SLICE) > 0)
+
+    @property
+    def partition(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [GROUP, *self.keys, SLICE]
+
+    def with_columns(self, columns: dict[str, Column]) -> "OrderedGroups":
+        """Add or replace columns other than those of the keys and the order."""
+        return replace(self, sliced_rows=self.sliced_rows.withColumns(columns))
+
+    def accumulate(self, step: Step) -> "OrderedGroups":
+        """Replace each row's summary of itself by the summary of its group up to that row.
+
+        ``step`` does so with windows over the scope it is given. It must take its own output
+        as input, that is, allow for rows that already summarise many.
+        """
+        within, across = Scope(self.partition, self.order), Scope(self.keys, self.order)
+        if not self.has_slices:
+            return replace(self, sliced_rows=step(self.sliced_rows, within))
+        is_last = F.lead(F.lit(True)).over(within.ordered).isNull()
+        slice_ends = step(self.crowded_rows, within).withColumn(_CARRIED, is_last).where(_CARRIED)
+        carried = step(slice_ends, across).withColumn(SLICE, F.lead(SLICE).over(across.ordered))
+        carried = carried.where(F.col(SLICE).isNotNull())
+        return replace(self, sliced_rows=_with_carried(self.sliced_rows, carried, step, within))
+
+    def as_of_previous_day(
+        self, columns: Sequence[str], date: str, recency: Column
+    ) -> "OrderedGroups":
+        """Replace the columns by their values in the group's latest row of an earlier date.
+
+        Rows of one date never see each other. ``recency`` says which row is the latest: it
+        rises with the date, and is null for rows that only look back and offer no values.
+        """
+        latest = {name: F.max_by(name, _RECENCY) for name in (*columns, _RECENCY)}
+
+        def look_back(rows: DataFrame, scope: Scope) -> DataFrame:
+            earlier = scope.ordered.rangeBetween(Window.unboundedPreceding, -1)
+            return rows.withColumns({name: value.over(earlier) for name, value in latest.items()})
+
+        dated = self.sliced_rows.withColumns({_DAY: F.unix_date(date), _RECENCY: recency})
+        within = Scope(self.partition, [_DAY])
+        if self.has_slices:
+            days = dated.where(F.col(SLICE) > 0).groupBy(*self.partition, _DAY)
+            day_ends = days.agg(*(value.alias(name) for name, value in latest.items()))
+            eves = look_back(day_ends, Scope(self.keys, [_DAY])).withColumn(_DAY, F.col(_DAY) - 1)
+            result = _with_carried(dated, eves, look_back, within)
+        else:
+            result = look_back(dated, within)
+        return replace(self, sliced_rows=result.drop(_DAY, _RECENCY))
+
+    def running_sum(self, name: str, value: Column) -> DataFrame:
+        """The rows with the sum of ``value`` over their group, up to and including each."""
+
+        def add_up(rows: DataFrame, scope: Scope) -> DataFrame:
+            return rows.withColumn(name, F.sum(name).over(scope.so_far))
+
+        return self.with_columns({name: value}).accumulate(add_up).rows
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their place in their group, from 1."""
+        return self.running_sum(name, F.lit(1)).withColumn(name, F.col(name).cast("int"))
+
+
+def _with_carried(rows: DataFrame, carried: DataFrame, step: Step, scope: Scope) -> DataFrame:
+    """Run the step with the carried rows in view, then leave them out."""
+    both = rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    return step(both, scope).where(F.col(_CARRIED).isNull()).drop(_CARRIED)

@@ -1,0 +1,16 @@
+"""Reading a feature table in either of the formats that the feature jobs write."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchflow.schemas import FEATURE_TABLE
+from matchflow.sources.filesystem import holds_files
+from matchflow.sources.tables import read_parquet
+from matchflow.sources.text_files import read_csv
+from matchflow.sources.workspace import materialize
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet or CSV files by the declared schema. CSV is parsed once, not at every use."""
+    if holds_files(spark, path, ".csv"):
+        return materialize(read_csv(spark, path, FEATURE_TABLE))
+    return read_parquet(spark, path, FEATURE_TABLE)
