@@ -7,6 +7,7 @@ attribute value) is passed over.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,49 +17,74 @@ MAX_NESTING = 24
 
 _ENTITIES = {"&nbsp;": "\N{NO-BREAK SPACE}", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
-_TAG_END = r'(?:[^>"]++|"[^"]*+")*+>'
+TAG_END = r'[^>"]*+(?:"[^"]*+"[^>"]*+)*+>'
 _COMMENT = r"<!--(?:[^-]++|-(?!->))*+-->"
 _SCRIPT = "|".join(
-    rf"<{tag}(?=[\s>]){_TAG_END}(?:[^<]++|<(?!/{tag}>))*+</{tag}>" for tag in ("script", "style")
+    rf"<{tag}(?=[\s>]){TAG_END}(?:[^<]++|<(?!/{tag}>))*+</{tag}>" for tag in ("script", "style")
 )
-_NOT_A_TAG = rf"[^<]++|{_COMMENT}|{_SCRIPT}"
 
 
-def opening_tag(tag: str, having_class: str | None = None, classed: str | None = None) -> str:
-    """The pattern of an opening tag.
+@dataclass(frozen=True)
+class Selector:
+    """A kind of element.
 
     ``having_class`` must be one of its classes; ``classed`` must be its whole class attribute.
     """
-    start = rf"<(?:{tag})(?=[\s>])"
-    if having_class:
-        classes = rf'(?:[^"]*\s)?{re.escape(having_class)}(?:\s[^"]*)?'
-    elif classed:
-        classes = re.escape(classed)
-    else:
-        return start + _TAG_END
-    other_attributes = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+'
-    return rf'{start}{other_attributes}\s++class="{classes}"{_TAG_END}'
 
+    tag: str
+    having_class: str | None = None
+    classed: str | None = None
 
-def element(tag: str, having_class: str | None = None, classed: str | None = None) -> str:
-    """The pattern of a whole element, from its opening tag to the closing tag that matches."""
-    other = rf"{_NOT_A_TAG}|<(?!/?{tag}[\s>]){_TAG_END}"
-    content = f"(?:{other})*+"
-    for _ in range(MAX_NESTING):
-        content = f"(?:{other}|{opening_tag(tag)}{content}</{tag}>)*+"
-    return f"{opening_tag(tag, having_class, classed)}{content}</{tag}>"
+    @property
+    def opening(self) -> str:
+        """The pattern of its opening tag."""
+        start = rf"<{self.tag}(?=[\s>])"
+        if self.having_class:
+            classes = rf'(?:[^"\s]*+\s)*?{re.escape(self.having_class)}(?=[\s"])[^"]*+'
+        elif self.classed:
+            classes = re.escape(self.classed)
+        else:
+            return start + TAG_END
+        other_attributes = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+'
+        return rf'{start}{other_attributes}\s++class="{classes}"{TAG_END}'
 
+    @property
+    def rest(self) -> str:
+        """The pattern of all that follows the opening tag, up to the closing tag that matches."""
+        other, nested = passing_over(rf"</?{self.tag}[\s>]"), Selector(self.tag).opening
+        rest = f"{other}</{self.tag}>"
+        for _ in range(MAX_NESTING):
+            rest = f"{other}(?:{nested}{rest}{other})*+</{self.tag}>"
+        return rest
 
-def find_all(markup: Column, *patterns: str) -> Column:
-    """Every tag or element that fits one of the patterns, in document order, nested ones too."""
-    wanted = "|".join(patterns)
-    skipped = rf"(?:{_NOT_A_TAG}|(?!{wanted})<{_TAG_END})*+"
-    return F.regexp_extract_all(markup, F.lit(rf"\G{skipped}(?=({wanted}))<{_TAG_END}"), 1)
+
+def passing_over(wanted: str) -> str:
+    """The pattern of all text, comments, scripts and tags before the next ``wanted`` tag."""
+    plain_tag = rf"(?!{wanted})<(?!!--|s(?:cript|tyle)[\s>]){TAG_END}"
+    return f"[^<]*+(?:(?:{plain_tag}|{_COMMENT}|{_SCRIPT})[^<]*+)*+"
+
+
+def find_all(markup: Column, start: str, whole: str) -> Column:
+    """What ``whole`` matches at every tag that fits ``start``, in order, nested ones too."""
+    pattern = rf"\G{passing_over(start)}(?=({whole}))<{TAG_END}"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+
+
+def elements(markup: Column, selector: Selector) -> Column:
+    """The markup of all elements of a kind, in document order."""
+    return find_all(markup, selector.opening, f"<{TAG_END}{selector.rest}")
+
+
+def element(markup: Column, selector: Selector, skip: int = 0) -> Column:
+    """The first element of a kind after ``skip`` others, or null; the rest is not searched."""
+    to_next = passing_over(selector.opening)
+    pattern = rf"\A(?:{to_next}<{TAG_END}){{{skip}}}{to_next}(<{TAG_END}{selector.rest})"
+    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
 
 
 def text_of(markup: Column) -> Column:
     """The content of the markup without its tags, with entities decoded and nothing trimmed."""
-    text = F.regexp_replace(markup, f"{_COMMENT}|<{_TAG_END}", "")
+    text = F.regexp_replace(markup, f"{_COMMENT}|<{TAG_END}", "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text

@@ -15,11 +15,13 @@ from matchflow.functions.outcomes import (
     match_points,
     match_winner,
 )
-from matchflow.operators.features import ranked_form, side_by_side
+from matchflow.operators.features import side_by_side
 from matchflow.operators.form import STREAKS, form_before_match
 from matchflow.operators.matches import team_match_log
-from matchflow.operators.standings import season_standings, with_season_rank
-from matchflow.schemas import ODDS, SIDE_PREFIXES
+from matchflow.operators.rank_to_date import with_rank_to_date
+from matchflow.operators.standings import season_standings
+from matchflow.schemas import ODDS, SIDE_PREFIXES, TEAM_SEASON
+from matchflow.sources.workspace import materialize
 
 
 def schedule_conflicts(matches: DataFrame) -> DataFrame:
@@ -31,7 +33,10 @@ def schedule_conflicts(matches: DataFrame) -> DataFrame:
         "match_id",
         "stack(2, home_team, away_team, away_team, home_team) AS (team, opponent)",
     )
-    per_opponent = appearances.groupBy(*day, "opponent").agg(
+    # Conflicts are rare, so a count by hash first narrows the search to the days that may have one.
+    hashed = appearances.withColumn("day", F.xxhash64(*day))
+    suspects = materialize(hashed.groupBy("day").count().where("count > 1").drop("count"))
+    per_opponent = hashed.join(suspects, "day", "left_semi").groupBy(*day, "opponent").agg(
         F.expr("count(*) AS appearances"),
         F.expr("min(match_id) AS first_match_id"),
         F.expr("max(match_id) AS last_match_id"),
@@ -132,8 +137,9 @@ def feature_gaps(
 def rank_leak(matches: DataFrame) -> DataFrame:
     """Per league, how much more often the final table names the winner than the table to date."""
     log = team_match_log(matches)
-    form = with_season_rank(form_before_match(log), season_standings(log), "final")
-    ranks = side_by_side(ranked_form(form, log, ["final"]), ["rank", "final"]).dropna()
+    final = season_standings(log).selectExpr(*TEAM_SEASON, "team_rank AS final")
+    sides = with_rank_to_date(form_before_match(log, per_season=final), log, ["final"])
+    ranks = side_by_side(sides, ["rank", "final"]).dropna()
 
     def hits(rank: str) -> Column:
         placed_higher = match_winner(F.col(f"at_{rank}"), F.col(f"ht_{rank}"))

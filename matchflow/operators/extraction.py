@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.markup import element, find_all, opening_tag, text_of
+from matchflow.functions.markup import TAG_END, Selector, element, elements, find_all, text_of
 from matchflow.functions.text import drop_last, without_no_break_spaces
 from matchflow.operators.keys import latest_per_key
 from matchflow.operators.partitioning import spread
@@ -13,35 +13,30 @@ LISTING_KEY = ("league", "season", "match_date", "match_name")
 FETCH_ORDER = ("fetched_at", "page_id", "row_no")
 
 # The parts of a results page, by the classes that the listings give them.
-_ACTIVE_MENU_ITEM = element("span", having_class="active")
-_ACTIVE_PAGE = element("span", having_class="active-page")
-_DATE_HEADER_CLASS = "center nob-border"
-_MATCH_ROW_CLASS = "deactivate"
-_NAME_CELL = element("td", classed="name table-participant")
-_SCORE_CELL = element("td", classed="center bold table-odds table-score")
-_ODDS_CELL = element("td", having_class="odds-nowrp")
+_ACTIVE_MENU_ITEM = Selector("span", having_class="active")
+_ACTIVE_PAGE = Selector("span", having_class="active-page")
+_DATE_HEADER = Selector("tr", classed="center nob-border")
+_MATCH_ROW = Selector("tr", having_class="deactivate")
+_NAME_CELL = Selector("td", classed="name table-participant")
+_SCORE_CELL = Selector("td", classed="center bold table-odds table-score")
+_ODDS_CELL = Selector("td", having_class="odds-nowrp")
 # A date header ends with the captions of the odds columns, six characters in all.
 _CAPTION_LENGTH = 6
 
-_ROW_PARENTS = "table|thead|tbody|tfoot"
+_ROW_PARENT_TAG = r"</?(?:table|thead|tbody|tfoot)[\s>]"
 
 
 def _dated_rows(html: Column) -> Column:
     """The page's match rows, each with the text of the nearest date header among its siblings."""
-    parts = find_all(
-        html,
-        element("tr", having_class=_MATCH_ROW_CLASS),
-        element("tr", classed=_DATE_HEADER_CLASS),
-        opening_tag(_ROW_PARENTS),
-        f"</(?:{_ROW_PARENTS})>",
-    )
+    starts = f"(?=</?t[^d])(?:{_MATCH_ROW.opening}|{_DATE_HEADER.opening}|{_ROW_PARENT_TAG})"
+    parts = find_all(html, starts, whole=f"{_ROW_PARENT_TAG}|<{TAG_END}{_MATCH_ROW.rest}")
 
     def visit(seen: Column, part: Column) -> Column:
         # One header is in force per open table section; the innermost comes first.
         headers = seen["headers"]
         outer = F.slice(headers, 2, F.size(headers))
         row = F.struct(part.alias("markup"), F.get(headers, 0).alias("header"))
-        is_header = part.rlike(r"\A" + opening_tag("tr", classed=_DATE_HEADER_CLASS))
+        is_header = part.rlike(r"\A" + _DATE_HEADER.opening)
         return (
             F.when(is_header, seen.withField("headers", F.array_prepend(outer, text_of(part))))
             .when(part.startswith("<tr"), seen.withField("rows", F.array_append(seen["rows"], row)))
@@ -58,19 +53,19 @@ def _dated_rows(html: Column) -> Column:
 def _extract(pages: DataFrame) -> DataFrame:
     html, row = F.col("html"), F.col("row.markup")
     page = ("page_id", "league", "fetched_at")
-    season = text_of(F.get(find_all(html, _ACTIVE_MENU_ITEM), 1))
+    season = text_of(element(html, _ACTIVE_MENU_ITEM, skip=1))
     rows = (
         spread(pages)
         .select(*page, season.alias("season"), html)
         .select(*page, "season", F.posexplode(_dated_rows(html)).alias("place", "row"))
     )
-    return rows.withColumn("odds", find_all(row, _ODDS_CELL)).select(
+    return rows.withColumn("odds", elements(row, _ODDS_CELL)).select(
         *page,
         F.expr("place + 1 AS row_no"),
         "season",
         drop_last(F.col("row.header"), _CAPTION_LENGTH).alias("match_date"),
-        without_no_break_spaces(text_of(F.get(find_all(row, _NAME_CELL), 0))).alias("match_name"),
-        text_of(F.get(find_all(row, _SCORE_CELL), 0)).alias("result"),
+        without_no_break_spaces(text_of(element(row, _NAME_CELL))).alias("match_name"),
+        text_of(element(row, _SCORE_CELL)).alias("result"),
         *(text_of(F.get("odds", place)).alias(odd) for place, odd in enumerate(ODDS)),
     )
 
@@ -93,7 +88,7 @@ def current_matches(pages: DataFrame) -> DataFrame:
 
 def crawl_audit(pages: DataFrame) -> DataFrame:
     """Per listing, the fetches that failed or were repeated, and the pages never fetched."""
-    caption = text_of(F.get(find_all(F.col("html"), _ACTIVE_PAGE), 0))
+    caption = text_of(element(F.col("html"), _ACTIVE_PAGE))
     page_no = F.regexp_extract(caption, r"\A(?!0+\z)(\d{1,9})\z", 1).try_cast("int")
     per_page = spread(pages).groupBy("league", "url", page_no.alias("page_no")).count()
     listings = per_page.groupBy("league", "url").agg(

@@ -1,150 +1,151 @@
 """A team's form within a season: totals, recent and weighted means, streaks and rest.
 
-All measures come from one shuffle of the team match log and take constant work per match;
-those that a caller does not select are pruned from the plan. They are computed on *stretches*,
-rows that summarise consecutive matches. A single match is the shortest stretch, and the slices
-of a crowded season are longer ones, so the same formulas serve both.
+Once a team's matches are numbered, every measure follows from sums and maxima over its history
+that do not depend on the order in which rows are visited. The same aggregates therefore serve
+as a window, for the form before each match, and as a grouping, for the form after the last.
+They take one shuffle and constant work per match, and those that a caller does not select are
+pruned from the plan.
 """
 
 import math
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import DRAW_POINTS, LOSS_POINTS, WIN_POINTS
-from matchflow.operators.keys import latest_per_key
-from matchflow.operators.matches import MATCH_ORDER
-from matchflow.operators.ordered_groups import OrderedGroups, Scope
+from matchflow.operators.groups import Groups, over_window
 from matchflow.operators.standings import TALLIES
 from matchflow.schemas import TEAM_SEASON
 
 RECENT_MATCHES = 3
 WEIGHTED_SPAN = 3
 
+_IDENTITY = ("match_id", "host", *TEAM_SEASON, "match_date")
 RECORD = {"wins": WIN_POINTS, "draws": DRAW_POINTS, "losses": LOSS_POINTS}
 STREAKS = {"win_streak": WIN_POINTS, "loss_streak": LOSS_POINTS, "draw_streak": DRAW_POINTS}
 RECENT_MEANS = tuple(f"l_{name}" for name in TALLIES)
 WEIGHTED_MEANS = tuple(f"l_wavg_{name}" for name in TALLIES)
 
-_IDENTITY = ("match_id", "host", *TEAM_SEASON, "match_date")
-_BY_VENUE = (*TALLIES, *RECORD)
-_TOTALS = ("played", *_BY_VENUE, *(f"home_{name}" for name in _BY_VENUE))
-_MEASURES = (*_TOTALS, *STREAKS, *WEIGHTED_MEANS, *(f"recent_{name}" for name in TALLIES))
-
 # A double reaches 2 ** 1023; weights stop well short of that, to leave room for the values.
 _LARGEST_WEIGHT_BITS = 900
 
 
-def _single_match_stretches(log: DataFrame) -> DataFrame:
-    """Each log row as the form of a team that has played this match only."""
-    counts = {name: f"bigint({name})" for name in TALLIES}
-    counts |= {name: f"bigint(points = {points})" for name, points in RECORD.items()}
-    return log.selectExpr(
-        *_IDENTITY,
-        "points IS NULL AS is_fixture",
-        "1L AS played",
-        *(f"{count} AS {name}" for name, count in counts.items()),
-        *(f"if(host = 'home', {count}, 0) AS home_{name}" for name, count in counts.items()),
-        *(f"bigint(points = {points}) AS {name}" for name, points in STREAKS.items()),
-        *(f"double({name}) AS l_wavg_{name}" for name in TALLIES),
-        f"struct({', '.join(TALLIES)}) AS first_match",
-        f"array(struct({', '.join(TALLIES)})) AS last_matches",
-    )
+@dataclass(frozen=True)
+class _Measures:
+    """SQL by column name: what a match contributes, how those combine, and what follows."""
 
+    terms: dict[str, str]
+    aggregates: dict[str, str]
+    results: dict[str, str]
 
-def _join_stretches(stretches: DataFrame, scope: Scope, recent: int, decay: float) -> DataFrame:
-    """Extend each stretch back to the first one in scope."""
-    so_far, ordered = scope.so_far, scope.ordered
-    earlier = (
-        F.coalesce(F.lag("last_matches", back).over(ordered), F.array())
-        for back in range(1, recent)
-    )
-    summed = stretches.withColumns(
-        {
-            **{name: F.sum(name).over(so_far) for name in _TOTALS},
-            "last_matches": F.slice(F.concat("last_matches", *earlier), 1, recent),
-            "first_match": F.first("first_match").over(so_far),
-            "own_played": F.col("played"),
-            "own_first": F.col("first_match"),
-        }
-    )
-    weighted = _join_weighted_means(summed, scope, decay)
-    # A streak began after the last match that broke it.
-    by_position = Scope(scope.partition, ["block", "played"]).so_far
-    breaks = {name: F.expr(f"max(if({name} < own_played, played - {name}, 0))") for name in STREAKS}
-    played = F.col("played")
-    streaks = {name: played - broken.over(by_position) for name, broken in breaks.items()}
-    return weighted.withColumns(streaks).select(*stretches.columns)
+    def __or__(self, other: "_Measures") -> "_Measures":
+        return _Measures(
+            self.terms | other.terms, self.aggregates | other.aggregates, self.results | other.results
+        )
+
+
+def _totals() -> _Measures:
+    counts = {name: name for name in TALLIES}
+    counts |= {name: f"int(points = {points})" for name, points in RECORD.items()}
+    terms = counts | {f"home_{name}": f"if(host = 'home', {n}, 0)" for name, n in counts.items()}
+    results = {name: f"coalesce({name}, 0)" for name in terms}
+    results |= {f"away_{name}": f"coalesce({name} - home_{name}, 0)" for name in counts}
+    return _Measures(terms, {name: f"sum({name})" for name in terms}, results)
+
+
+def _rest_and_streaks() -> _Measures:
+    """A streak runs from the last match that broke it."""
+    terms = {"played": "match_no", "last_date": "if(match_no > 0, match_date, NULL)"}
+    results = {
+        "played": "coalesce(played, 0)",
+        "last_date": "last_date",
+        "days_ls_match": "datediff(match_date, last_date)",
+    }
+    for name, points in STREAKS.items():
+        terms[f"{name}_broken"] = f"if(points = {points}, 0, match_no)"
+        results[name] = f"coalesce(played - {name}_broken, 0)"
+    return _Measures(terms, {name: f"max({name})" for name in terms}, results)
+
+
+def _latest(slots: dict[str, str], values: dict[str, str]) -> _Measures:
+    """Per slot, the number and the values of the latest match that meets the slot's condition."""
+    terms = {slot: f"if({condition}, match_no, NULL)" for slot, condition in slots.items()}
+    aggregates = {slot: f"max({slot})" for slot in slots}
+    for slot in slots:
+        terms |= {f"{slot}_{name}": value for name, value in values.items()}
+        aggregates |= {f"{slot}_{name}": f"max_by({slot}_{name}, {slot})" for name in values}
+    return _Measures(terms, aggregates, {})
+
+
+def _recent_means(recent: int) -> _Measures:
+    """The last few matches are the latest one for each remainder of the match number."""
+    slots = {f"recent{rest}": f"match_no % {recent} = {rest}" for rest in range(recent)}
+    count = f"least(coalesce(played, 0), {recent})"
+    results = {"recent_matches": f"int({count})"}
+    for name in TALLIES:
+        total = " + ".join(f"coalesce({slot}_{name}, 0L)" for slot in slots)
+        results |= {f"recent_{name}": total, f"l_{name}": f"({total}) / greatest({count}, 1)"}
+    return _latest(slots, {name: name for name in TALLIES}) | _Measures({}, {}, results)
+
+
+def _weighted_means(decay: float) -> _Measures:
+    """The last two blocks' shares, each faded by the matches since; see :func:`_with_shares`."""
+    slots = {"even": "block % 2 = 0", "odd": "block % 2 = 1"}
+    results = {
+        f"l_wavg_{name}": " + ".join(
+            f"coalesce({slot}_{name} * pow({decay!r}D, played - {slot}), 0)" for slot in slots
+        )
+        for name in TALLIES
+    }
+    return _latest(slots, {name: f"{name}_share" for name in TALLIES}) | _Measures({}, {}, results)
 
 
-def _join_weighted_means(summed: DataFrame, scope: Scope, decay: float) -> DataFrame:
+def _with_shares(seasons: Groups, decay: float) -> Groups:
     """Turn the recursion ``mean = decay * mean + (1 - decay) * value`` into running sums.
 
     Rather than shrink all earlier values at each match, later values get growing weights. So
-    that those cannot overflow they start afresh in each block of several hundred matches, and
-    the block before adds what is left of its mean. Older blocks weigh less than 2 ** -900.
+    that those cannot overflow they start afresh in each block of several hundred matches, which
+    yields that block's share of the mean. All but the last two blocks weigh under 2 ** -900.
     """
-    block_size = max(1, int(_LARGEST_WEIGHT_BITS / -math.log2(decay)))
-    blocks = summed.withColumns(
-        {
-            "block": F.expr(f"played div {block_size}"),
-            "weight": F.expr(f"pow({decay!r}D, -(played % {block_size}))"),
-            # A stretch's mean starts at its first value; earlier matches take over that share.
-            "ceded": F.expr(f"if(played > own_played, pow({decay!r}D, own_played), 0)"),
-        }
-    )
-    in_block = Scope([*scope.partition, "block"], ["played"]).so_far
-    weight = F.col("weight")
-    means = {
-        mean: F.expr(f"sum(({mean} - own_first.{name} * ceded) * weight)").over(in_block) / weight
-        for name, mean in zip(TALLIES, WEIGHTED_MEANS)
-    }
-    before = Scope(scope.partition, ["block"]).ordered.rangeBetween(Window.unboundedPreceding, -1)
-    fading = F.pow(F.lit(decay), F.col("played") - F.max("played").over(before))
-    return blocks.withColumns(means).withColumns(
-        {
-            mean: F.coalesce(F.col(mean) + F.max_by(mean, "played").over(before) * fading, mean)
-            for mean in WEIGHTED_MEANS
-        }
+    size = max(1, int(_LARGEST_WEIGHT_BITS / -math.log2(decay)))
+    weighted = seasons.with_columns(
+        {"block": f"match_no div {size}", "growth": f"pow({decay!r}D, -(match_no % {size}))"}
     )
+    entering = f"growth * if(match_no = 1, 1, {1 - decay!r}D)"
+    shares = {f"{name}_share": f"1 / growth * sum({name} * {entering})" for name in TALLIES}
+    blocks = [*seasons.partition, "block"]
+    return weighted.map(lambda log: over_window(log, shares, blocks, ["match_no"]))
 
 
-def _after_each_match(log: DataFrame, recent: int, span: float) -> OrderedGroups:
+def _contributions(
+    log: DataFrame, recent: int, span: float, per_season: DataFrame | None = None
+) -> tuple[Groups, _Measures]:
+    """The log with each match's ``match_no`` and terms, which are all null for a fixture."""
     if recent < 1 or span <= 1:
         raise ValueError("Form needs at least one recent match and a span above 1.")
-    # Fixtures sort after all results, so that they disturb nothing.
-    order = ["is_fixture", *MATCH_ORDER]
-    seasons = OrderedGroups.of(_single_match_stretches(log), TEAM_SEASON, order, like=log)
-    joined = seasons.accumulate(partial(_join_stretches, recent=recent, decay=1 - 2 / (span + 1)))
-    recent_sums = {
-        f"recent_{name}": F.expr(
-            " + ".join(f"coalesce(get(last_matches, {back}).{name}, 0L)" for back in range(recent))
-        )
-        for name in TALLIES
-    }
-    match_no = F.expr("if(is_fixture, NULL, played)")
-    return joined.with_columns(
-        {**recent_sums, "last_date": F.col("match_date"), "match_no": match_no}
-    )
-
-
-def _derive(measures: DataFrame, kept: tuple[str, ...], recent: int) -> DataFrame:
-    """Fill in 0 for an empty history, and add what follows from the measures."""
-    filled = measures.selectExpr(
-        *kept, "last_date", *(f"coalesce({name}, 0) AS {name}" for name in _MEASURES)
+    decay = 1 - 2 / (span + 1)
+    measures = _totals() | _rest_and_streaks() | _recent_means(recent) | _weighted_means(decay)
+    results = log.selectExpr(
+        *_IDENTITY,
+        "unix_date(match_date) AS day",
+        "nvl2(points, 1, NULL) AS match_no",
+        *(f"nvl2(points, {name}, NULL) AS {name}" for name in TALLIES),
     )
-    count = f"least(played, {recent})"
-    return filled.selectExpr(
-        "*",
-        f"int({count}) AS recent_matches",
-        *(f"recent_{name} / greatest({count}, 1) AS l_{name}" for name in TALLIES),
-        *(f"{name} - home_{name} AS away_{name}" for name in _BY_VENUE),
+    seasons = Groups.of(results, TEAM_SEASON, like=log).ordered_by("day", "match_id")
+    if per_season is not None:
+        seasons = seasons.join(per_season)
+    numbered = seasons.running({"match_no": "sum(match_no)"}).with_columns(
+        {"match_no": "nvl2(points, match_no, NULL)"}
     )
+    return _with_shares(numbered, decay).with_columns(measures.terms), measures
 
 
 def form_before_match(
-    log: DataFrame, recent: int = RECENT_MATCHES, span: float = WEIGHTED_SPAN
+    log: DataFrame,
+    recent: int = RECENT_MATCHES,
+    span: float = WEIGHTED_SPAN,
+    per_season: DataFrame | None = None,
 ) -> DataFrame:
     """Each log row with its team's form over the season's strictly earlier dates.
 
@@ -156,22 +157,27 @@ def form_before_match(
     - ``recent_matches``, their sums ``recent_*`` and their means ``l_*``;
     - ``l_wavg_*``, means over the whole history, exponentially weighted with the given span;
     - ``win_streak``, ``loss_streak`` and ``draw_streak``;
-    - ``last_date`` and ``days_ls_match``, the only ones that are null without history.
+    - ``last_date`` and ``days_ls_match``, the only ones that are null without history;
+    - the columns of ``per_season``, a table by team and season that shares the form's shuffle.
     """
-    before = _after_each_match(log, recent, span).as_of_previous_day(
-        [*_MEASURES, "last_date"], "match_date", recency=F.col("match_no")
-    )
-    form = _derive(before.rows, (*_IDENTITY, "match_no"), recent)
-    return form.withColumn("days_ls_match", F.datediff("match_date", "last_date"))
+    seasons, measures = _contributions(log, recent, span, per_season)
+    joined = [] if per_season is None else per_season.drop(*TEAM_SEASON).columns
+    results = (f"{result} AS {name}" for name, result in measures.results.items())
+    history = seasons.over_earlier_days("day", measures.aggregates).rows
+    return history.selectExpr(*_IDENTITY, "match_no", *joined, *results)
 
 
 def current_form(
     log: DataFrame, recent: int = RECENT_MATCHES, span: float = WEIGHTED_SPAN
 ) -> DataFrame:
     """One row per team and season: its form after all of its played matches."""
-    after = _after_each_match(log.where("points IS NOT NULL"), recent, span).rows
-    measures = after.select(*TEAM_SEASON, "last_date", *_MEASURES)
-    return _derive(latest_per_key(measures, TEAM_SEASON, ["played"]), TEAM_SEASON, recent)
+    seasons, measures = _contributions(log.where("points IS NOT NULL"), recent, span)
+    history = seasons.rows.groupBy(*TEAM_SEASON).agg(
+        F.max("match_date").alias("match_date"),
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.aggregates.items()),
+    )
+    results = (f"{result} AS {name}" for name, result in measures.results.items())
+    return history.selectExpr(*TEAM_SEASON, *results).drop("days_ls_match")
 
 
 def with_recent_form_as_coded(form: DataFrame, recent: int = RECENT_MATCHES) -> DataFrame:

@@ -5,59 +5,51 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import DRAW_POINTS, WIN_POINTS
 from matchflow.operators.form import RECENT_MATCHES
+from matchflow.operators.groups import Groups
 from matchflow.operators.matches import MATCH_ORDER
-from matchflow.operators.ordered_groups import OrderedGroups, Scope
 from matchflow.operators.standings import TALLIES
 from matchflow.schemas import TEAM_SEASON
 
 
-def _join_runs(stretches: DataFrame, scope: Scope) -> DataFrame:
-    """Extend each stretch of matches back to the first one in scope.
-
-    A stretch knows its length, its first and last outcome, how many runs it has, and the length
-    and start of its last run.
-    """
-    so_far = scope.so_far
-    continues = F.lag("outcome").over(scope.ordered).eqNullSafe(F.col("first_outcome"))
-    linked = stretches.withColumns(
-        {
-            "new_runs": F.col("run_no") - continues.cast("int"),
-            "played": F.sum("played").over(so_far),
-            "first_outcome": F.first("first_outcome").over(so_far),
-        }
-    )
-    before_run = F.expr("max(if(new_runs > 0, played - run_position, NULL))").over(so_far)
-    return linked.withColumns(
-        {
-            "run_no": F.sum("new_runs").over(so_far).cast("int"),
-            "run_position": (F.col("played") - before_run).cast("int"),
-            "run_start": F.expr("last(if(new_runs > 0, run_start, NULL), true)").over(so_far),
-        }
-    ).drop("new_runs")
-
-
 def result_runs(log: DataFrame) -> DataFrame:
     """Split each team's season into runs of wins, draws and losses.
 
-    Adds ``outcome``, ``run_no``, the match's ``run_position``, both from 1, and ``run_start``,
-    the date and id of the run's first match.
+    Adds ``outcome``, ``run_no``, the match's ``run_position``, both from 1, and the
+    ``first_match_id`` and ``first_date`` of its run.
     """
-    points = F.col("points")
-    outcome = (
-        F.when(points == WIN_POINTS, "win").when(points == DRAW_POINTS, "draw").otherwise("loss")
+    preceded = (
+        Groups.of(log, TEAM_SEASON)
+        .ordered_by(*MATCH_ORDER)
+        .numbered("match_no")
+        .with_columns({"last_no": "match_no", "last_points": "points"})
+        .running(
+            {"last_no": "max(last_no)", "last_points": "max_by(last_points, last_no)"},
+            include_own=False,
+        )
     )
-    one = F.lit(1)
-    single_matches = OrderedGroups.of(log, TEAM_SEASON, MATCH_ORDER).with_columns(
+    runs = preceded.with_columns(
+        {
+            "run_no": "if(points <=> last_points, 0, 1)",
+            "first_no": "if(points <=> last_points, NULL, match_no)",
+            "first_match_id": "match_id",
+            "first_date": "match_date",
+        }
+    ).running(
         {
-            "outcome": outcome,
-            "first_outcome": outcome,
-            "played": one,
-            "run_no": one,
-            "run_position": one,
-            "run_start": F.struct(*MATCH_ORDER),
+            "run_no": "sum(run_no)",
+            "first_no": "max(first_no)",
+            "first_match_id": "max_by(first_match_id, first_no)",
+            "first_date": "max_by(first_date, first_no)",
         }
     )
-    return single_matches.accumulate(_join_runs).rows.drop("first_outcome", "played")
+    return runs.rows.selectExpr(
+        *log.columns,
+        f"decode(points, {WIN_POINTS}, 'win', {DRAW_POINTS}, 'draw', 'loss') AS outcome",
+        "int(run_no) AS run_no",
+        "int(match_no - first_no + 1) AS run_position",
+        "first_match_id",
+        "first_date",
+    )
 
 
 def longest_runs(log: DataFrame) -> DataFrame:
@@ -68,8 +60,8 @@ def longest_runs(log: DataFrame) -> DataFrame:
         "team",
         "season",
         "run_position AS run_length",
-        "run_start.match_id AS first_match_id",
-        "run_start.match_date AS first_date",
+        "first_match_id",
+        "first_date",
         "match_date AS last_date",
     )
     records = runs.groupBy("league", "outcome").agg(F.max("run_length").alias("run_length"))
@@ -81,19 +73,17 @@ def latest_matches(log: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:
 
     Matches of one date share a recency, so a team can have more rows than ``count``.
     """
-    latest_first = [F.desc(name) for name in MATCH_ORDER]
-    seasons = OrderedGroups.of(log, TEAM_SEASON, latest_first)
-    by_date = Window.partitionBy(*seasons.partition).orderBy(F.desc("match_date"))
-    latest = seasons.sliced_rows.withColumn("recency", F.rank().over(by_date))
-    latest = latest.where(F.col("recency") <= count).select(*log.columns, "recency")
-    if not seasons.has_slices:
+    seasons = Groups.of(log, TEAM_SEASON)
+    latest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_date"))
+    is_recent = F.col("recency") <= count
+    latest = seasons.ordinary.withColumn("recency", F.rank().over(latest_first)).where(is_recent)
+    if seasons.crowded is None:
         return latest
-    # Every slice has kept its own latest days in full; counting those settles the season's.
-    days = latest.groupBy(*TEAM_SEASON, "match_date").agg(F.count("*").alias("played"))
-    since = F.sum("played").over(Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_date")))
-    days = days.withColumn("recency", since - F.col("played") + 1).where(F.col("recency") <= count)
-    ranked = latest.drop("recency").join(days, [*TEAM_SEASON, "match_date"])
-    return ranked.select(*log.columns, F.col("recency").cast("int"))
+    # For a crowded season, rank its days instead; at most ``count`` of them are left.
+    recency = F.sum("count").over(latest_first) - F.col("count") + 1
+    days = seasons.crowded.groupBy(*TEAM_SEASON, "match_date").count()
+    days = days.withColumn("recency", recency.cast("int")).where(is_recent).drop("count")
+    return latest.unionByName(seasons.crowded.join(F.broadcast(days), [*TEAM_SEASON, "match_date"]))
 
 
 def fixture_history(log: DataFrame) -> DataFrame:
@@ -102,12 +92,10 @@ def fixture_history(log: DataFrame) -> DataFrame:
         *TEAM_SEASON, "host", "match_id AS fixture_id", "match_date AS fixture_date"
     )
     played = log.where("points IS NOT NULL").withColumnRenamed("host", "past_host")
-    wanted = played.join(fixtures, list(TEAM_SEASON), "left_semi")
-    results = OrderedGroups.of(wanted, TEAM_SEASON, MATCH_ORDER, like=played).numbered("match_no")
-    return (
-        fixtures.join(results, list(TEAM_SEASON))
-        .where("match_date < fixture_date")
-        .select(
-            "fixture_id", "host", "team", "match_no", "match_id", "match_date", "past_host", *TALLIES
-        )
-    )
+    last_fixtures = fixtures.groupBy(*TEAM_SEASON).agg(F.max("fixture_date").alias("last_fixture"))
+    wanted = Groups.of(played, TEAM_SEASON).join(last_fixtures)
+    wanted = wanted.map(lambda results: results.where("match_date < last_fixture"))
+    results = wanted.ordered_by(*MATCH_ORDER).numbered("match_no").rows
+    dossiers = fixtures.join(results, list(TEAM_SEASON)).where("match_date < fixture_date")
+    past = ("int(match_no) AS match_no", "match_id", "match_date", "past_host", *TALLIES)
+    return dossiers.selectExpr("fixture_id", "host", "team", *past)

@@ -1,5 +1,6 @@
 """Deciding how rows are spread over tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # Any group beyond the largest 10,000 holds under 0.01% of the rows, and is left whole.
 _MOST_CROWDED_GROUPS = 10_000
 _SAMPLES_PER_FULL_GROUP = 100
+_SLICES_PER_FULL_GROUP = 4
 _TYPICAL_ROW_BYTES = 64
 _BYTES_PER_SCAN_TASK = 4 << 20
 
@@ -45,12 +47,17 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {group: round(count / fraction) for group, count in largest.take(_MOST_CROWDED_GROUPS)}
 
 
+def slices_for(spark: SparkSession, rows: int) -> int:
+    """Into how many slices to cut that many rows of crowded groups."""
+    wanted = _SLICES_PER_FULL_GROUP * math.ceil(rows / max_group_rows(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work.
+    """Deal a small input or a micro-batch out to all cores before costly per-row work.
 
     Input that is large enough to be scanned by every core anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_PER_SCAN_TASK:
-        return rows
-    return rows.repartition(cores)
+    is_small = rows.isStreaming or estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK
+    return rows.repartition(cores) if is_small else rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from matchflow.functions.numbers import bin_number, percentage, present
-from matchflow.operators.ordered_groups import OrderedGroups
+from matchflow.operators.groups import Groups
 from matchflow.operators.partitioning import spread
 from matchflow.operators.scaling import Bounds
 from matchflow.sources.workspace import materialize
@@ -59,7 +59,8 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = counts.groupBy("column_name").agg(
         F.expr("sum(count) AS value_count"), F.expr("sum(value * count) / sum(count) AS mean")
     )
-    placed = OrderedGroups.of(counts, ["column_name"], ["value"]).running_sum("seen", F.col("count"))
+    in_order = Groups.of(counts.selectExpr("*", "count AS seen"), ["column_name"]).ordered_by("value")
+    placed = in_order.running({"seen": "sum(seen)"}).rows
 
     def quartile(share: float) -> Column:
         position = f"{share}D * (value_count - 1)"

@@ -1,19 +1,16 @@
 """League tables, and the totals they are made of."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.numbers import percentage
 from matchflow.functions.outcomes import AWAY_TEAM, DRAW, HOME_TEAM
-from matchflow.operators.ordered_groups import OrderedGroups
+from matchflow.operators.groups import Groups
 from matchflow.schemas import LEAGUE_SEASON, TEAM_SEASON
 
 TALLIES = ("points", "goals", "goals_sf")
-
-
-def table_order() -> list[Column]:
-    """Best team first: by points, goal difference and goals scored, then by name."""
-    return [F.desc("points"), F.expr("goals_sf - goals"), F.desc("goals"), F.asc("team")]
+# Best team first: by points, goal difference and goals scored, then by name.
+TABLE_ORDER = ("-points", "goals_sf - goals", "-goals", "team")
 
 
 def _totals(log: DataFrame, *keys: str) -> DataFrame:
@@ -43,7 +40,8 @@ def season_totals(log: DataFrame) -> DataFrame:
 
 def rank_teams(totals: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add ``team_rank``: the position in the league and season, without shared places."""
-    return OrderedGroups.of(totals, LEAGUE_SEASON, table_order(), like).numbered("team_rank")
+    tables = Groups.of(totals, LEAGUE_SEASON, like).ordered_by(*TABLE_ORDER)
+    return tables.numbered("place").rows.selectExpr(*totals.columns, "int(place) AS team_rank")
 
 
 def season_standings(log: DataFrame) -> DataFrame:
@@ -51,16 +49,9 @@ def season_standings(log: DataFrame) -> DataFrame:
     return rank_teams(season_totals(log), like=log)
 
 
-def _ranks_seen_from(standings: DataFrame, seasons_later: int, name: str) -> DataFrame:
-    season = F.try_add("season", F.lit(seasons_later)).alias("season")
-    return standings.select("league", season, "team", F.col("team_rank").alias(name))
-
-
-def with_season_rank(
-    rows: DataFrame, standings: DataFrame, name: str, seasons_back: int = 0
-) -> DataFrame:
-    """Add the team's final position exactly ``seasons_back`` seasons ago; null if it had none."""
-    return rows.join(_ranks_seen_from(standings, seasons_back, name), list(TEAM_SEASON), "left")
+def last_season_ranks(standings: DataFrame) -> DataFrame:
+    """Each final position as ``ls_rank`` of exactly the next season, so no gap is bridged."""
+    return standings.selectExpr("league", "try_add(season, 1) season", "team", "team_rank ls_rank")
 
 
 def consecutive_ranks(standings: DataFrame) -> DataFrame:

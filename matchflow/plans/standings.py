@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import standings
-from matchflow.operators.features import ranked_form
 from matchflow.operators.form import form_before_match
-from matchflow.operators.rank_to_date import teams_ranked
+from matchflow.operators.groups import Groups
+from matchflow.operators.rank_to_date import teams_ranked, with_rank_to_date
 from matchflow.plans.inputs import played, played_log
 from matchflow.schemas import LEAGUE_SEASON, TEAM_SEASON
 
@@ -39,18 +39,16 @@ def attach_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of each match with their final position in that season and the one before."""
     log = played_log(spark, data_dir)
     ranks = standings.consecutive_ranks(standings.season_standings(log))
-    return log.join(ranks, list(TEAM_SEASON), "left").selectExpr(
-        "match_id", "host", "team", "team_rank AS season_rank", "ls_rank"
-    )
+    sides = Groups.of(log, TEAM_SEASON).join(ranks).rows
+    return sides.selectExpr("match_id", "host", "team", "team_rank AS season_rank", "ls_rank")
 
 
 def rank_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's position on the morning of each match, and the size of that table."""
     log = played_log(spark, data_dir)
-    ranked = ranked_form(form_before_match(log), log)
-    return ranked.join(teams_ranked(log), [*LEAGUE_SEASON, "match_date"], "left").selectExpr(
-        "match_id", "host", "team", "rank AS team_rank", "teams_ranked"
-    )
+    ranked = with_rank_to_date(form_before_match(log), log, [*TEAM_SEASON, "match_date"])
+    sides = Groups.of(ranked, [*LEAGUE_SEASON, "match_date"], like=log).join(teams_ranked(log)).rows
+    return sides.selectExpr("match_id", "host", "team", "rank AS team_rank", "teams_ranked")
 
 
 def outcome_shares_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

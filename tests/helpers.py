@@ -51,7 +51,8 @@ def run_sql(statement, folder):
     with duckdb.connect() as connection:
         for name in TABLES:
             if (path := Path(folder) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+                # Parquet statistics leave out NaN, and on a view DuckDB would trust them.
+                connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
