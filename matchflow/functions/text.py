@@ -26,7 +26,7 @@ def season_start(season: Column) -> Column:
 def parse_match_date(match_date: Column) -> Column:
     """A real date written ``05 Aug 2019``, ``5 AUG 2019`` or ``2019-08-05``."""
     text = F.trim(match_date)
-    day, month, year = (F.get(F.split(text, " "), place) for place in range(3))
+    day, month, year = F.substring_index(text, " ", 1), text.substr(-8, 3), text.substr(-4, 4)
     month_no = F.find_in_set(F.lower(month), F.lit(_MONTHS))
     iso = F.when(
         _is(text, rf"\d\d? [A-Za-z]{{3}} {_YEAR}"), F.concat_ws("-", year, month_no, day)
@@ -36,15 +36,17 @@ def parse_match_date(match_date: Column) -> Column:
 
 def split_teams(match_name: Column) -> Column:
     """``[home, away]`` from ``Home - Away``, if that is two different, non-empty names."""
-    teams = F.split(match_name, TEAM_SEPARATOR)
-    home, away = F.get(teams, 0), F.get(teams, 1)
-    return F.when((F.size(teams) == 2) & (home != away) & (home != "") & (away != ""), teams)
+    home = F.substring_index(match_name, TEAM_SEPARATOR, 1)
+    away = F.substr(match_name, F.length(home) + (len(TEAM_SEPARATOR) + 1))
+    two_teams = (home != "") & (away != "") & (home != away) & ~away.contains(TEAM_SEPARATOR)
+    return F.when(two_teams, F.array(home, away))
 
 
 def split_score(result: Column) -> Column:
     """The digits of ``[home, away]`` from a result such as ``2:1``, still as text."""
     text = F.trim(result)
-    return F.when(_is(text, r"\d{1,3}:\d{1,3}"), F.split(text, ":"))
+    scores = F.array(F.substring_index(text, ":", 1), F.substring_index(text, ":", -1))
+    return F.when(_is(text, r"\d{1,3}:\d{1,3}"), scores)
 
 
 def is_blank(text: Column) -> Column:

@@ -14,14 +14,10 @@ def _arrays(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (np.frombuffer(value.as_buffer()) for value in column)
 
 
-def as_block(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The numeric columns as the rows of one matrix."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in rows.columns], float)
-
-
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each batch into one row, which later passes can read without conversion."""
-    return (_as_batch(as_block(batch)) for batch in batches)
+    for batch in batches:
+        yield _as_batch(np.array([column.to_numpy() for column in batch.columns]))
 
 
 def measure_blocks(
@@ -43,8 +39,8 @@ def add_up(totals: pa.Table) -> np.ndarray:
 
 
 def merge_totals(totals: pa.Table) -> pa.Table:
-    """Reduce several packed totals to one."""
-    return pa.Table.from_batches([_as_batch(add_up(totals))])
+    """Reduce the packed totals of one bucket to a single row."""
+    return pa.table({"values": [add_up(totals).tobytes()], "bucket": totals["bucket"][:1]})
 
 
 def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

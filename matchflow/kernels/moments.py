@@ -7,8 +7,10 @@ import pyarrow as pa
 
 MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b", "max_b")
 
+Moments = dict[str, np.ndarray]
 
-def _batch_moments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+
+def _batch_moments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> Moments:
     """The moments of the column pairs ``(a[i], b[i])`` of a matrix with NaN for gaps."""
     known = ~np.isnan(values)
     mask = known.astype(float)
@@ -38,11 +40,27 @@ def _batch_moments(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict[str
     }
 
 
+def _merged(left: Moments, right: Moments) -> Moments:
+    n = left["n"] + right["n"]
+    share = right["n"] / np.maximum(n, 1)
+    gap = {side: right[f"mean_{side}"] - left[f"mean_{side}"] for side in "ab"}
+    merged = {"n": n}
+    for side in "ab":
+        merged[f"mean_{side}"] = left[f"mean_{side}"] + share * gap[side]
+        merged[f"min_{side}"] = np.minimum(left[f"min_{side}"], right[f"min_{side}"])
+        merged[f"max_{side}"] = np.maximum(left[f"max_{side}"], right[f"max_{side}"])
+    for x, y in ("aa", "bb", "ab"):
+        merged[x + y] = left[x + y] + right[x + y] + left["n"] * share * gap[x] * gap[y]
+    return merged
+
+
 def pair_moments(
     batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[int, int]]
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of double columns to one row of :data:`MOMENTS` per pair of columns."""
+    """Reduce a task's double columns to one row of :data:`MOMENTS` per pair of columns."""
     a, b = np.array(pairs, np.int32).T
+    total = _batch_moments(np.empty((0, np.max(pairs) + 1)), a, b)
     for batch in batches:
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
-        yield pa.record_batch({"a": a, "b": b, **_batch_moments(values, a, b)})
+        total = _merged(total, _batch_moments(values, a, b))
+    yield pa.record_batch({"a": a, "b": b, **{name: total[name] for name in MOMENTS}})

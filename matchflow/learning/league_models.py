@@ -16,6 +16,7 @@ from matchflow.kernels.softmax import fit_group
 from matchflow.learning.examples import Examples
 from matchflow.learning.linear_model import with_own_prediction
 from matchflow.learning.logistic import MAX_ITERATIONS, TOLERANCE, Candidate, fit_candidates
+from matchflow.operators.groups import look_up
 from matchflow.operators.partitioning import max_group_rows
 from matchflow.sources.tables import small_table
 from matchflow.sources.workspace import materialize
@@ -63,7 +64,7 @@ def fit_league_models(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
         )
     )
     fitted = leagues.where("has_model")
-    rows = _scaled(train.join(fitted, "league"), inputs)
+    rows = _scaled(look_up(train, fitted, ["league"]).where("has_model"), inputs)
     is_large = F.col("train_rows") > max_group_rows(train.sparkSession)
     in_task = partial(
         fit_group, names=CLASS_WEIGHTS, tolerance=TOLERANCE, max_passes=MAX_ITERATIONS
@@ -80,5 +81,5 @@ def fit_league_models(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 def predict_by_league(rows: DataFrame, models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add each row's probabilities and prediction by its league's model; null if it has none."""
-    with_model = rows.join(models.drop("features"), "league", "left").fillna({"train_rows": 0})
+    with_model = look_up(rows, models.drop("features"), ["league"]).fillna({"train_rows": 0})
     return with_own_prediction(_scaled(with_model, inputs), inputs)

@@ -32,12 +32,14 @@ def check_matches(raw: DataFrame) -> DataFrame:
 
     Only odds may be missing. :func:`clean_rows` and :func:`rejected_rows` split the result.
     """
-    parsed = raw.withColumns({_parsed(name): parse(F.col(name)) for name, parse in _PARSERS.items()})
+    values = {_parsed(field): parse(F.col(field)) for field, parse in _PARSERS.items()}
     failures = []
     for field in RAW_FIELDS:
         failed = F.isnull(_parsed(field))
-        failures.append(F.when(failed & ~is_blank(F.col(field)) if field in ODDS else failed, field))
-    return parsed.withColumn("reason", F.coalesce(*failures))
+        if field in ODDS:
+            failed &= ~is_blank(F.col(field))
+        failures.append(F.when(failed, field))
+    return raw.withColumns(values).withColumn("reason", F.coalesce(*failures))
 
 
 def clean_rows(checked: DataFrame, scores_as_text: bool = False) -> DataFrame:

@@ -1,8 +1,8 @@
 """Pearson correlations over pairwise complete rows.
 
 Hundreds of ``corr`` aggregates are too many for generated code, and MLlib's matrix does not
-allow gaps. So each batch of rows is reduced to the moments of all pairs by a few matrix
-products, and Spark merges those.
+allow gaps. So each task reduces its rows to the moments of all pairs by a few matrix products,
+and Spark merges those.
 """
 
 from collections.abc import Sequence

@@ -41,7 +41,9 @@ class _Measures:
 
     def __or__(self, other: "_Measures") -> "_Measures":
         return _Measures(
-            self.terms | other.terms, self.aggregates | other.aggregates, self.results | other.results
+            self.terms | other.terms,
+            self.aggregates | other.aggregates,
+            self.results | other.results,
         )
 
 

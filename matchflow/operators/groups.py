@@ -14,13 +14,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.operators.partitioning import crowded_groups, group_hash, slices_for
+from matchflow.operators.partitioning import crowded_groups, estimated_bytes, group_hash, slices_for
 from matchflow.sources.workspace import materialize
 
 GROUP = "_group"
 SLICE = "_slice"
 _CARRIED = "_carried"
 
+_BROADCAST_BYTES = 10 << 20
+
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _STRICTLY_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -74,7 +76,9 @@ class Groups:
     def rows(self) -> DataFrame:
         """All rows again, without the bookkeeping columns."""
         parts = self.map(lambda rows: rows.drop(GROUP, SLICE))
-        return parts.ordinary if parts.crowded is None else parts.ordinary.unionByName(parts.crowded)
+        if parts.crowded is None:
+            return parts.ordinary
+        return parts.ordinary.unionByName(parts.crowded)
 
     @property
     def partition(self) -> list[str]:
@@ -135,7 +139,7 @@ class Groups:
 
     def numbered(self, name: str) -> "Groups":
         """Add each row's place in its ordered group, from 1."""
-        return self.map(lambda rows: rows.withColumn(name, F.lit(1))).running({name: f"sum({name})"})
+        return self.with_columns({name: "1"}).running({name: f"sum({name})"})
 
     def over_earlier_days(self, day: str, aggregates: Aggregates) -> "Groups":
         """Aggregate, for each row of a gathered group, those with a lower ``day``, an integer."""
@@ -156,3 +160,16 @@ class Groups:
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
         )
         return over_window(totals, aggregates, self.partition, [bucket], _BEFORE)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with distinct keys: by broadcast if it is small, else as groups."""
+    if estimated_bytes(table) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return Groups.of(rows, keys).join(table).rows
+
+
+def within(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that belong to one of the groups, which are given as distinct keys."""
+    marked = look_up(rows, groups.withColumn("_listed", F.lit(True)), groups.columns)
+    return marked.where("_listed").select(*rows.columns)

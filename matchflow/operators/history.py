@@ -9,6 +9,9 @@ from matchflow.operators.groups import Groups
 from matchflow.operators.matches import MATCH_ORDER
 from matchflow.operators.standings import TALLIES
 from matchflow.schemas import TEAM_SEASON
+from matchflow.sources.workspace import materialize
+
+_HEATS = 1_024
 
 
 def result_runs(log: DataFrame) -> DataFrame:
@@ -64,8 +67,13 @@ def longest_runs(log: DataFrame) -> DataFrame:
         "first_date",
         "match_date AS last_date",
     )
-    records = runs.groupBy("league", "outcome").agg(F.max("run_length").alias("run_length"))
-    return runs.join(records, records.columns, "left_semi").select(*runs.columns)
+    # Runs first compete in heats. Tasks drop the losers before the shuffle, and even a league
+    # whose runs all tie is not gathered in one place.
+    heat = Window.partitionBy("league", "outcome", F.pmod(F.hash("team"), F.lit(_HEATS)))
+    placed = runs.withColumn("place", F.rank().over(heat.orderBy(F.desc("run_length"))))
+    finalists = materialize(placed.where("place = 1"))
+    records = finalists.groupBy("league", "outcome").agg(F.max("run_length").alias("run_length"))
+    return finalists.join(records, records.columns, "left_semi").select(*runs.columns)
 
 
 def latest_matches(log: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:

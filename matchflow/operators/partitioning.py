@@ -27,6 +27,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the sources that the rows are computed from; it is huge when unknown."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """The number by which :func:`crowded_groups` names a group."""
     return F.xxhash64(*keys)
@@ -39,10 +45,11 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     never changes a result. Input that one task could handle whole is not even sampled.
     """
     limit = max_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
+    if input_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
         return {}
     fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
-    sizes = rows.select(group_hash(keys).alias("group")).sample(fraction, 0).groupBy("group").count()
+    sample = rows.sample(fraction, seed=0).select(group_hash(keys).alias("group"))
+    sizes = sample.groupBy("group").count()
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "group")
     return {group: round(count / fraction) for group, count in largest.take(_MOST_CROWDED_GROUPS)}
 
@@ -59,5 +66,5 @@ def spread(rows: DataFrame) -> DataFrame:
     Input that is large enough to be scanned by every core anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.isStreaming or estimated_bytes(rows) < cores * _BYTES_PER_SCAN_TASK
+    is_small = rows.isStreaming or input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK
     return rows.repartition(cores) if is_small else rows

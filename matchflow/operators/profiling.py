@@ -59,8 +59,8 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = counts.groupBy("column_name").agg(
         F.expr("sum(count) AS value_count"), F.expr("sum(value * count) / sum(count) AS mean")
     )
-    in_order = Groups.of(counts.selectExpr("*", "count AS seen"), ["column_name"]).ordered_by("value")
-    placed = in_order.running({"seen": "sum(seen)"}).rows
+    in_order = Groups.of(counts, ["column_name"]).ordered_by("value")
+    placed = in_order.with_columns({"seen": "count"}).running({"seen": "sum(seen)"}).rows
 
     def quartile(share: float) -> Column:
         position = f"{share}D * (value_count - 1)"
@@ -134,7 +134,8 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int = BINS) -> Da
     bounds = Bounds.fit(table, columns)
     cells = [f"struct({place} AS place, `{name}` AS bin_no)" for place, name in enumerate(columns)]
     counts = _count_cells(_binned(table, bounds, bins), cells, "place: int, bin_no: int")
-    low, high = (_pick([ends[end] for ends in bounds.values()], "place", "double") for end in (0, 1))
+    low = _pick([low for low, _ in bounds.values()], "place", "double")
+    high = _pick([high for _, high in bounds.values()], "place", "double")
     bin_no = F.col("bin_no")
     return counts.select(
         _pick(columns, "place", "string").alias("feature"),

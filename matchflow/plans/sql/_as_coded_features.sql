@@ -18,7 +18,8 @@ WITH decided AS (
                 this.team_rank AS rank, s.team_rank AS ls_rank
          FROM {{_form}} f
          JOIN standings this USING (league, season, team)
-         LEFT JOIN standings s ON s.league = f.league AND s.season = f.season - 1 AND s.team = f.team
+         LEFT JOIN standings s
+                ON s.league = f.league AND s.season = f.season - 1 AND s.team = f.team
      ),
      last_winners AS (SELECT match_id, ls_winner_as_coded AS ls_winner FROM {{_meetings}})
 SELECT * FROM {{_feature_table}}

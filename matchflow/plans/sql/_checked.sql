@@ -16,6 +16,8 @@ SELECT *,
             WHEN (len(teams) = 2 AND teams[1] <> teams[2] AND NOT list_contains(teams, ''))
                  IS NOT TRUE THEN 'match_name'
             WHEN regexp_full_match(result, ' *\d{1,3}:\d{1,3} *') IS NOT TRUE THEN 'result'
-            WHEN bad_odds[1] THEN 'h_odd' WHEN bad_odds[2] THEN 'd_odd' WHEN bad_odds[3] THEN 'a_odd'
+            WHEN bad_odds[1] THEN 'h_odd'
+            WHEN bad_odds[2] THEN 'd_odd'
+            WHEN bad_odds[3] THEN 'a_odd'
        END AS reason
 FROM dated

@@ -6,8 +6,8 @@ WITH ordered AS (
     FROM side_features
 )
 SELECT * FROM matches
-JOIN (SELECT match_id, COLUMNS(* EXCLUDE (match_id, host)) AS 'ht_\0' FROM ordered WHERE host = 'home')
-     USING (match_id)
-JOIN (SELECT match_id, COLUMNS(* EXCLUDE (match_id, host)) AS 'at_\0' FROM ordered WHERE host = 'away')
-     USING (match_id)
+JOIN (SELECT match_id, COLUMNS(* EXCLUDE (match_id, host)) AS 'ht_\0'
+      FROM ordered WHERE host = 'home') USING (match_id)
+JOIN (SELECT match_id, COLUMNS(* EXCLUDE (match_id, host)) AS 'at_\0'
+      FROM ordered WHERE host = 'away') USING (match_id)
 JOIN last_winners USING (match_id)

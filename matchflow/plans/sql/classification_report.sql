@@ -12,7 +12,9 @@ WITH classes AS (
 ), lines AS (
     SELECT model_name, report_line, COLUMNS('_score'), support FROM classes
     UNION ALL
-    SELECT model_name, 'macro', avg(COLUMNS('_score')), sum(support) FROM classes GROUP BY model_name
+    SELECT model_name, 'macro', avg(COLUMNS('_score')), sum(support)
+    FROM classes
+    GROUP BY model_name
     UNION ALL
     SELECT model_name, 'weighted', sum(COLUMNS('_score') * support) / sum(support), sum(support)
     FROM classes

@@ -1,4 +1,6 @@
-WITH typed AS (SELECT *, home_score::TEXT AS home_text, away_score::TEXT AS away_text FROM {{_played}}),
+WITH typed AS (
+         SELECT *, home_score::TEXT AS home_text, away_score::TEXT AS away_text FROM {{_played}}
+     ),
      tables AS (
          SELECT 'as_coded' AS definitions, * FROM {{_as_coded_features}}
          UNION ALL

@@ -11,7 +11,9 @@ from matchflow.sources.workspace import new_folder
 from matchflow.streaming import betting, form, ingest, scoring, standings
 
 
-def _run(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *tables: str) -> str:
+def _run(
+    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *tables: str
+) -> str:
     """Run a job over the named tables into a new folder, and return that folder."""
     folder = new_folder(spark, job.__name__)
     job(spark, *(table_path(data_dir, name) for name in tables), folder).awaitTermination()

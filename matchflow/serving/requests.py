@@ -120,7 +120,7 @@ def request_replies(requests: DataFrame, model: LinearModel) -> DataFrame:
     def predicted(text: str) -> Column:
         return F.size(F.filter("answers", lambda reply: reply["prediction"] == text))
 
-    aligned = F.transform("records", lambda record: F.struct(*_model_inputs(record, model.features)))
+    aligned = F.transform("records", lambda each: F.struct(*_model_inputs(each, model.features)))
     answered = _with_records(requests, model.features).select(
         "request_id", F.coalesce(F.transform(aligned, answer), F.array()).alias("answers")
     )

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work on any path that Spark can read."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,10 +37,16 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes when the application ends, or when the result is called."""
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+
+    def remove() -> None:
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+    return remove

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.sources.filesystem import make_transient_folder
 from matchflow.sources.tables import write_parquet
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local sessions may leave it unset."""
@@ -36,10 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer their true size, so that it broadcasts them only if they are small.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    make_transient_folder(rows.sparkSession, folder)
+    remove = make_transient_folder(rows.sparkSession, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return write_parquet(rows, f"{folder}/rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the actions inside the ``with`` block."""

@@ -42,8 +42,7 @@ def follow_picks(
 ) -> StreamingQuery:
     """Settle arriving picks against the archive, and keep a table of totals per model."""
     arriving = pace.read(spark, picks, MODEL_PICKS)
-    apply = partial(_apply_picks, archive, output_dir)
-    return pace.start(arriving.writeStream.foreachBatch(apply), output_dir)
+    return pace.start_batches(arriving, partial(_apply_picks, archive, output_dir), output_dir)
 
 
 def read_returns(spark: SparkSession, output_dir: str) -> DataFrame:

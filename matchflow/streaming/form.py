@@ -53,7 +53,7 @@ def follow_form(
 ) -> StreamingQuery:
     """Keep a table of every team's form per season current as matches arrive."""
     log = team_match_log(played_matches(pace.read(spark, matches, MATCH_RESULTS)))
-    return pace.start(log.writeStream.foreachBatch(partial(_apply_matches, output_dir)), output_dir)
+    return pace.start_batches(log, partial(_apply_matches, output_dir), output_dir)
 
 
 def read_form(spark: SparkSession, output_dir: str) -> DataFrame:

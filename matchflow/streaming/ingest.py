@@ -33,7 +33,7 @@ def clean_matches(
         clean_and_reject(batch, clean, rejects)
 
     rows = without_copies(pace.read(spark, scraped, SCRAPED_MATCHES), "match_id")
-    return pace.start(rows.writeStream.foreachBatch(route), output_dir)
+    return pace.start_batches(rows, route, output_dir)
 
 
 def read_cleaned(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their pace, their source and the removal of copies."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from matchflow.kernels.batches import first_per_key
 from matchflow.sources.tables import stream_parquet
+from matchflow.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,12 @@ class Pace:
         checkpointed = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
         return checkpointed.trigger(**trigger).start()
 
+    def start_batches(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str
+    ) -> StreamingQuery:
+        """Start a job that hands each micro-batch and its number to ``apply``."""
+        return self.start(stream.writeStream.foreachBatch(scratch_scope()(apply)), output_dir)
+
 
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let the first row with each id through, however much later its copies come.

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchflow.operators.matches import played_matches, team_match_log
-from matchflow.operators.standings import TALLIES, rank_teams, season_standings, with_goal_difference
+from matchflow.operators.standings import (
+    TALLIES,
+    rank_teams,
+    season_standings,
+    with_goal_difference,
+)
 from matchflow.schemas import (
     BIGINT,
     INT,
@@ -81,8 +86,7 @@ def follow_results(
         matches = played_matches(read_parquet(spark, archive, MATCH_RESULTS))
         standings.upsert(season_standings(team_match_log(matches)))
     feed = pace.read(spark, updates, RESULT_UPDATES)
-    apply = partial(_apply_updates, archive, output_dir)
-    return pace.start(feed.writeStream.foreachBatch(apply), output_dir)
+    return pace.start_batches(feed, partial(_apply_updates, archive, output_dir), output_dir)
 
 
 def read_standings(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def match_results(rng, count=420):
 
 def result_updates(rng):
     rows = [
-        (number, rng.randrange(380, 450), START + dt.timedelta(rng.randrange(3)), *_match_state(rng))
+        (number, rng.randrange(380, 450), START + dt.timedelta(rng.randrange(3)))
+        + _match_state(rng)
         for number in rng.sample(range(500), 120)
     ]
     return rows + rng.choices(rows, k=20)

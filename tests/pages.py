@@ -6,7 +6,8 @@ VOID_TAGS = {"br", "img", "meta", "link", "input", "hr"}
 
 
 def header(date):
-    return f'<tr class="center nob-border"><th><span>{date}</span></th><th>1X2</th><th>Bks</th></tr>'
+    captions = "<th>1</th><th>X</th><th>2</th><th>Bks</th>"
+    return f'<tr class="center nob-border"><th><span>{date}</span></th>{captions}</tr>'
 
 
 def match_row(name, result="1:0", odds=("2.00", "3.00", "4.00"), classes="odd deactivate"):

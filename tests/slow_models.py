@@ -37,7 +37,8 @@ def probabilities(inputs, weights):
 def gradient(inputs, labels, weights, c=1.0, balanced=False):
     """The slope of the penalised objective by each weight; row 0 is for the intercepts."""
     labels = np.asarray(labels)
-    row_weight = len(labels) / (3 * np.bincount(labels))[labels] if balanced else np.ones(len(labels))
+    class_weight = len(labels) / (3 * np.bincount(labels)) if balanced else np.ones(3)
+    row_weight = class_weight[labels]
     errors = (probabilities(inputs, weights) - np.eye(3)[labels]) * row_weight[:, None] * c
     return np.vstack([errors.sum(axis=0), np.asarray(inputs).T @ errors + weights[1:]])
 

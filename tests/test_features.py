@@ -77,7 +77,7 @@ def test_form_of_a_very_long_season_follows_its_definition(spark, whole_or_slice
 def test_no_result_leaks_into_its_own_day_or_an_earlier_one(spark, small_dir):
     archive = read_table(spark, small_dir, "match_results").where("season = 2020")
     day = dt.date(2020, 12, 5)
-    rigged = F.when(F.col("match_date") >= day, F.col("home_score") + 7).otherwise(F.col("home_score"))
+    rigged = F.col("home_score") + F.when(F.col("match_date") >= day, 7).otherwise(0)
     real, altered = (
         prematch_features(played_matches(matches))
         .where(F.col("match_date") <= day)
@@ -92,10 +92,12 @@ def test_a_fixture_gets_the_features_that_it_will_be_trained_on(spark, small_dir
     archive = read_table(spark, small_dir, "match_results")
     last_day = F.col("match_date") == played_matches(archive).agg(F.max("match_date")).first()[0]
     columns = ["match_id", *TEAM_FEATURES, "ls_winner"]
-    trained_on = rows_of(prematch_features(played_matches(archive)).where(last_day).select(*columns))
+    table = prematch_features(played_matches(archive))
+    trained_on = rows_of(table.where(last_day).select(*columns))
     day_before = archive.withColumn("home_score", F.when(~last_day, F.col("home_score")))
     served = fixture_features(day_before, TEAM_FEATURES).select(*columns)
-    assert_same_rows(served.where(F.col("match_id").isin([row[0] for row in trained_on])), trained_on)
+    same_matches = F.col("match_id").isin([row[0] for row in trained_on])
+    assert_same_rows(served.where(same_matches), trained_on)
 
 
 def test_looking_up_one_team(spark):

@@ -52,7 +52,8 @@ def test_scaling_uses_the_training_bounds_and_restores_the_odds(spark, awkward_d
 
 def test_scaling_without_training_rows_gives_nulls(spark, awkward_dir, tmp_path):
     held_out = design_frame(awkward_dir).query("is_test").index
-    rows = [row for row in table_rows(awkward_dir, "training_matches") if row["match_id"] in held_out]
+    table = table_rows(awkward_dir, "training_matches")
+    rows = [row for row in table if row["match_id"] in held_out]
     result = by_match(learning.minmax_scale(spark, write_tables(tmp_path, training_matches=rows)))
     assert len(result) == len(rows) and result.drop(columns="is_test").isna().all(axis=None)
 
@@ -83,7 +84,7 @@ def test_probabilities_are_those_of_the_exact_minimiser(spark, data_dir, train,
     expected = probabilities(scaled(held_out, train, INPUTS), weights)
     result = by_match(learning.fit_logistic(spark, data_dir))
     np.testing.assert_allclose(result[PROBABILITIES], expected, atol=1e-5)
-    np.testing.assert_array_equal(result.prediction, result[PROBABILITIES].to_numpy().argmax(axis=1))
+    np.testing.assert_array_equal(result.prediction, np.argmax(result[PROBABILITIES], axis=1))
 
 
 def test_fit_agrees_with_mllib_also_when_sums_are_merged_in_levels(spark, small_dir):
@@ -110,7 +111,8 @@ def test_each_setting_reaches_the_minimum_of_its_objective(spark, data_dir, desi
 
 
 def test_separable_rows_with_a_missing_class_still_fit(spark):
-    rows = small_table(spark, [(x * 1e3, 2 if x > 0 else 1) for x in range(-9, 9)], "x double, label int")
+    points = [(x * 1e3, 2 if x > 0 else 1) for x in range(-9, 9)]
+    rows = small_table(spark, points, "x double, label int")
     predicted = fit_logistic(rows, ["x"], Setting(c=1000)).predict(rows)
     assert predicted.where("prediction != label OR isnan(p_draw)").isEmpty()
 
@@ -164,7 +166,8 @@ def test_tuning_marks_the_best_setting_and_the_refit_uses_it(spark, data_dir, de
     expected = np.mean(list(cross_validated(spark, data_dir, train, SERVED_INPUTS, folds=3)))
     assert plain.mean_accuracy == pytest.approx(expected)
 
-    best, model = grid[0], learning.refit_final_model(spark, data_dir).orderBy("feature_no").collect()
+    best = grid[0]
+    model = learning.refit_final_model(spark, data_dir).orderBy("feature_no").collect()
     assert [row.feature for row in model] == ["intercept", *SERVED_INPUTS]
     assert {row[5:] for row in model} == {best[:3]}
     weights = np.array([row[2:5] for row in model])
@@ -204,7 +207,8 @@ def test_walk_forward_learns_from_earlier_seasons_only(spark, data_dir, design):
         if earlier.label.nunique() < 3:
             assert bets.empty
             continue
-        chances = probabilities(rows[SERVED_INPUTS], minimiser(earlier[SERVED_INPUTS], earlier.label))
+        weights = minimiser(earlier[SERVED_INPUTS], earlier.label)
+        chances = probabilities(rows[SERVED_INPUTS], weights)
         np.testing.assert_array_equal(bets.prediction, chances.argmax(axis=1))
         odd = np.choose(rows.label, [rows.d_odd, rows.a_odd, rows.h_odd]).clip(0)
         np.testing.assert_allclose(bets.payout, 100 * odd * (bets.prediction == rows.label))

@@ -13,14 +13,15 @@ POINTS = "league string, match_id bigint, label int, x double, y double, z doubl
 def test_search_stays_exact_through_many_levels_of_cells(spark, whole_or_sliced):
     rng = np.random.default_rng(7)
     # A third of the points coincide, and another third lie on a grid, where distances tie.
-    points = np.vstack([np.ones((900, 3)), rng.integers(0, 6, (900, 3)), rng.normal(2, 2, (900, 3))])
+    third = (900, 3)
+    points = np.vstack([np.ones(third), rng.integers(0, 6, third), rng.normal(2, 2, third)])
     ids = rng.permutation(len(points)).tolist()
     asked = np.vstack([points[::23], rng.normal(2, 4, (100, 3))])
     train = [("big", no, no % 3, *point) for no, point in zip(ids, points.tolist())]
     queries = [("big", no, 0, *point) for no, point in enumerate(asked.tolist())]
     found = nearest_neighbours(
         small_table(spark, [*train, ("tiny", -1, 0, 0.0, 0.0, 0.0)], POINTS),
-        small_table(spark, [*queries, ("tiny", -2, 0, 3.0, 4.0, 0.0), ("new", -3, 0, 0, 0, 0)], POINTS),
+        small_table(spark, [*queries, ("tiny", -2, 0, 3, 4, 0), ("new", -3, 0, 0, 0, 0)], POINTS),
         ["x", "y", "z"],
         within=["league"],
         cell_rows=12,

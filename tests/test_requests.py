@@ -35,7 +35,7 @@ TRICKY_BODIES = [
     '1, "end"',
     '1] "',
     '{"end": "yes", "error": "x", "parts": []}',
-    '﻿{"h_odd": 1}',
+    '\ufeff{"h_odd": 1}',
     "\x0c{}",
     "\xa0",
     '[{"h_odd": 1}, ""]',
@@ -117,4 +117,5 @@ def test_replies_parse_back_to_the_scored_records(spark, awkward_dir):
         expected = [list(row.asDict().items())[2:] for row in scored if row[0] == request_id]
         assert json.loads(reply, object_pairs_hook=list) == expected
         texts = [record[-1][1] for record in expected]
-        assert counts == [len(texts), *map(texts.count, ["Home team wins", "Away team wins", "Draw"])]
+        outcomes = "Home team wins", "Away team wins", "Draw"
+        assert counts == [len(texts), *map(texts.count, outcomes)]

@@ -17,7 +17,8 @@ KEYED = struct_of(season=INT, key=STRING, version=BIGINT)
 
 def hostile_texts():
     rng = random.Random(5)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\xa0", "﻿", "\0", "null", "é"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#"]
+    pieces += ["\xa0", "\ufeff", "\0", "null", "é"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3_000)]
     return list(zip([None, *texts, "x" * 50_000], [None, None, *texts]))
 
@@ -32,7 +33,8 @@ def test_csv_round_trip_changes_no_text(spark, tmp_path, keep_empty_text):
 
 def test_json_files_keep_null_fields_and_nan(spark, tmp_path):
     rows = [(float("nan"), None), (0.1, "é\n")]
-    assert_same_rows(write_json(small_table(spark, rows, "a double, b string"), str(tmp_path)), rows)
+    table = small_table(spark, rows, "a double, b string")
+    assert_same_rows(write_json(table, str(tmp_path)), rows)
     assert any('"b":null' in path.read_text() for path in tmp_path.glob("*.json"))
 
 
@@ -45,7 +47,8 @@ def test_seven_column_file_with_windows_line_ends_is_cleaned(spark, tmp_path):
     ]
     (tmp_path / "matches.csv").write_bytes("\r\n".join(lines).encode())
     clean = clean_matches(spark, str(tmp_path / "matches.csv"), str(tmp_path / "out"))
-    assert rows_of(clean.select("league", "winner", "d_odd", "a_odd")) == [("", "HOME_TEAM", 0, None)]
+    expected = [("", "HOME_TEAM", 0, None)]
+    assert rows_of(clean.select("league", "winner", "d_odd", "a_odd")) == expected
     assert spark.read.parquet(str(tmp_path / "out/rejects")).first().reason == "result"
 
 

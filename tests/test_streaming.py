@@ -56,7 +56,8 @@ def test_standings(spark, awkward_dir, feed):
 
 def test_team_form(spark, awkward_dir, feed):
     output = feed(awkward_dir, "match_results", lambda *rest: form.follow_form(spark, *rest))
-    assert_same_rows(form.read_form(spark, output), run_sql(sql_for("stream_team_form"), awkward_dir))
+    expected = run_sql(sql_for("stream_team_form"), awkward_dir)
+    assert_same_rows(form.read_form(spark, output), expected)
 
 
 def test_betting_returns(spark, awkward_dir, feed):

@@ -24,7 +24,7 @@ def test_forest_gives_probabilities_that_beat_the_home_pick(spark, data_dir):
     result = by_match(learning.fit_random_forest(spark, data_dir))
     assert result.index.equals(design_frame(data_dir).query("is_test").index)
     np.testing.assert_allclose(result[PROBABILITIES].sum(axis=1), 1)
-    np.testing.assert_array_equal(result.prediction, result[PROBABILITIES].to_numpy().argmax(axis=1))
+    np.testing.assert_array_equal(result.prediction, np.argmax(result[PROBABILITIES], axis=1))
     assert (result.prediction == result.label).mean() > (result.label == 2).mean()
 
 
@@ -69,7 +69,8 @@ def test_training_run_writes_reports_that_agree_with_its_summary(spark, data_dir
         assert row.cv_accuracy == pytest.approx(folds.accuracy.mean())
         assert row.cv_accuracy > bar_for(row.model_name, train.label)
         assert tuple(row.features.split(",")) == LinearModel.load(spark, model).features
-    sizes = [len(report(n)) for n in ("feature_count_sweep", "odds_ratios", "classification_report")]
+    others = "feature_count_sweep", "odds_ratios", "classification_report"
+    sizes = [len(report(name)) for name in others]
     assert sizes == [35, 39, 20]
 
 
