@@ -6,7 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
-from matchflow.jobs import all_stages, clean, collect, features, profile, score, train, updates
+from matchflow.jobs import (
+    all_stages,
+    backtest,
+    clean,
+    collect,
+    features,
+    profile,
+    score,
+    train,
+    updates,
+)
 from matchflow.session import session_builder
 from matchflow.streaming import betting, form, ingest, scoring, standings
 from matchflow.streaming.runner import Pace
@@ -22,7 +32,13 @@ JOBS = {
     "refresh-features": updates.refresh_features,
     "profile": profile.profile_features,
     "train": train.train_outcome_model,
+    "train-leagues": train.train_league_models,
+    "walk-forward": backtest.walk_forward,
+    "settle": backtest.write_ledger,
+    "check-requests": score.check_requests,
     "score": score.score_request_log,
+    "reply": score.reply_to_requests,
+    "fixture-records": score.write_fixture_records,
     "score-fixtures": score.score_fixtures,
     "run-all": all_stages.run_all_stages,
     "stream-collect": ingest.collect_matches,

@@ -1,48 +1,20 @@
-"""Cleaning raw match rows, and reading the raw match files that they come in."""
+"""Cleaning raw match rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchflow.operators.cleaning import check_matches, clean_rows, rejected_rows
-from matchflow.operators.keys import with_surrogate_id
-from matchflow.schemas import RAW_FIELDS, SCRAPED_MATCHES, STRING, struct_of
-from matchflow.session import concurrently
+from matchflow.sources.match_files import read_raw_matches
 from matchflow.sources.tables import write_parquet
-from matchflow.sources.text_files import csv_header, read_csv
 from matchflow.sources.workspace import cached
 
 
-def read_raw_matches(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct rows of raw match CSV files, in the layout of scraped matches.
-
-    Only the seven text fields are required, and the date may be headed ``date``. Files without
-    ``league`` are one league with an empty name; rows without ``match_id`` are given one.
-    """
-    header = csv_header(spark, path)
-    declared = {field.name: field.dataType for field in SCRAPED_MATCHES}
-    raw = read_csv(spark, path, struct_of(**{name: declared.get(name, STRING) for name in header}))
-    league = F.coalesce("league", F.lit("")) if "league" in header else F.lit("")
-    raw = raw.withColumnRenamed("date", "match_date").withColumn("league", league)
-    if "match_id" in header:
-        return raw.select(*SCRAPED_MATCHES.names).distinct()
-    content = ["league", *RAW_FIELDS]
-    identified = with_surrogate_id(raw.select(*content).distinct(), content, "match_id")
-    return identified.select(*SCRAPED_MATCHES.names)
-
-
 def clean_and_reject(
     raw: DataFrame, clean_path: str, rejects_path: str, scores_as_text: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Parse distinct raw rows once, and write and return the clean table and the rejects."""
     with cached(check_matches(raw)) as checked:
-        clean, rejects = concurrently(
-            raw.sparkSession,
-            [
-                lambda: write_parquet(clean_rows(checked, scores_as_text), clean_path),
-                lambda: write_parquet(rejected_rows(checked), rejects_path),
-            ],
-        )
-    return clean, rejects
+        clean = write_parquet(clean_rows(checked, scores_as_text), clean_path)
+        return clean, write_parquet(rejected_rows(checked), rejects_path)
 
 
 def clean_matches(spark: SparkSession, raw_csv: str, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from matchflow.operators import profiling
 from matchflow.operators.correlation import outcome_correlations
 from matchflow.schemas import NUMERIC_FEATURES
 from matchflow.session import concurrently
-from matchflow.sources.feature_files import read_features
+from matchflow.sources.match_files import read_features
 from matchflow.sources.tables import write_parquet
 
 _REPORT_PLACES = 2

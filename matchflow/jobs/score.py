@@ -3,17 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.learning.linear_model import LinearModel
+from matchflow.operators.features import scoring_records
 from matchflow.schemas import MATCH_RESULTS, SCORE_REQUESTS
-from matchflow.serving.requests import distinct_requests, score_requests
+from matchflow.serving.requests import request_replies, request_status, score_requests
 from matchflow.serving.scoring import predict_fixtures
 from matchflow.sources.tables import read_parquet, write_parquet
 from matchflow.sources.text_files import write_json
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The id and body of each logged request, with copies counted once."""
+    return read_parquet(spark, path, SCORE_REQUESTS).select("request_id", "body").distinct()
+
+
+def check_requests(spark: SparkSession, requests: str, output_dir: str) -> DataFrame:
+    """Say of each logged request whether it can be scored.
+
+    Writes the tables ``checked``, with every status, and ``quarantine``, with the failed bodies.
+    """
+    statuses = request_status(read_requests(spark, requests)).selectExpr(
+        "request_id", "if(status = 'ok', NULL, body) AS body", "status", "records"
+    )
+    checked = write_parquet(statuses, f"{output_dir}/checked")
+    write_parquet(checked.where("status != 'ok'").drop("records"), f"{output_dir}/quarantine")
+    return checked.drop("body")
+
+
 def score_request_log(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Write every record of the logged requests as JSON, with its inputs and predicted outcome."""
-    logged = distinct_requests(read_parquet(spark, requests, SCORE_REQUESTS))
-    return write_json(score_requests(logged, LinearModel.load(spark, model)), output)
+    scored = score_requests(read_requests(spark, requests), LinearModel.load(spark, model))
+    return write_json(scored, output)
+
+
+def reply_to_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+    """Write the reply to every logged request as JSON; a malformed one gets an empty array."""
+    replies = request_replies(read_requests(spark, requests), LinearModel.load(spark, model))
+    return write_json(replies, output)
+
+
+def write_fixture_records(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Write a JSON scoring record for each of the archive's open fixtures."""
+    return write_json(scoring_records(read_parquet(spark, archive, MATCH_RESULTS)), output)
 
 
 def score_fixtures(spark: SparkSession, archive: str, model: str, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import CLASS_PROBABILITIES, CLASS_WEIGHTS, LABELS, best_label
@@ -18,7 +18,7 @@ MAX_FEATURES = 1_000
 _SCORES = ("_draw_score", "_away_score", "_home_score")
 
 
-def with_prediction(rows: DataFrame, scores: Sequence[Column]) -> DataFrame:
+def _with_prediction(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Add the class probabilities and the ``prediction`` label that three linear scores imply."""
     top = f"greatest({', '.join(_SCORES)})"
     total = " + ".join(f"exp({score} - {top})" for score in _SCORES)
@@ -27,7 +27,7 @@ def with_prediction(rows: DataFrame, scores: Sequence[Column]) -> DataFrame:
         for name, score in zip(CLASS_PROBABILITIES, _SCORES)
     }
     label = F.when(F.isnotnull(_SCORES[0]), best_label([F.col(score) for score in _SCORES]))
-    scored = rows.withColumns(dict(zip(_SCORES, scores)))
+    scored = rows.withColumns(dict(zip(_SCORES, map(F.expr, scores))))
     return scored.withColumns({**probabilities, "prediction": label}).drop(*_SCORES)
 
 
@@ -35,10 +35,10 @@ def with_own_prediction(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Predict rows that each carry their model, as the arrays of :meth:`LinearModel.by_class`."""
     terms = ["1", *(f"`{name}`" for name in features)]
     scores = [
-        F.expr(" + ".join(f"{weights}[{place}] * {term}" for place, term in enumerate(terms)))
+        " + ".join(f"{weights}[{place}] * {term}" for place, term in enumerate(terms))
         for weights in CLASS_WEIGHTS
     ]
-    return with_prediction(rows, scores)
+    return _with_prediction(rows, scores)
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,24 +87,15 @@ class LinearModel:
         ratios = small_table(spark, rows, "label int, feature string, odds_ratio double")
         return rank_features(ratios, "odds_ratio", per="label")
 
-    def scores(self, within: str | None = None) -> list[Column]:
+    def score_sql(self, within: str | None = None) -> list[str]:
         """Each class's score, of the columns named as the features or such fields of a struct."""
         prefix = f"{within}." if within else ""
         terms = ["1", *(f"{prefix}`{name}`" for name in self.features)]
         return [
-            F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))
+            " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))
             for weights in self.by_class()
         ]
 
-    def label_of(self, inputs: Column) -> Column:
-        """The label predicted for a struct of inputs, for use inside array functions."""
-        values = [inputs[name] for name in self.features]
-        scores = [
-            sum((value * weight for value, weight in zip(values, weights)), F.lit(intercept))
-            for intercept, *weights in self.by_class()
-        ]
-        return best_label(scores)
-
     def predict(self, rows: DataFrame, within: str | None = None) -> DataFrame:
         """Add ``p_draw``, ``p_away``, ``p_home`` and the ``prediction`` label, with no shuffle."""
-        return with_prediction(rows, self.scores(within))
+        return _with_prediction(rows, self.score_sql(within))

@@ -17,6 +17,7 @@ from matchflow.functions.outcomes import (
 )
 from matchflow.operators.features import side_by_side
 from matchflow.operators.form import STREAKS, form_before_match
+from matchflow.operators.groups import look_up, within
 from matchflow.operators.matches import team_match_log
 from matchflow.operators.rank_to_date import with_rank_to_date
 from matchflow.operators.standings import season_standings
@@ -59,35 +60,32 @@ def _contained_names(names: DataFrame) -> DataFrame:
     """
     lengths = names.groupBy("league").agg(F.collect_set(F.length("name")).alias("lengths"))
     pieces = (
-        names.join(lengths, "league")
+        look_up(names, lengths, ["league"])
         .selectExpr("league", "name", "explode(lengths) AS size")
         .where("size <= length(name)")
         .selectExpr("*", "explode(sequence(1, length(name) - size + 1)) AS start")
         .selectExpr("league", "name", "substring(name, start, size) AS team")
     )
-    return pieces.join(names.withColumnRenamed("name", "team"), ["league", "team"], "left_semi")
+    return within(pieces, names.withColumnRenamed("name", "team"))
 
 
 def name_mentions(matches: DataFrame) -> DataFrame:
     """Per team, the matches that a search for its name finds, and how many are not its own."""
-    pairings = matches.groupBy("league", "home_team", "away_team").count()
-    names = pairings.selectExpr("league", "explode(array(home_team, away_team)) AS name").distinct()
-    parts = _contained_names(names).groupBy("league", "name").agg(F.collect_set("team"))
-    # A pairing of each name with itself and no matches lets the same sum count names.
-    searched = pairings.withColumn("is_name", F.lit(False)).union(
-        names.selectExpr("league", "name", "name", "0L", "true")
-    )
+    listed = matches.selectExpr("league", "stack(2, home_team, away_team) AS name")
+    contained = _contained_names(materialize(listed.distinct()))
+    parts = materialize(contained.groupBy("league", "name").agg(F.collect_set("team").alias("has")))
+    searched = matches.select("league", "home_team", "away_team")
     for side in ("home", "away"):
-        searched = searched.join(
-            parts.toDF("league", f"{side}_team", f"{side}_parts"), ["league", f"{side}_team"]
-        )
-    hits = searched.withColumn("team", F.explode(F.array_union("home_parts", "away_parts")))
-    return hits.groupBy("league", "team").agg(
-        F.expr("sum(count) AS mentions"),
-        F.expr("sum(if(team IN (home_team, away_team), count, 0)) AS own_matches"),
-        F.expr("sum(if(team IN (home_team, away_team), 0, count)) AS false_mentions"),
-        F.expr("count_if(is_name AND team != home_team) AS other_teams"),
+        keys = ["league", f"{side}_team"]
+        searched = look_up(searched, parts.toDF(*keys, f"{side}_has"), keys)
+    hits = searched.withColumn("team", F.explode(F.array_union("home_has", "away_has")))
+    mentions = hits.groupBy("league", "team").agg(
+        F.expr("count(*) AS mentions"),
+        F.expr("count_if(team IN (home_team, away_team)) AS own_matches"),
+        F.expr("count_if(team NOT IN (home_team, away_team)) AS false_mentions"),
     )
+    holders = parts.selectExpr("league", "explode(has) AS team").groupBy("league", "team")
+    return mentions.join(holders.agg(F.expr("count(*) - 1 AS other_teams")), ["league", "team"])
 
 
 def _feature_table_rules() -> dict[str, Column]:

@@ -112,7 +112,11 @@ def _with_shares(seasons: Groups, decay: float) -> Groups:
     """
     size = max(1, int(_LARGEST_WEIGHT_BITS / -math.log2(decay)))
     weighted = seasons.with_columns(
-        {"block": f"match_no div {size}", "growth": f"pow({decay!r}D, -(match_no % {size}))"}
+        {
+            # Fixtures belong to no block, and must not pile up in one.
+            "block": f"coalesce(match_no div {size}, -1 - pmod(match_id, {2**30}))",
+            "growth": f"pow({decay!r}D, -(match_no % {size}))",
+        }
     )
     entering = f"growth * if(match_no = 1, 1, {1 - decay!r}D)"
     shares = {f"{name}_share": f"1 / growth * sum({name} * {entering})" for name in TALLIES}

@@ -9,12 +9,19 @@ own results as input: ``{"goals": "sum(goals)"}``, or ``max_by(x, y)`` together
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.operators.partitioning import crowded_groups, estimated_bytes, group_hash, slices_for
+from matchflow.operators.partitioning import (
+    SALT,
+    crowded_groups,
+    estimated_bytes,
+    group_hash,
+    salted,
+    slices_for,
+)
 from matchflow.sources.workspace import materialize
 
 GROUP = "_group"
@@ -42,7 +49,7 @@ def over_window(
     order: Sequence[str],
     frame: str = _SO_FAR,
 ) -> DataFrame:
-    """Add or replace columns by aggregates over one window."""
+    """Add or replace columns by SQL that ends in an aggregate, all over one window."""
     window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame}"
     return _with_columns(rows, {name: f"{sql} OVER ({window})" for name, sql in aggregates.items()})
 
@@ -54,8 +61,7 @@ class Groups:
     keys: Sequence[str]
     ordinary: DataFrame
     crowded: DataFrame | None = None
-    is_crowded: Column | None = None
-    slices: int = 0
+    sizes: Mapping[int, int] = field(default_factory=dict)
     order: Sequence[str] = ()
 
     @classmethod
@@ -69,8 +75,7 @@ class Groups:
         if not sizes:
             return cls(keys, rows)
         is_crowded = group_hash(keys).isin(*sizes)
-        slices = slices_for(rows.sparkSession, sum(sizes.values()))
-        return cls(keys, rows.where(~is_crowded), rows.where(is_crowded), is_crowded, slices)
+        return cls(keys, rows.where(~is_crowded), rows.where(is_crowded), sizes)
 
     @property
     def rows(self) -> DataFrame:
@@ -85,6 +90,13 @@ class Groups:
         """The keys of ordered groups, led by their hash, which is much quicker to sort by."""
         return [GROUP, *self.keys]
 
+    @property
+    def slices(self) -> int:
+        """Into how many slices the ordered crowded groups are cut, all together."""
+        spark = self.ordinary.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(tasks, slices_for(spark, sum(self.sizes.values())))
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
         """Apply a step that never gathers a whole group, such as a projection."""
         crowded = None if self.crowded is None else step(self.crowded)
@@ -101,9 +113,17 @@ class Groups:
         if self.crowded is None:
             return joined
         # The number of crowded groups is bounded, and so is their share of the table.
-        theirs = F.broadcast(table.where(self.is_crowded))
+        theirs = F.broadcast(self._crowded_share(table))
         return replace(joined, crowded=self.crowded.join(theirs, keys, "left"))
 
+    def join_many(self, table: DataFrame) -> DataFrame:
+        """Inner-join a table that may have any number of rows per group."""
+        joined = replace(self, ordinary=self.ordinary.join(table, list(self.keys)))
+        if self.crowded is None:
+            return joined.rows
+        theirs = self._crowded_share(table)
+        return replace(joined, crowded=self._salted_join(self.crowded, theirs, self.keys)).rows
+
     def gathered(self) -> "Groups":
         """Shuffle the ordinary groups for windows now, while their rows are still narrow."""
         shuffled = replace(self, ordinary=self.ordinary.repartition(*self.keys))
@@ -146,14 +166,18 @@ class Groups:
         ordinary = over_window(self.ordinary, aggregates, self.partition, [day], _STRICTLY_BEFORE)
         if self.crowded is None:
             return replace(self, ordinary=ordinary)
-        # All rows of a day get the same answer, so they can be dealt out to slices at random.
-        dealt = F.pmod(F.hash(*self.crowded.columns), F.lit(self.slices))
-        blank = self.crowded.withColumn(SLICE, dealt).drop(*aggregates)
-        every_slice = F.expr(f"explode(sequence(0, {self.slices - 1}))")
-        answers = self._before_each(day, self.crowded, aggregates).withColumn(SLICE, every_slice)
-        crowded = blank.join(answers, [*self.partition, day, SLICE])
+        answers = self._before_each(day, self.crowded, aggregates)
+        crowded = self._salted_join(self.crowded.drop(*aggregates), answers, [*self.partition, day])
         return replace(self, ordinary=ordinary, crowded=crowded, order=())
 
+    def _crowded_share(self, table: DataFrame) -> DataFrame:
+        return table.where(group_hash(self.keys).isin(*self.sizes))
+
+    def _salted_join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        dealt, copies = salted(rows, table, self.keys, self.sizes)
+        # Spread the copies too, in case the optimizer picks the other side to broadcast.
+        return dealt.join(copies.repartition(*keys, SALT), [*keys, SALT]).drop(SALT)
+
     def _before_each(self, bucket: str, rows: DataFrame, aggregates: Aggregates) -> DataFrame:
         """One row per group and bucket, with the aggregates of the group's lower buckets."""
         totals = rows.groupBy(*self.partition, bucket).agg(

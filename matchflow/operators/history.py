@@ -103,7 +103,7 @@ def fixture_history(log: DataFrame) -> DataFrame:
     last_fixtures = fixtures.groupBy(*TEAM_SEASON).agg(F.max("fixture_date").alias("last_fixture"))
     wanted = Groups.of(played, TEAM_SEASON).join(last_fixtures)
     wanted = wanted.map(lambda results: results.where("match_date < last_fixture"))
-    results = wanted.ordered_by(*MATCH_ORDER).numbered("match_no").rows
-    dossiers = fixtures.join(results, list(TEAM_SEASON)).where("match_date < fixture_date")
+    results = wanted.ordered_by(*MATCH_ORDER).numbered("match_no")
+    dossiers = results.join_many(fixtures).where("match_date < fixture_date")
     past = ("int(match_no) AS match_no", "match_id", "match_date", "past_host", *TALLIES)
     return dossiers.selectExpr("fixture_id", "host", "team", *past)

@@ -1,11 +1,14 @@
 """Deciding how rows are spread over tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.sources.tables import small_table
+
+SALT = "_salt"
 MAX_GROUP_ROWS_SETTING = "spark.matchflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -56,8 +59,38 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def slices_for(spark: SparkSession, rows: int) -> int:
     """Into how many slices to cut that many rows of crowded groups."""
-    wanted = _SLICES_PER_FULL_GROUP * math.ceil(rows / max_group_rows(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _SLICES_PER_FULL_GROUP * math.ceil(rows / max_group_rows(spark))
+
+
+def salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], crowded: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Add :data:`SALT` to both sides, so that they can meet by key and salt in small groups.
+
+    The rows of a crowded group are dealt out to as many salts as its size calls for, and its
+    partners are copied to each of those. Every other group has the one salt 0.
+    """
+    if not crowded:
+        return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+    spark = rows.sparkSession
+    counts = [(group, slices_for(spark, size)) for group, size in crowded.items()]
+    salts = F.broadcast(small_table(spark, counts, "_crowded bigint, _salts int"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(salts, group_hash(keys) == F.col("_crowded"), "left")
+        return counted.select(*side.columns, salt.alias(SALT))
+
+    count = F.coalesce("_salts", F.lit(1))
+    return (
+        with_salt(rows, F.pmod(F.hash(*rows.columns), count)),
+        with_salt(partners, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input is too small for its scan to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -66,5 +99,4 @@ def spread(rows: DataFrame) -> DataFrame:
     Input that is large enough to be scanned by every core anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.isStreaming or input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if rows.isStreaming or is_small(rows) else rows

@@ -68,6 +68,7 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         above = f"min(if(seen > ceil({position}), value, NULL))"
         return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
 
+    # Moments and summaries have one row per column.
     summaries = (
         placed.join(F.broadcast(moments), "column_name")
         .groupBy(*moments.columns)

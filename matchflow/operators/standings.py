@@ -49,6 +49,12 @@ def season_standings(log: DataFrame) -> DataFrame:
     return rank_teams(season_totals(log), like=log)
 
 
+def league_table(log: DataFrame, league: str, season: int) -> DataFrame:
+    """One table, best team first."""
+    matches = log.where((F.col("league") == league) & (F.col("season") == season))
+    return season_standings(matches).orderBy("team_rank")
+
+
 def last_season_ranks(standings: DataFrame) -> DataFrame:
     """Each final position as ``ls_rank`` of exactly the next season, so no gap is bridged."""
     return standings.selectExpr("league", "try_add(season, 1) season", "team", "team_rank ls_rank")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.learning.walk_forward import walk_forward_picks
+from matchflow.jobs.backtest import walk_forward, write_ledger
 from matchflow.operators import betting, evaluation
-from matchflow.operators.partitioning import spread
-from matchflow.plans.inputs import archive, played, served_model, training_table
+from matchflow.plans.inputs import archive, played, served_model, table_paths, training_table
 from matchflow.serving.scoring import replay_model
-from matchflow.sources.tables import read_table, write_parquet
+from matchflow.sources.tables import read_table
 from matchflow.sources.workspace import new_folder
 
 
@@ -33,10 +32,8 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settle_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger: every final pick with its outcome, the winning odd and the payout."""
-    ledger = betting.with_payout(_settled(spark, data_dir)).select(
-        *evaluation.PICK_KEY, "pick_id", "prediction", "outcome", "winning_odd", "payout"
-    )
-    return write_parquet(ledger, new_folder(spark, "ledger"))
+    paths = table_paths(data_dir, "model_picks", "match_results")
+    return write_ledger(spark, *paths, new_folder(spark, "ledger"))
 
 
 def betting_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +60,8 @@ def served_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bet on each match by a model of the earlier seasons; returns per season are written."""
-    folder, inputs = new_folder(spark, "walk-forward"), served_model(spark, data_dir).features
-    picks = walk_forward_picks(spread(training_table(spark, data_dir)), inputs)
-    bets = write_parquet(betting.with_payout(picks), f"{folder}/bets")
-    per_season = betting.returns(betting.bet_totals(bets, "season"))
-    write_parquet(betting.with_accuracy(per_season), f"{folder}/seasons")
+    paths = table_paths(data_dir, "training_matches", "model_weights")
+    bets = walk_forward(spark, *paths, new_folder(spark, "walk-forward"))
     return bets.selectExpr(
         "match_id", "season", "train_rows", "outcome AS label", "prediction", "payout"
     )

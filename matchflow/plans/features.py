@@ -8,7 +8,7 @@ from matchflow.operators import audits
 from matchflow.operators.features import as_coded_features, prematch_features
 from matchflow.operators.matches import played_matches
 from matchflow.operators.partitioning import spread
-from matchflow.plans.inputs import archive, played, training_table
+from matchflow.plans.inputs import archive, played, table_paths, training_table
 from matchflow.schemas import TEAM_FEATURES
 from matchflow.sources.tables import read_table, table_path
 from matchflow.sources.text_files import write_csv
@@ -30,7 +30,7 @@ def build_prematch_feature_table(spark: SparkSession, data_dir: str) -> DataFram
 
 def refresh_features_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's stored feature table, after refreshing what the update feed affects."""
-    matches, feed = (table_path(data_dir, name) for name in ("match_results", "result_updates"))
+    matches, feed = table_paths(data_dir, "match_results", "result_updates")
     return refresh_features(spark, matches, feed, new_folder(spark, "refreshed-features"))
 
 

@@ -7,6 +7,7 @@ from matchflow.jobs.clean import clean_and_reject
 from matchflow.operators.cleaning import check_matches, missing_values, rejected_rows
 from matchflow.operators.extraction import crawl_audit
 from matchflow.operators.partitioning import spread
+from matchflow.plans.inputs import table_paths
 from matchflow.sources.tables import read_table, table_path, write_parquet
 from matchflow.sources.text_files import write_csv
 from matchflow.sources.workspace import new_folder
@@ -64,5 +65,5 @@ def rejected_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match archive with the feed of late results and corrections upserted into it."""
-    archive, feed = (table_path(data_dir, name) for name in ("match_results", "result_updates"))
+    archive, feed = table_paths(data_dir, "match_results", "result_updates")
     return updates.merge_result_updates(spark, archive, feed, new_folder(spark, "merged-archive"))

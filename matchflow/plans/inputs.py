@@ -7,6 +7,11 @@ from matchflow.operators.matches import played_matches, team_match_log
 from matchflow.sources.tables import read_table, table_path
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where the named tables lie, for handing to a job."""
+    return [table_path(data_dir, name) for name in names]
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches, played or not."""
     return read_table(spark, data_dir, "match_results")

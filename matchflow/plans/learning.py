@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import CLASS_PROBABILITIES
 from matchflow.jobs import all_stages, train
-from matchflow.learning import comparison, design, league_models, logistic, selection, trees, tuning
+from matchflow.learning import comparison, design, logistic, selection, trees, tuning
 from matchflow.learning.design import ALL_INPUTS
 from matchflow.learning.folds import with_folds
 from matchflow.learning.neighbours import NEARLY_EXACT, nearest_neighbours, vote
 from matchflow.operators.betting import winning_odd
 from matchflow.operators.partitioning import spread
 from matchflow.operators.scaling import Bounds
-from matchflow.plans.inputs import served_model, training_table
+from matchflow.plans.inputs import served_model, table_paths, training_table
 from matchflow.schemas import ODDS
-from matchflow.sources.tables import table_path, write_parquet
+from matchflow.sources.tables import table_path
 from matchflow.sources.text_files import write_csv
 from matchflow.sources.workspace import new_folder
 
@@ -113,12 +113,8 @@ def knn_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_league_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out matches predicted by a model of their own league; the models are saved."""
-    inputs = served_model(spark, data_dir).features
-    rows, test = design.holdout_split(_design(spark, data_dir, inputs, keep=["league"]))
-    fitted = league_models.fit_league_models(rows, inputs)
-    models = write_parquet(fitted, new_folder(spark, "league-models"))
-    predicted = league_models.predict_by_league(test, models, inputs)
-    return predicted.select("match_id", "league", "label", "train_rows", *_PREDICTED)
+    paths = table_paths(data_dir, "training_matches", "model_weights")
+    return train.train_league_models(spark, *paths, new_folder(spark, "league-models"))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

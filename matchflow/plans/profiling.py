@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.jobs.profile import profile_features, rounded, summarise
 from matchflow.operators import correlation, profiling
-from matchflow.plans.inputs import served_model, training_table
+from matchflow.plans.inputs import served_model, table_paths, training_table
 from matchflow.schemas import NUMERIC_FEATURES, RECORD_NUMBERS
-from matchflow.sources.tables import table_path, write_parquet
+from matchflow.sources.tables import write_parquet
 from matchflow.sources.workspace import new_folder
 
 
@@ -58,5 +58,5 @@ def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exploration run; returns its report with one row per column."""
-    table, model = (table_path(data_dir, name) for name in ("training_matches", "model_weights"))
+    table, model = table_paths(data_dir, "training_matches", "model_weights")
     return profile_features(spark, table, model, new_folder(spark, "profile"))

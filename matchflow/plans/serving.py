@@ -2,59 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.jobs.score import score_fixtures, score_request_log
-from matchflow.operators.features import scoring_records
-from matchflow.plans.inputs import archive, served_model
-from matchflow.serving import requests
-from matchflow.sources.tables import read_table, table_path, write_parquet
-from matchflow.sources.text_files import write_json
-from matchflow.sources.workspace import materialize, new_folder
+from matchflow.jobs import score
+from matchflow.plans.inputs import served_model, table_paths
+from matchflow.serving.requests import aligned_inputs, request_records
+from matchflow.sources.tables import table_path
+from matchflow.sources.workspace import new_folder
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.distinct_requests(read_table(spark, data_dir, "score_requests"))
+    return score.read_requests(spark, table_path(data_dir, "score_requests"))
 
 
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all requests, with null for what callers left out."""
-    return requests.request_records(_requests(spark, data_dir))
+    return request_records(_requests(spark, data_dir))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be scored; those that cannot go to a quarantine table."""
-    checked = materialize(
-        requests.request_status(_requests(spark, data_dir)).selectExpr(
-            "request_id", "if(status = 'ok', NULL, body) AS body", "status", "records"
-        )
-    )
-    write_parquet(checked.where("status != 'ok'").drop("records"), new_folder(spark, "quarantine"))
-    return checked.drop("body")
+    requests = table_path(data_dir, "score_requests")
+    return score.check_requests(spark, requests, new_folder(spark, "checked-requests"))
 
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record lined up with the model's inputs, showing which ones were supplied."""
-    return requests.aligned_inputs(_requests(spark, data_dir), served_model(spark, data_dir))
+    return aligned_inputs(_requests(spark, data_dir), served_model(spark, data_dir))
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's aligned inputs and predicted outcome, written as JSON."""
-    logged, model = (table_path(data_dir, name) for name in ("score_requests", "model_weights"))
-    return score_request_log(spark, logged, model, new_folder(spark, "scored-requests"))
+    paths = table_paths(data_dir, "score_requests", "model_weights")
+    return score.score_request_log(spark, *paths, new_folder(spark, "scored-requests"))
 
 
 def request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON reply to every request, written as JSON files."""
-    replies = requests.request_replies(_requests(spark, data_dir), served_model(spark, data_dir))
-    return write_json(replies, new_folder(spark, "replies"))
+    paths = table_paths(data_dir, "score_requests", "model_weights")
+    return score.reply_to_requests(spark, *paths, new_folder(spark, "replies"))
 
 
 def fixture_scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scoring record for every open fixture, from the results before it, written as JSON."""
-    records = scoring_records(archive(spark, data_dir))
-    return write_json(records, new_folder(spark, "fixture-records"))
+    archive = table_path(data_dir, "match_results")
+    return score.write_fixture_records(spark, archive, new_folder(spark, "fixture-records"))
 
 
 def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted outcome of every open fixture, and the odd to bet at."""
-    matches, model = (table_path(data_dir, name) for name in ("match_results", "model_weights"))
-    return score_fixtures(spark, matches, model, new_folder(spark, "fixture-predictions"))
+    paths = table_paths(data_dir, "match_results", "model_weights")
+    return score.score_fixtures(spark, *paths, new_folder(spark, "fixture-predictions"))

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matchflow.plans.inputs import table_paths
 from matchflow.schemas import COLLECTED_MATCHES
-from matchflow.sources.tables import read_parquet, table_path
+from matchflow.sources.tables import read_parquet
 from matchflow.sources.workspace import new_folder
 from matchflow.streaming import betting, form, ingest, scoring, standings
 
@@ -16,7 +17,7 @@ def _run(
 ) -> str:
     """Run a job over the named tables into a new folder, and return that folder."""
     folder = new_folder(spark, job.__name__)
-    job(spark, *(table_path(data_dir, name) for name in tables), folder).awaitTermination()
+    job(spark, *table_paths(data_dir, *tables), folder).awaitTermination()
     return folder
 
 

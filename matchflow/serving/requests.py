@@ -16,17 +16,12 @@ from matchflow.functions.json_records import (
     records_of,
     text_field,
 )
-from matchflow.functions.outcomes import PREDICTION_TEXTS, decode_label
+from matchflow.functions.outcomes import LABELS, PREDICTION_TEXTS, best_label, decode_label
 from matchflow.learning.design import LAST_WINNER_INDICATORS
 from matchflow.learning.linear_model import LinearModel
 from matchflow.schemas import RECORD_NUMBERS
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """The requests with copies counted once."""
-    return requests.select("request_id", "body").distinct()
-
-
 def _with_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``records``, decoded for the given inputs; null unless the request can be scored."""
     body = F.col("body")
@@ -114,15 +109,19 @@ def score_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
 def request_replies(requests: DataFrame, model: LinearModel) -> DataFrame:
     """Per request, its scored records as one JSON array, and how often each outcome is in it."""
 
-    def answer(inputs: Column) -> Column:
-        return inputs.withField("prediction", decode_label(model.label_of(inputs)))
+    def answer(inputs: Column, scores: Column) -> Column:
+        label = best_label([scores[label] for label in LABELS])
+        return inputs.withField("prediction", decode_label(label))
 
     def predicted(text: str) -> Column:
         return F.size(F.filter("answers", lambda reply: reply["prediction"] == text))
 
     aligned = F.transform("records", lambda each: F.struct(*_model_inputs(each, model.features)))
-    answered = _with_records(requests, model.features).select(
-        "request_id", F.coalesce(F.transform(aligned, answer), F.array()).alias("answers")
+    scores = F.expr(f"transform(aligned, each -> array({', '.join(model.score_sql('each'))}))")
+    answered = (
+        _with_records(requests, model.features)
+        .withColumn("aligned", aligned)
+        .withColumn("answers", F.coalesce(F.zip_with("aligned", scores, answer), F.array()))
     )
     draws, away_wins, home_wins = map(predicted, PREDICTION_TEXTS)
     return answered.select(

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 16
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +29,10 @@ def session_builder(app_name: str = "matchflow") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
     """Run independent actions at once, in the caller's job group, and list their results."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -9,6 +9,7 @@ from matchflow.jobs.features import build_as_coded_features
 from matchflow.operators.features import fixture_features, prematch_features
 from matchflow.operators.form import form_before_match
 from matchflow.operators.matches import played_matches, team_history, team_match_log
+from matchflow.operators.standings import league_table
 from matchflow.schemas import MATCH_RESULTS, SIDE_FEATURES, TEAM_FEATURES
 from matchflow.sources.tables import read_table, small_table
 from tests.helpers import assert_same_rows, rows_of
@@ -100,7 +101,7 @@ def test_a_fixture_gets_the_features_that_it_will_be_trained_on(spark, small_dir
     assert_same_rows(served.where(same_matches), trained_on)
 
 
-def test_looking_up_one_team(spark):
+def test_looking_up_one_team_or_table(spark):
     pairings = [("Ash", "Elm"), ("Elm", "Ash"), ("Ashford", "Elm"), ("Ash", "Oak")]
     rows = [
         (no, "north", 2019, SEASON_START + dt.timedelta(no), *teams, 1, 0, None, None, None)
@@ -110,5 +111,7 @@ def test_looking_up_one_team(spark):
     asked = team_match_log(matches), "north", 2019, "Ash", SEASON_START + dt.timedelta(3)
     assert_same_rows(team_history(*asked).select("match_id"), [(0,), (1,)])
     assert_same_rows(team_history(*asked, host="away").select("match_id"), [(1,)])
+    table = league_table(team_match_log(matches), "north", 2019)
+    assert [row.team for row in table.collect()] == ["Ash", "Ashford", "Elm", "Oak"]
     searched = matches.where(mentions_teams(F.col("match_name"), "Ash", "Elm"))
     assert_same_rows(searched.select("match_id"), [(0,), (1,), (2,)])

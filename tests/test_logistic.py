@@ -4,6 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from matchflow.learning import examples
 from matchflow.learning.design import ALL_INPUTS, design_matrix, holdout_split, scaled_split
 from matchflow.learning.folds import with_folds
 from matchflow.learning.league_models import fit_league_models, predict_by_league
@@ -87,14 +88,15 @@ def test_probabilities_are_those_of_the_exact_minimiser(spark, data_dir, train,
     np.testing.assert_array_equal(result.prediction, np.argmax(result[PROBABILITIES], axis=1))
 
 
-def test_fit_agrees_with_mllib_also_when_sums_are_merged_in_levels(spark, small_dir):
+def test_fit_agrees_with_mllib_also_when_sums_are_merged_in_levels(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(examples, "_FAN_IN", 2)
     rows, _ = scaled_split(design_matrix(training_table(spark, small_dir)), SERVED_INPUTS)
     estimator = LogisticRegression(
         family="multinomial", regParam=1 / rows.count(), standardization=False, tol=1e-10
     )
     vectors = VectorAssembler(inputCols=SERVED_INPUTS, outputCol="features").transform(rows)
     expected = estimator.fit(vectors).coefficientMatrix.toArray().T
-    model = fit_logistic(rows.repartition(40), SERVED_INPUTS)
+    model = fit_logistic(rows, SERVED_INPUTS)
     np.testing.assert_allclose(model.weights[1:], expected, atol=1e-3)
 
 

@@ -5,9 +5,10 @@ import pytest
 
 from matchflow.jobs.clean import clean_matches
 from matchflow.operators.keys import with_surrogate_id
-from matchflow.schemas import BIGINT, INT, STRING, struct_of
+from matchflow.schemas import BIGINT, FEATURE_TABLE, INT, STRING, struct_of
 from matchflow.sources import workspace
-from matchflow.sources.tables import small_table
+from matchflow.sources.match_files import read_features
+from matchflow.sources.tables import read_table, small_table
 from matchflow.sources.text_files import write_csv, write_json
 from matchflow.sources.upsert_table import UpsertTable
 from tests.helpers import assert_same_rows, rows_of
@@ -52,6 +53,17 @@ def test_seven_column_file_with_windows_line_ends_is_cleaned(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/rejects")).first().reason == "result"
 
 
+def test_feature_file_from_pandas_is_read_with_the_declared_types(spark, small_dir, tmp_path):
+    expected = read_table(spark, small_dir, "training_matches").drop("match_id", "league")
+    exported = expected.toArrow().to_pandas().rename(columns={"match_date": "date"})
+    exported.to_csv(tmp_path / "features.csv", index=False)
+    features = read_features(spark, str(tmp_path / "features.csv"))
+    assert features.schema == FEATURE_TABLE
+    assert_same_rows(
+        features.drop("match_id", "league").fillna(-1), expected.fillna(-1).distinct()
+    )
+
+
 def test_surrogate_ids_are_distinct_and_ignore_partitioning(spark):
     rows = spark.range(5_000).selectExpr("string(id) AS key")
     ids = dict(rows_of(with_surrogate_id(rows, ["key"], "id")))
