@@ -37,7 +37,7 @@ def schedule_conflicts(matches: DataFrame) -> DataFrame:
     # Conflicts are rare, so a count by hash first narrows the search to the days that may have one.
     hashed = appearances.withColumn("day", F.xxhash64(*day))
     suspects = materialize(hashed.groupBy("day").count().where("count > 1").drop("count"))
-    per_opponent = hashed.join(suspects, "day", "left_semi").groupBy(*day, "opponent").agg(
+    per_opponent = within(hashed, suspects).groupBy(*day, "opponent").agg(
         F.expr("count(*) AS appearances"),
         F.expr("min(match_id) AS first_match_id"),
         F.expr("max(match_id) AS last_match_id"),

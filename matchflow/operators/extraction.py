@@ -1,4 +1,4 @@
-"""Raw match rows from stored results pages. Extraction needs no shuffle and no Python."""
+"""Raw match rows from stored results pages. Each page is read on its own, in the JVM."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ _ROW_PARENT_TAG = r"</?(?:table|thead|tbody|tfoot)[\s>]"
 
 def _dated_rows(html: Column) -> Column:
     """The page's match rows, each with the text of the nearest date header among its siblings."""
+    # The lookahead turns most tags away before any of the three patterns is tried.
     starts = f"(?=</?t[^d])(?:{_MATCH_ROW.opening}|{_DATE_HEADER.opening}|{_ROW_PARENT_TAG})"
     parts = find_all(html, starts, whole=f"{_ROW_PARENT_TAG}|<{TAG_END}{_MATCH_ROW.rest}")
 

@@ -1,5 +1,7 @@
 """Every exact query against its SQL statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchflow.plans.specs import specified_queries
@@ -21,14 +23,19 @@ SLICING_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", specified_queries())
-def test_on_sample_tables(spark, small_dir, name):
-    assert_meets_spec(spark, name, small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The comparisons that were selected, run several at a time: on tiny tables they only wait."""
+    folder = request.getfixturevalue(request.param)
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = {item.callspec.params["name"] for item in selected}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(assert_meets_spec, spark, name, folder) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", specified_queries())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_meets_spec(spark, name, awkward_dir)
+def test_query_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SLICING_QUERIES)

@@ -75,3 +75,18 @@ def test_scoring(spark, awkward_dir, feed):
 
     scored = spark.read.parquet(f"{feed(awkward_dir, 'score_requests', start)}/scored")
     assert_same_rows(scored, run_sql(sql_for("score_requests_batch"), awkward_dir))
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, awkward_dir, tmp_path):
+    rows, inbox = table_rows(awkward_dir, "scraped_matches"), tmp_path / "inbox"
+    inbox.mkdir()
+    query = ingest.clean_matches(spark, str(inbox), str(tmp_path), Pace(interval="1 second"))
+    try:
+        for no in (0, 1):
+            write_file(tmp_path / "arriving", TABLES["scraped_matches"], rows[no::2])
+            (tmp_path / "arriving").rename(inbox / f"{no}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    clean, _ = ingest.read_cleaned(spark, str(tmp_path))
+    assert_same_rows(clean, run_sql(sql_for("clean_matches"), awkward_dir))
