@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators.cleaning import check_matches, clean_rows, rejected_rows
+from matchflow.operators.partitioning import spread
 from matchflow.sources.match_files import read_raw_matches
 from matchflow.sources.tables import write_parquet
 from matchflow.sources.workspace import cached
@@ -12,7 +13,7 @@ def clean_and_reject(
     raw: DataFrame, clean_path: str, rejects_path: str, scores_as_text: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Parse distinct raw rows once, and write and return the clean table and the rejects."""
-    with cached(check_matches(raw)) as checked:
+    with cached(check_matches(spread(raw))) as checked:
         clean = write_parquet(clean_rows(checked, scores_as_text), clean_path)
         return clean, write_parquet(rejected_rows(checked), rejects_path)
 

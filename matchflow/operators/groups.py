@@ -174,9 +174,12 @@ class Groups:
         return table.where(group_hash(self.keys).isin(*self.sizes))
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        dealt, copies = salted(rows, table, self.keys, self.sizes)
-        # Spread the copies too, in case the optimizer picks the other side to broadcast.
-        return dealt.join(copies.repartition(*keys, SALT), [*keys, SALT]).drop(SALT)
+        # A fixed number of partitions holds whichever side the optimizer picks to broadcast.
+        dealt, copies = (
+            side.repartition(self.slices, *keys, SALT)
+            for side in salted(rows, table, self.keys, self.sizes)
+        )
+        return dealt.join(copies, [*keys, SALT]).drop(SALT)
 
     def _before_each(self, bucket: str, rows: DataFrame, aggregates: Aggregates) -> DataFrame:
         """One row per group and bucket, with the aggregates of the group's lower buckets."""

@@ -18,6 +18,7 @@ _SAMPLES_PER_FULL_GROUP = 100
 _SLICES_PER_FULL_GROUP = 4
 _TYPICAL_ROW_BYTES = 64
 _BYTES_PER_SCAN_TASK = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -94,9 +95,13 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input or a micro-batch out to all cores before costly per-row work.
+    """Deal a small input or a micro-batch out to the cores before costly per-row work.
 
     Input that is large enough to be scanned by every core anyway is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or is_small(rows) else rows
+    if rows.isStreaming:
+        return rows.repartition(cores)
+    if not is_small(rows):
+        return rows
+    return rows.repartition(min(cores, 2 + input_bytes(rows) // _BYTES_WORTH_A_TASK))
