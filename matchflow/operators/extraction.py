@@ -1,5 +1,7 @@
 """Raw match rows from stored results pages. Each page is read on its own, in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,41 +26,79 @@ _ODDS_CELL = Selector("td", having_class="odds-nowrp")
 _CAPTION_LENGTH = 6
 
 _ROW_PARENT_TAG = r"</?(?:table|thead|tbody|tfoot)[\s>]"
+_CHUNK = 32
 
 
-def _dated_rows(html: Column) -> Column:
-    """The page's match rows, each with the text of the nearest date header among its siblings."""
+def _table_parts(html: Column) -> Column:
+    """The page's match rows, date headers and table section bounds, as ``kind`` and ``text``."""
     # The lookahead turns most tags away before any of the three patterns is tried.
     starts = f"(?=</?t[^d])(?:{_MATCH_ROW.opening}|{_DATE_HEADER.opening}|{_ROW_PARENT_TAG})"
-    parts = find_all(html, starts, whole=f"{_ROW_PARENT_TAG}|<{TAG_END}{_MATCH_ROW.rest}")
-
-    def visit(seen: Column, part: Column) -> Column:
-        # One header is in force per open table section; the innermost comes first.
-        headers = seen["headers"]
-        outer = F.slice(headers, 2, F.size(headers))
-        row = F.struct(part.alias("markup"), F.get(headers, 0).alias("header"))
-        is_header = part.rlike(r"\A" + _DATE_HEADER.opening)
+    found = find_all(html, starts, whole=f"{_ROW_PARENT_TAG}|<{TAG_END}{_MATCH_ROW.rest}")
+
+    def classify(markup: Column) -> Column:
+        def part(kind: str, text: Column = markup) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+
         return (
-            F.when(is_header, seen.withField("headers", F.array_prepend(outer, text_of(part))))
-            .when(part.startswith("<tr"), seen.withField("rows", F.array_append(seen["rows"], row)))
-            .when(part.startswith("</"), seen.withField("headers", outer))
-            .otherwise(seen.withField("headers", F.array_prepend(headers, F.lit(None))))
+            F.when(markup.rlike(r"\A" + _DATE_HEADER.opening), part("header", text_of(markup)))
+            .when(markup.startswith("<tr"), part("match"))
+            .when(markup.startswith("</"), part("close"))
+            .otherwise(part("open"))
         )
 
-    start = F.expr("struct(array(), array())").cast(
-        "struct<headers: array<string>, rows: array<struct<markup: string, header: string>>>"
+    return F.transform(found, classify)
+
+
+def _headers_after(headers: Column, part: Column) -> Column:
+    """The date header in force in each open table section, innermost first, after one more part."""
+    kind, outer = part["kind"], F.slice(headers, 2, F.size(headers))
+    return (
+        F.when(kind == "match", headers)
+        .when(kind == "header", F.array_prepend(outer, part["text"]))
+        .when(kind == "open", F.array_prepend(headers, F.lit(None)))
+        .otherwise(outer)
+    )
+
+
+def _before_each(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states that a fold over the items passes through, one before each item."""
+    states = F.aggregate(
+        items,
+        F.array(start),
+        lambda seen, item: F.array_append(seen, step(F.element_at(seen, -1), item)),
     )
-    return F.aggregate(parts, start, visit)["rows"]
+    return F.slice(states, 1, F.array_size(items))
+
+
+def _dated_rows(chunks: Column) -> Column:
+    """The match rows among chunks of parts, each with the nearest date header of its siblings.
+
+    A fold copies all it has gathered at every step. Folding over chunks, and then within each,
+    keeps that small on a page of any length.
+    """
+
+    def after_chunk(headers: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, headers, _headers_after)
+
+    def dated(chunk: Column, headers: Column) -> Column:
+        in_force = _before_each(chunk, headers, _headers_after)
+        return F.zip_with(chunk, in_force, lambda part, at: part.withField("header", F.get(at, 0)))
+
+    at_start = _before_each(chunks, F.array().cast("array<string>"), after_chunk)
+    parts = F.flatten(F.zip_with(chunks, at_start, dated))
+    return F.filter(parts, lambda part: part["kind"] == "match")
 
 
 def _extract(pages: DataFrame) -> DataFrame:
-    html, row = F.col("html"), F.col("row.markup")
+    html, row = F.col("html"), F.col("row.text")
     page = ("page_id", "league", "fetched_at")
     season = text_of(element(html, _ACTIVE_MENU_ITEM, skip=1))
+    chunks = f"transform(sequence(1, size(parts) + 1, {_CHUNK}), at -> slice(parts, at, {_CHUNK}))"
     rows = (
-        spread(pages)
-        .select(*page, season.alias("season"), html)
-        .select(*page, "season", F.posexplode(_dated_rows(html)).alias("place", "row"))
+        spread(pages.where("html IS NOT NULL"))
+        .select(*page, season.alias("season"), _table_parts(html).alias("parts"))
+        .withColumn("chunks", F.expr(chunks))
+        .select(*page, "season", F.posexplode(_dated_rows(F.col("chunks"))).alias("place", "row"))
     )
     return rows.withColumn("odds", elements(row, _ODDS_CELL)).select(
         *page,

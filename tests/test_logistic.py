@@ -112,6 +112,16 @@ def test_each_setting_reaches_the_minimum_of_its_objective(spark, data_dir, desi
     assert weights[0].any() == setting.fit_intercept
 
 
+def test_lost_blocks_are_rebuilt_between_passes(spark):
+    rows = spark.range(1_000).selectExpr("double(id) AS x", "int(id % 3) AS label")
+    with examples.Examples(rows, ["x"]) as cached:
+        before = cached.total(lambda block: block.sum(axis=1))
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        after = cached.total(lambda block: block.sum(axis=1))
+    assert before.tolist() == after.tolist() == [499_500, 999, 0]
+
+
 def test_separable_rows_with_a_missing_class_still_fit(spark):
     points = [(x * 1e3, 2 if x > 0 else 1) for x in range(-9, 9)]
     rows = small_table(spark, points, "x double, label int")

@@ -80,7 +80,7 @@ def test_feature_plans_pair_no_rows_and_gather_none(spark, small_dir, plan_of, b
 
 def test_a_page_is_searched_for_its_rows_only_once(spark, small_dir, plan_of):
     plan = plan_of(extract_matches(read_table(spark, small_dir, "result_pages")))
-    assert plan.count("aggregate(regexp_extract_all") == 1
+    assert plan.count("transform(regexp_extract_all") == 1
 
 
 def test_only_the_crowded_group_is_set_apart(skewed):
