@@ -6,7 +6,15 @@ not need the library installed.
 
 from pyspark import cloudpickle
 
-from matchflow.llm.kernels import draws, fingerprints, forests
+from matchflow.llm.kernels import (
+    additive,
+    archives,
+    draws,
+    fingerprints,
+    forests,
+    text_features,
+    word_pieces,
+)
 
-for _module in (draws, fingerprints, forests):
+for _module in (additive, archives, draws, fingerprints, forests, text_features, word_pieces):
     cloudpickle.register_pickle_by_value(_module)

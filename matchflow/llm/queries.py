@@ -1,25 +1,51 @@
 """Ready-made queries that apply one operator each to a whole table of a data folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm.decontamination import find_contamination
+from matchflow.llm.licenses import scan_licenses
 from matchflow.llm.mixing import plan_mix
+from matchflow.llm.pii import find_personal_data
+from matchflow.llm.pii_mentions import FORMATS
+from matchflow.llm.quality_model import fit_quality_model, measure_texts, score_quality
 from matchflow.llm.quality_rules import LINE_RULES, apply_quality_rules
 from matchflow.llm.sharding import write_shards
 from matchflow.llm.simhash import near_duplicate_classes
 from matchflow.llm.tables import read_documents, read_table
-from matchflow.sources.workspace import new_folder
+from matchflow.llm.token_counts import count_tokens, load_vocabulary
+from matchflow.llm.warc import write_archive
+from matchflow.sources.workspace import materialize, new_folder
 
 #: Dealt to the sources in the order of their names, over and over.
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 64
+QUALITY_THRESHOLD = 0.3
+#: Looked for in the folder that the environment variable TOKENIZER_DIR names.
+VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def _listing_digest(entries: Column) -> Column:
     return F.sha2(F.array_join(entries, ","), 256)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the held-out fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    measured = measure_texts(read_documents(spark, data_dir))
+    measured = materialize(measured.select("doc_id", "features"))
+    model = fit_quality_model(measured, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(measured, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -34,6 +60,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to an archive, and describe each record as it is read back."""
+    archive = write_archive(read_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    return archive.records().select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, the lines that it loses to each rule, and whether it is kept."""
     return apply_quality_rules(read_documents(spark, data_dir)).select(
@@ -55,6 +89,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS).usage()
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the known formats."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def labels(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return find_personal_data(read_documents(spark, data_dir)).spans.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS),
+        _listing_digest(labels(of_kind(*FORMATS))).alias("base_sha256"),
+        F.array_join(labels(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def word_piece_counts(
+    spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Each document's length in words and in greedy pieces of a public vocabulary."""
+    path = vocabulary_path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    counted = count_tokens(read_documents(spark, data_dir), load_vocabulary(path))
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, comma-joined, and its canonical digest."""
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("licenses").cast("bigint").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        "is_license_text",
+        "digest",
+    )
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its class of near duplicates."""
     classes = near_duplicate_classes(read_documents(spark, data_dir))
