@@ -118,8 +118,8 @@ def _names() -> Iterator[tuple[str, str]]:
     for short, name, versions in (*gnu, *_OTHER_FAMILIES):
         for version in versions:
             for number in dict.fromkeys([version, version.removesuffix(".0")]):
-                for title in (f"{name}, version", f"{name} v", f"{short} v", short):
-                    yield f"{short}-{version}", f"{title} {number}"
+                for title in (f"{name}, version ", f"{name} v", f"{short}v", f"{short} "):
+                    yield f"{short}-{version}", f"{title}{number}"
     for code, (version, scope) in product(_CC_LICENSES, _CC_VERSIONS.items()):
         elements = "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
         yield f"CC-{code}-{version}", f"CC {code} {version}"

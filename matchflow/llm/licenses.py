@@ -15,21 +15,23 @@ from matchflow.llm.license_texts import known_texts
 from matchflow.sources.tables import small_table
 from matchflow.sources.workspace import materialize
 
-# Spellings that mean the same in a licence, as they look once spaces and punctuation are gone.
+# Spellings that mean the same in a licence, as they look in lower case and without punctuation.
 EQUIVALENT_SPELLINGS = {
-    "&": "and",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "behaviour": "behavior",
-    "copyrightowner": "copyrightholder",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
     "judgement": "judgment",
     "licenc": "licens",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "organis": "organiz",
     "programme": "program",
     "recognis": "recogniz",
+    "sub licens": "sublicens",
     "utilis": "utiliz",
     "whilst": "while",
 }
@@ -40,38 +42,42 @@ _COPYRIGHT = (
     r"(?:.*?(?=all rights reserved|(?:licen[sc]ed|released|distributed) under)|.*)"
 )
 _LIST_MARKER = r"\(?(?:[0-9]{1,2}|[a-z])[.)]\x20"
-_INSIGNIFICANT = r"[^\p{L}\p{N}&\n]+"
-_RESERVATION = "allrightsreserved"
+_SEPARATOR = r"[^\p{L}\p{N}\n]+"
+_RESERVATION = "all rights reserved "
+
+
+def _replace(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _canonical_lines(text: Column) -> Column:
-    """The text's lower-case letters and digits, without copyright statements and list markers."""
-    stripped = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER})", "")
-    return F.regexp_replace(stripped, _INSIGNIFICANT, "")
+    """Each line's lower-case words and numbers, without copyright statements and list markers."""
+    lowered = _replace(F.lower(text), {"&": " and "})
+    stripped = F.regexp_replace(lowered, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER})", "")
+    spaced = F.regexp_replace(stripped, _SEPARATOR, " ")
+    return F.trim(_replace(spaced, {" \n": "\n", "\n ": "\n"}))
 
 
 def _unwrapped(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"))
+    return F.array_join(F.array_remove(F.split(lines, "\n"), ""), " ")
 
 
-def _digest(letters: Column) -> Column:
-    # Within a licence, reserving all rights is part of the copyright statement.
-    canonical = F.when(letters == _RESERVATION, letters)
-    canonical = canonical.otherwise(F.replace(letters, F.lit(_RESERVATION)))
-    for variant, standard in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(standard))
-    return F.sha2(canonical, 256)
+def _digest(words: Column) -> Column:
+    # Ahead of a licence, reserving all rights is part of the copyright statement.
+    return F.sha2(_replace(words, {_RESERVATION: ""} | EQUIVALENT_SPELLINGS), 256)
 
 
 def canonical_digest(text: Column) -> Column:
     """The SHA-256 of a text, whatever its case, punctuation, wrapping, spelling and copyright."""
-    return let(_unwrapped(_canonical_lines(text)), _digest)
+    return _digest(_unwrapped(_canonical_lines(text)))
 
 
 def _unit_digests(lines: Column) -> Column:
     """The digests of the entire text, first, and of its paragraphs and lines."""
-    larger = F.transform(F.array_prepend(F.split(lines, "\n\n"), lines), _unwrapped)
-    return F.transform(F.array_distinct(F.concat(larger, F.split(lines, "\n"))), _digest)
+    larger = F.transform(F.array_union(F.array(lines), F.split(lines, "\n\n")), _unwrapped)
+    return F.transform(F.array_union(larger, F.split(lines, "\n")), _digest)
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
