@@ -60,10 +60,12 @@ FORMATS = {
     ),
 }
 
-# A token with a digit or an at sign, together with any groups of digits that follow it.
+# A token with a digit or an at sign, with any area code before it and groups of digits after it.
 _TOKEN = r"[\w.@+/-]*[A-Za-z0-9]"
+_AREA_CODE = r"(?:\([0-9]{1,5}\)\x20?)?"
 _CANDIDATE = _Format(
-    rf"(?<![\w.@+/-])(?=[A-Za-z_.+/-]*+[0-9@]){_TOKEN}(?:(?<=[0-9])\)?\x20\(?(?=[0-9]){_TOKEN})*+",
+    rf"(?<![\w.@+/-]){_AREA_CODE}(?=[A-Za-z_.+/-]*+[0-9@]){_TOKEN}"
+    rf"(?:(?<=[0-9])\x20{_AREA_CODE}(?=[0-9]){_TOKEN})*+",
     _could_identify,
 )
 
