@@ -13,6 +13,7 @@ from matchflow.jobs import (
     collect,
     features,
     profile,
+    retrain,
     score,
     train,
     updates,
@@ -30,8 +31,11 @@ JOBS = {
     "features-as-coded": features.build_as_coded_features,
     "merge-updates": updates.merge_result_updates,
     "refresh-features": updates.refresh_features,
+    "catch-up-features": updates.catch_up_features,
     "profile": profile.profile_features,
     "train": train.train_outcome_model,
+    "holdout-returns": train.bet_on_test_rows,
+    "retrain": retrain.update_retrain_predict,
     "train-leagues": train.train_league_models,
     "walk-forward": backtest.walk_forward,
     "settle": backtest.write_ledger,
@@ -46,6 +50,7 @@ JOBS = {
     "stream-standings": standings.follow_results,
     "stream-form": form.follow_form,
     "stream-returns": betting.follow_picks,
+    "stream-ledger": betting.follow_bets,
     "stream-score": scoring.score_arriving_requests,
 }
 
@@ -60,9 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
+            option = "--" + parameter.name.replace("_", "-")
             if parameter.annotation is str:
-                option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, required=True, metavar="PATH")
+            elif parameter.name == "line_per_row":
+                about = "no CSV value holds a line break, so large files can be split among tasks"
+                command.add_argument(option, action="store_true", help=about)
             elif parameter.annotation is Pace:
                 command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
                 command.add_argument("--interval", help="keep running, at this pace: '1 minute'")

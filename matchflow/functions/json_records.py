@@ -66,6 +66,12 @@ def records_of(parsed: Column) -> Column:
     return F.when(well_formed, records)
 
 
+def has_number(record: Column, name: str) -> Column:
+    """Whether the record's field is a JSON number, even one beyond the range of a double."""
+    # The parser hands such a number back as the word in quotes, which no marked string can be.
+    return record[_MARK + name].rlike(r'\A(?:-?[0-9]|"-?Infinity")').eqNullSafe(True)
+
+
 def number_field(record: Column, name: str) -> Column:
     """The record's field if it is a JSON number, else null."""
     return record[_MARK + name].try_cast("double")

@@ -1,27 +1,32 @@
 """Finding elements in HTML that a browser has serialised.
 
-Such markup has lower-case tags, closed elements and double-quoted attributes, which is regular
-enough for the JVM's regular expressions. The patterns step from tag to tag and never go back,
-so they take linear time, and text that merely looks like a tag (in a comment, a script or an
-attribute value) is passed over.
+Such markup has lower-case tags, closed elements and double-quoted attributes. One pass of a
+regular expression cuts it into pieces at the tags of interest, passing over text that merely
+looks like a tag. Counting those tags then gives each its depth, so nesting has no limit.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deeply an element may nest inside others of the same tag, such as tables in table cells.
-MAX_NESTING = 24
+from matchflow.functions.arrays import indexes, let, part
 
 _ENTITIES = {"&nbsp;": "\N{NO-BREAK SPACE}", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+# The elements whose content a browser writes without escaping it.
+_RAW_TEXT_TAGS = "iframe|noembed|noframes|noscript|plaintext|script|style|xmp"
 
-TAG_END = r'[^>"]*+(?:"[^"]*+"[^>"]*+)*+>'
-_COMMENT = r"<!--(?:[^-]++|-(?!->))*+-->"
-_SCRIPT = "|".join(
-    rf"<{tag}(?=[\s>]){TAG_END}(?:[^<]++|<(?!/{tag}>))*+</{tag}>" for tag in ("script", "style")
-)
+# Whatever is left open runs to the end of the page, so that no text is searched twice.
+_TAG_END = r'[^>"]*+(?:"[^"]*+"?[^>"]*+)*+>?'
+_TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
+_COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->)?"
+
+
+def _raw_text(tags: str, group: str) -> str:
+    """The pattern of such an element up to its closing tag; its last group is the content."""
+    return rf"<(?<{group}>{tags})(?=[\s>]){_TAG_END}((?:[^<]++|<(?!/\k<{group}>>))*+)"
 
 
 @dataclass(frozen=True)
@@ -35,56 +40,80 @@ class Selector:
     having_class: str | None = None
     classed: str | None = None
 
-    @property
-    def opening(self) -> str:
-        """The pattern of its opening tag."""
-        start = rf"<{self.tag}(?=[\s>])"
+    def opens(self, piece: Column) -> Column:
+        """Whether the piece of markup starts with the opening tag of such an element."""
+        start = rf"\A<{self.tag}(?=[\s>])"
         if self.having_class:
-            classes = rf'(?:[^"\s]*+\s)*?{re.escape(self.having_class)}(?=[\s"])[^"]*+'
+            classes = rf'[^"]*?(?<=["\s]){re.escape(self.having_class)}["\s]'
         elif self.classed:
-            classes = re.escape(self.classed)
+            classes = f'{re.escape(self.classed)}"'
         else:
-            return start + TAG_END
+            return piece.rlike(start)
         other_attributes = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+'
-        return rf'{start}{other_attributes}\s++class="{classes}"{TAG_END}'
+        return piece.rlike(rf'{start}{other_attributes}\s++class="{classes}')
 
-    @property
-    def rest(self) -> str:
-        """The pattern of all that follows the opening tag, up to the closing tag that matches."""
-        other, nested = passing_over(rf"</?{self.tag}[\s>]"), Selector(self.tag).opening
-        rest = f"{other}</{self.tag}>"
-        for _ in range(MAX_NESTING):
-            rest = f"{other}(?:{nested}{rest}{other})*+</{self.tag}>"
-        return rest
 
+def cut_at_tags(markup: Column, tags: Sequence[str]) -> Column:
+    """The markup in pieces, each from an opening or closing tag of those names to the next."""
+    wanted = rf"</?(?:{'|'.join(tags)})(?=[\s>])"
 
-def passing_over(wanted: str) -> str:
-    """The pattern of all text, comments, scripts and tags before the next ``wanted`` tag."""
-    plain_tag = rf"(?!{wanted})<(?!!--|s(?:cript|tyle)[\s>]){TAG_END}"
-    return f"[^<]*+(?:(?:{plain_tag}|{_COMMENT}|{_SCRIPT})[^<]*+)*+"
+    def others(group: str) -> str:
+        skipped = f"{_raw_text(_RAW_TEXT_TAGS, group)}|{_TAG}|{_COMMENT}|<"
+        return f"[^<]*+(?:(?!{wanted})(?:{skipped})[^<]*+)*+"
 
+    pattern = rf"\G{others('before')}({wanted}{_TAG_END}{others('after')})"
+    return F.regexp_extract_all(markup, F.lit(pattern), 3)
 
-def find_all(markup: Column, start: str, whole: str) -> Column:
-    """What ``whole`` matches at every tag that fits ``start``, in order, nested ones too."""
-    pattern = rf"\G{passing_over(start)}(?=({whole}))<{TAG_END}"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
+def outline(pieces: Column) -> Column:
+    """The ``depth`` of each element, and the numbers of the pieces that ``start`` and ``end`` it.
 
-def elements(markup: Column, selector: Selector) -> Column:
-    """The markup of all elements of a kind, in document order."""
-    return find_all(markup, selector.opening, f"<{TAG_END}{selector.rest}")
+    ``pieces`` must be bound by :func:`let`. If the tag at place p is the k-th to open, then
+    p - k have closed before it. Sorted by depth, each opening tag is followed by its closing one.
+    """
+    count = F.size(pieces)
+
+    def tags(closing: bool) -> Column:
+        places = F.filter(indexes(count), lambda at: pieces[at].startswith("</") == closing)
+        return F.transform(
+            places,
+            lambda at, alike: F.struct(
+                (at - 2 * alike - 1 if closing else 2 * alike - at).alias("depth"),
+                at.alias("at"),
+                F.lit(closing).alias("closes"),
+            ),
+        )
+
+    def paired(ordered: Column) -> Column:
+        def element(tag: Column, no: Column) -> Column:
+            after = F.get(ordered, no + 1)
+            end = F.when(after["depth"] == tag["depth"], after["at"]).otherwise(count)
+            bounds = tag["at"].alias("start"), end.alias("end")
+            return F.when(~tag["closes"], F.struct(tag["depth"].alias("depth"), *bounds))
+
+        return F.array_compact(F.transform(ordered, element))
+
+    return let(F.sort_array(F.concat(tags(False), tags(True))), paired)
+
+
+def text_of(pieces: Column, element: Column) -> Column:
+    """An element's content without tags, entities decoded and nothing trimmed; null for null."""
+    markup = F.array_join(part(pieces, element["start"], element["end"]), "")
+    text = F.regexp_replace(markup, f"{_raw_text('script|style', 'code')}|{_TAG}|{_COMMENT}", "$2")
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
 
 
-def element(markup: Column, selector: Selector, skip: int = 0) -> Column:
-    """The first element of a kind after ``skip`` others, or null; the rest is not searched."""
-    to_next = passing_over(selector.opening)
-    pattern = rf"\A(?:{to_next}<{TAG_END}){{{skip}}}{to_next}(<{TAG_END}{selector.rest})"
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
+def element_text(markup: Column, selector: Selector, skip: int = 0) -> Column:
+    """The text of the first element of a kind after ``skip`` others, or null."""
 
+    def chosen(pieces: Column) -> Column:
+        starts = F.filter(indexes(F.size(pieces)), lambda at: selector.opens(pieces[at]))
+        element = let(
+            F.get(starts, skip),
+            lambda start: F.get(F.filter(outline(pieces), lambda each: each["start"] == start), 0),
+        )
+        return let(element, lambda found: text_of(pieces, found))
 
-def text_of(markup: Column) -> Column:
-    """The content of the markup without its tags, with entities decoded and nothing trimmed."""
-    text = F.regexp_replace(markup, f"{_COMMENT}|<{TAG_END}", "")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    return let(cut_at_tags(markup, [selector.tag]), chosen)

@@ -1,8 +1,8 @@
 """One restartable run from stored pages to a saved model.
 
 Each stage reads the tables of the one before. When its own are complete it writes a receipt
-with its row counts. A run skips the stages that have a receipt and does the rest from scratch,
-so nothing half-written is ever read.
+with its row counts and a digest of the pages' files. A run skips the stages that have a receipt
+and does the rest from scratch, so nothing half-written is ever read.
 """
 
 from typing import NamedTuple
@@ -29,9 +29,10 @@ from matchflow.schemas import (
     struct_of,
 )
 from matchflow.sources.filesystem import is_committed
-from matchflow.sources.tables import read_parquet, small_table, write_parquet
+from matchflow.sources.tables import files_digest, read_parquet, small_table, write_parquet
+from matchflow.sources.workspace import scratch_scope
 
-_RECEIPT = struct_of(stage=STRING, rows_in=BIGINT, rows_out=BIGINT, accuracy=DOUBLE)
+_RECEIPT = struct_of(stage=STRING, rows_in=BIGINT, rows_out=BIGINT, accuracy=DOUBLE, pages=STRING)
 
 
 class _Run(NamedTuple):
@@ -85,11 +86,15 @@ STAGES = {"collect": _collect, "clean": _clean, "features": _features, "train":
 def run_all_stages(spark: SparkSession, pages: str, output_dir: str) -> DataFrame:
     """Collect, clean, build features and train, resuming at the first unfinished stage.
 
-    Returns the receipts. A finished run stays as it is, so give new pages a new folder.
+    Returns the receipts. A folder that was begun with other pages is refused.
     """
+    given = files_digest(spark, pages)
     receipts = {name: f"{output_dir}/receipts/{name}" for name in STAGES}
     for name, stage in STAGES.items():
         if not is_committed(spark, receipts[name]):
-            receipt = stage(_Run(spark, pages, output_dir))
-            write_parquet(small_table(spark, [(name, *receipt)], _RECEIPT), receipts[name])
-    return spark.read.schema(_RECEIPT).parquet(*receipts.values())
+            with scratch_scope():
+                receipt = stage(_Run(spark, pages, output_dir))
+            write_parquet(small_table(spark, [(name, *receipt, given)], _RECEIPT), receipts[name])
+        elif read_parquet(spark, receipts[name], _RECEIPT).first()["pages"] != given:
+            raise ValueError(f"{output_dir} holds a run on other pages; give these a new folder.")
+    return spark.read.schema(_RECEIPT).parquet(*receipts.values()).drop("pages")

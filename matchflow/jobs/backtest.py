@@ -6,28 +6,31 @@ from matchflow.learning.linear_model import LinearModel
 from matchflow.learning.walk_forward import walk_forward_picks
 from matchflow.operators.betting import bet_totals, returns, with_accuracy, with_payout
 from matchflow.operators.evaluation import PICK_KEY, final_picks, settle_picks
-from matchflow.schemas import MATCH_RESULTS, MODEL_PICKS
+from matchflow.schemas import MODEL_PICKS
+from matchflow.sources.maintained import read_archive
 from matchflow.sources.match_files import read_features
 from matchflow.sources.tables import read_parquet, write_parquet
+from matchflow.sources.workspace import scratch_scope
 
 
 def write_ledger(spark: SparkSession, picks: str, archive: str, ledger: str) -> DataFrame:
     """Write the ledger: a flat stake on every model's final pick, settled against the result."""
-    settled = settle_picks(
-        final_picks(read_parquet(spark, picks, MODEL_PICKS)),
-        read_parquet(spark, archive, MATCH_RESULTS),
-    )
+    final = final_picks(read_parquet(spark, picks, MODEL_PICKS))
+    settled = settle_picks(final, read_archive(spark, archive))
     columns = (*PICK_KEY, "pick_id", "prediction", "outcome", "winning_odd", "payout")
     return write_parquet(with_payout(settled).select(*columns), ledger)
 
 
-def walk_forward(spark: SparkSession, features: str, model: str, output_dir: str) -> DataFrame:
+@scratch_scope()
+def walk_forward(
+    spark: SparkSession, features: str, model: str, output_dir: str, line_per_row: bool = False
+) -> DataFrame:
     """Bet on each season with a model of the seasons before it, on a saved model's inputs.
 
     Writes the tables ``bets``, which is returned, and ``seasons``, with accuracy and returns.
     """
     inputs = LinearModel.load(spark, model).features
-    picks = walk_forward_picks(read_features(spark, features), inputs)
+    picks = walk_forward_picks(read_features(spark, features, line_per_row), inputs)
     bets = write_parquet(with_payout(picks), f"{output_dir}/bets")
     write_parquet(with_accuracy(returns(bet_totals(bets, "season"))), f"{output_dir}/seasons")
     return bets

@@ -18,7 +18,9 @@ def clean_and_reject(
         return clean, write_parquet(rejected_rows(checked), rejects_path)
 
 
-def clean_matches(spark: SparkSession, raw_csv: str, output_dir: str) -> DataFrame:
-    """Turn raw match CSV files into the tables ``clean`` and ``rejects``."""
-    raw = read_raw_matches(spark, raw_csv)
+def clean_matches(
+    spark: SparkSession, raw_csv: str, output_dir: str, line_per_row: bool = False
+) -> DataFrame:
+    """Turn raw match CSV files, or merged pages, into the tables ``clean`` and ``rejects``."""
+    raw = read_raw_matches(spark, raw_csv, line_per_row)
     return clean_and_reject(raw, f"{output_dir}/clean", f"{output_dir}/rejects")[0]

@@ -1,39 +1,35 @@
 """From stored results pages to raw matches, and on to league tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from matchflow.jobs.clean import clean_and_reject
-from matchflow.operators.extraction import (
-    FETCH_ORDER,
-    LISTING_KEY,
-    current_matches,
-    extract_matches,
-    match_versions,
-)
+from matchflow.operators.extraction import current_matches, fetched_matches, match_versions
 from matchflow.operators.keys import with_surrogate_id
 from matchflow.operators.matches import team_match_log
 from matchflow.operators.standings import season_standings
-from matchflow.schemas import COLLECTED_MATCHES, RAW_FIELDS, RESULT_PAGES, SCRAPED_MATCHES
+from matchflow.schemas import FETCH_ORDER, LISTING_KEY, RAW_FIELDS, RESULT_PAGES, SCRAPED_MATCHES
+from matchflow.sources.maintained import raw_match_table
 from matchflow.sources.tables import read_parquet, write_parquet
 from matchflow.sources.text_files import write_csv
-from matchflow.sources.upsert_table import UpsertTable
-
-_STORED_MATCHES = StructType([*COLLECTED_MATCHES, RESULT_PAGES["fetched_at"]])
+from matchflow.sources.workspace import scratch_scope
 
 
 def collect_matches(spark: SparkSession, pages: str, raw_csv: str) -> DataFrame:
-    """Write one CSV row of text for every match that the stored pages list."""
-    rows = extract_matches(read_parquet(spark, pages, RESULT_PAGES))
-    return write_csv(rows, raw_csv, keep_empty_text=True)
+    """Write one CSV row of text for every match that the stored pages list.
+
+    The files also say when each row was fetched, so that cleaning counts a match only once.
+    """
+    rows = fetched_matches(read_parquet(spark, pages, RESULT_PAGES))
+    return write_csv(rows, raw_csv, keep_empty_text=True).drop("fetched_at")
 
 
+@scratch_scope()
 def merge_pages(spark: SparkSession, pages: str, raw_table: str) -> DataFrame:
     """Upsert a load of pages into a table with one current raw row per match.
 
     A row only ever replaces one from an older fetch, so loads may come in any order, or twice.
     """
-    table = UpsertTable(spark, raw_table, _STORED_MATCHES, LISTING_KEY)
+    table = raw_match_table(spark, raw_table)
     versions = match_versions(read_parquet(spark, pages, RESULT_PAGES))
     table.upsert(table.newer_rows(versions, FETCH_ORDER))
     return table.read().select("league", *RAW_FIELDS, "page_id")
@@ -45,6 +41,7 @@ def identified_matches(spark: SparkSession, pages: str) -> DataFrame:
     return with_surrogate_id(current, LISTING_KEY, "match_id").select(*SCRAPED_MATCHES.names)
 
 
+@scratch_scope()
 def pages_to_standings(spark: SparkSession, pages: str, output_dir: str) -> DataFrame:
     """Write the tables ``clean``, ``rejects`` and ``standings`` straight from stored pages."""
     raw = identified_matches(spark, pages)

@@ -4,14 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.jobs.clean import clean_and_reject, read_raw_matches
+from matchflow.jobs.clean import clean_and_reject
 from matchflow.operators.audits import schedule_conflicts
 from matchflow.operators.features import as_coded_features, prematch_features
 from matchflow.operators.matches import played_matches
-from matchflow.schemas import MATCH_RESULTS
 from matchflow.session import concurrently
-from matchflow.sources.tables import read_parquet, write_parquet
+from matchflow.sources.maintained import read_archive
+from matchflow.sources.match_files import read_raw_matches
+from matchflow.sources.tables import write_parquet
 from matchflow.sources.text_files import write_csv
+from matchflow.sources.workspace import scratch_scope
 
 
 def _write_with_conflicts(
@@ -25,12 +27,15 @@ def _write_with_conflicts(
     return concurrently(matches.sparkSession, [write_features, write_conflicts])[0]
 
 
-def build_as_coded_features(spark: SparkSession, raw_csv: str, output_dir: str) -> DataFrame:
+@scratch_scope()
+def build_as_coded_features(
+    spark: SparkSession, raw_csv: str, output_dir: str, line_per_row: bool = False
+) -> DataFrame:
     """From raw match CSV files to the CSV ``features`` that older models were trained on.
 
     Also writes the tables ``clean``, ``rejects`` and ``schedule_conflicts``.
     """
-    raw = read_raw_matches(spark, raw_csv)
+    raw = read_raw_matches(spark, raw_csv, line_per_row)
     matches, _ = clean_and_reject(
         raw, f"{output_dir}/clean", f"{output_dir}/rejects", scores_as_text=True
     )
@@ -41,12 +46,13 @@ def build_as_coded_features(spark: SparkSession, raw_csv: str, output_dir: str)
     return _write_with_conflicts(write_features, matches, output_dir)
 
 
+@scratch_scope()
 def build_prematch_features(spark: SparkSession, archive: str, output_dir: str) -> DataFrame:
     """From the match archive to a table of ``features`` that are all known before kick-off.
 
     Also writes the table ``schedule_conflicts``.
     """
-    matches = played_matches(read_parquet(spark, archive, MATCH_RESULTS))
+    matches = played_matches(read_archive(spark, archive))
 
     def write_features() -> DataFrame:
         return write_parquet(prematch_features(matches), f"{output_dir}/features")

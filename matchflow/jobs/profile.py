@@ -14,6 +14,7 @@ from matchflow.schemas import NUMERIC_FEATURES
 from matchflow.session import concurrently
 from matchflow.sources.match_files import read_features
 from matchflow.sources.tables import write_parquet
+from matchflow.sources.workspace import scratch_scope
 
 _REPORT_PLACES = 2
 _CORRELATION_COLUMNS = {"winner_h": "corr_home", "winner_a": "corr_away", "winner_d": "corr_draw"}
@@ -46,9 +47,12 @@ def _column_report(overview: DataFrame, ranked: DataFrame, in_model: Collection[
     )
 
 
-def profile_features(spark: SparkSession, features: str, model: str, report_dir: str) -> DataFrame:
+@scratch_scope()
+def profile_features(
+    spark: SparkSession, features: str, model: str, report_dir: str, line_per_row: bool = False
+) -> DataFrame:
     """Write report tables on a feature table and a model's inputs; return the one per column."""
-    table = read_features(spark, features)
+    table = read_features(spark, features, line_per_row)
     inputs = LinearModel.load(spark, model).features
     numbers = [name for name in inputs if name not in LAST_WINNER_INDICATORS]
     with_indicators = table.select("*", *map(model_input, LAST_WINNER_INDICATORS))

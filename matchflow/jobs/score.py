@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.learning.linear_model import LinearModel
 from matchflow.operators.features import scoring_records
-from matchflow.schemas import MATCH_RESULTS, SCORE_REQUESTS
+from matchflow.schemas import SCORE_REQUESTS
 from matchflow.serving.requests import request_replies, request_status, score_requests
 from matchflow.serving.scoring import predict_fixtures
+from matchflow.sources.maintained import read_archive
 from matchflow.sources.tables import read_parquet, write_parquet
 from matchflow.sources.text_files import write_json
+from matchflow.sources.workspace import scratch_scope
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -41,12 +43,14 @@ def reply_to_requests(spark: SparkSession, requests: str, model: str, output: st
     return write_json(replies, output)
 
 
+@scratch_scope()
 def write_fixture_records(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Write a JSON scoring record for each of the archive's open fixtures."""
-    return write_json(scoring_records(read_parquet(spark, archive, MATCH_RESULTS)), output)
+    return write_json(scoring_records(read_archive(spark, archive)), output)
 
 
+@scratch_scope()
 def score_fixtures(spark: SparkSession, archive: str, model: str, output: str) -> DataFrame:
     """Write a table of predictions for the archive's open fixtures."""
-    matches = read_parquet(spark, archive, MATCH_RESULTS)
+    matches = read_archive(spark, archive)
     return write_parquet(predict_fixtures(matches, LinearModel.load(spark, model)), output)

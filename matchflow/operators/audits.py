@@ -15,12 +15,12 @@ from matchflow.functions.outcomes import (
     match_points,
     match_winner,
 )
-from matchflow.operators.features import side_by_side
+from matchflow.operators.features import log_crowding, side_by_side
 from matchflow.operators.form import STREAKS, form_before_match
 from matchflow.operators.groups import look_up, within
 from matchflow.operators.matches import team_match_log
-from matchflow.operators.rank_to_date import with_rank_to_date
-from matchflow.operators.standings import season_standings
+from matchflow.operators.rank_to_date import ranks_to_date
+from matchflow.operators.standings import rank_teams, season_ends
 from matchflow.schemas import ODDS, SIDE_PREFIXES, TEAM_SEASON
 from matchflow.sources.workspace import materialize
 
@@ -135,8 +135,10 @@ def feature_gaps(
 def rank_leak(matches: DataFrame) -> DataFrame:
     """Per league, how much more often the final table names the winner than the table to date."""
     log = team_match_log(matches)
-    final = season_standings(log).selectExpr(*TEAM_SEASON, "team_rank AS final")
-    sides = with_rank_to_date(form_before_match(log, per_season=final), log, ["final"])
+    ends, crowded = materialize(season_ends(log)), log_crowding(log)
+    final = rank_teams(ends, crowded).selectExpr(*TEAM_SEASON, "team_rank AS final")
+    form = form_before_match(log, per_season=final, crowded=crowded)
+    sides = ranks_to_date(form, ends, crowded, carry=["final"])
     ranks = side_by_side(sides, ["rank", "final"]).dropna()
 
     def hits(rank: str) -> Column:

@@ -1,125 +1,108 @@
 """Raw match rows from stored results pages. Each page is read on its own, in the JVM."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.markup import TAG_END, Selector, element, elements, find_all, text_of
+from matchflow.functions.arrays import let, split_before
+from matchflow.functions.markup import Selector, cut_at_tags, element_text, outline, text_of
 from matchflow.functions.text import drop_last, without_no_break_spaces
 from matchflow.operators.keys import latest_per_key
 from matchflow.operators.partitioning import spread
-from matchflow.schemas import COLLECTED_MATCHES, ODDS
-
-LISTING_KEY = ("league", "season", "match_date", "match_name")
-FETCH_ORDER = ("fetched_at", "page_id", "row_no")
+from matchflow.schemas import COLLECTED_MATCHES, FETCH_ORDER, FETCHED_MATCHES, LISTING_KEY, ODDS
 
 # The parts of a results page, by the classes that the listings give them.
 _ACTIVE_MENU_ITEM = Selector("span", having_class="active")
 _ACTIVE_PAGE = Selector("span", having_class="active-page")
-_DATE_HEADER = Selector("tr", classed="center nob-border")
-_MATCH_ROW = Selector("tr", having_class="deactivate")
-_NAME_CELL = Selector("td", classed="name table-participant")
-_SCORE_CELL = Selector("td", classed="center bold table-odds table-score")
-_ODDS_CELL = Selector("td", having_class="odds-nowrp")
+_ROWS = {
+    "header": Selector("tr", classed="center nob-border"),
+    "match": Selector("tr", having_class="deactivate"),
+}
+_CELLS = {
+    "odds": Selector("td", having_class="odds-nowrp"),
+    "name": Selector("td", classed="name table-participant"),
+    "score": Selector("td", classed="center bold table-odds table-score"),
+}
+_SECTION_TAGS = ("table", "thead", "tbody", "tfoot")
 # A date header ends with the captions of the odds columns, six characters in all.
 _CAPTION_LENGTH = 6
 
-_ROW_PARENT_TAG = r"</?(?:table|thead|tbody|tfoot)[\s>]"
-_CHUNK = 32
-
-
-def _table_parts(html: Column) -> Column:
-    """The page's match rows, date headers and table section bounds, as ``kind`` and ``text``."""
-    # The lookahead turns most tags away before any of the three patterns is tried.
-    starts = f"(?=</?t[^d])(?:{_MATCH_ROW.opening}|{_DATE_HEADER.opening}|{_ROW_PARENT_TAG})"
-    found = find_all(html, starts, whole=f"{_ROW_PARENT_TAG}|<{TAG_END}{_MATCH_ROW.rest}")
 
-    def classify(markup: Column) -> Column:
-        def part(kind: str, text: Column = markup) -> Column:
-            return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+def _table_parts(pieces: Column) -> Column:
+    """The page's sections, rows and wanted cells, with the nesting of tables taken out.
 
-        return (
-            F.when(markup.rlike(r"\A" + _DATE_HEADER.opening), part("header", text_of(markup)))
-            .when(markup.startswith("<tr"), part("match"))
-            .when(markup.startswith("</"), part("close"))
-            .otherwise(part("open"))
-        )
+    A section counts at the depth of its rows, and so does a cell. Sorted by that level, each
+    section is followed by its own rows and each row by its own cells.
+    """
 
-    return F.transform(found, classify)
+    def classify(element: Column) -> Column:
+        opening = pieces[element["start"]]
 
+        def kind_among(selectors: dict[str, Selector]) -> Column:
+            return F.coalesce(*(F.when(s.opens(opening), kind) for kind, s in selectors.items()))
 
-def _headers_after(headers: Column, part: Column) -> Column:
-    """The date header in force in each open table section, innermost first, after one more part."""
-    kind, outer = part["kind"], F.slice(headers, 2, F.size(headers))
-    return (
-        F.when(kind == "match", headers)
-        .when(kind == "header", F.array_prepend(outer, part["text"]))
-        .when(kind == "open", F.array_prepend(headers, F.lit(None)))
-        .otherwise(outer)
-    )
+        def at_level(step: int, kind: Column) -> Column:
+            bounds = (element[name].alias(name) for name in ("start", "end"))
+            return F.struct((element["depth"] + step).alias("level"), *bounds, kind.alias("kind"))
 
+        return (
+            F.when(opening.startswith("<td"), at_level(-1, kind_among(_CELLS)))
+            .when(opening.startswith("<tr"), at_level(0, F.nvl(kind_among(_ROWS), F.lit("row"))))
+            .otherwise(at_level(1, F.lit("section")))
+        )
 
-def _before_each(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The states that a fold over the items passes through, one before each item."""
-    states = F.aggregate(
-        items,
-        F.array(start),
-        lambda seen, item: F.array_append(seen, step(F.element_at(seen, -1), item)),
-    )
-    return F.slice(states, 1, F.array_size(items))
+    parts = F.transform(outline(pieces), classify)
+    return F.sort_array(F.filter(parts, lambda each: each["kind"].isNotNull()))
 
 
-def _dated_rows(chunks: Column) -> Column:
-    """The match rows among chunks of parts, each with the nearest date header of its siblings.
+def _listed_matches(pieces: Column) -> Column:
+    """The texts of each match row, in page order, dated by the nearest header of its section."""
 
-    A fold copies all it has gathered at every step. Folding over chunks, and then within each,
-    keeps that small on a page of any length.
-    """
+    def listed(row: Column, date: Column) -> Column:
+        def text(kind: str, place: int = 0) -> Column:
+            cell = F.get(F.filter(row, lambda each: each["kind"] == kind), place)
+            return let(cell, lambda found: text_of(pieces, found))
 
-    def after_chunk(headers: Column, chunk: Column) -> Column:
-        return F.aggregate(chunk, headers, _headers_after)
+        return F.struct(
+            row[0]["start"].alias("start"),
+            date.alias("match_date"),
+            without_no_break_spaces(text("name")).alias("match_name"),
+            text("score").alias("result"),
+            *(text("odds", place).alias(odd) for place, odd in enumerate(ODDS)),
+        )
 
-    def dated(chunk: Column, headers: Column) -> Column:
-        in_force = _before_each(chunk, headers, _headers_after)
-        return F.zip_with(chunk, in_force, lambda part, at: part.withField("header", F.get(at, 0)))
+    def of_day(rows: Column) -> Column:
+        matches = F.filter(rows, lambda row: row[0]["kind"] == "match")
+        header = F.when(rows[0][0]["kind"] == "header", text_of(pieces, rows[0][0]))
+        day = let(header, lambda text: drop_last(text, _CAPTION_LENGTH))
+        return let(day, lambda date: F.transform(matches, lambda row: listed(row, date)))
 
-    at_start = _before_each(chunks, F.array().cast("array<string>"), after_chunk)
-    parts = F.flatten(F.zip_with(chunks, at_start, dated))
-    return F.filter(parts, lambda part: part["kind"] == "match")
+    rows = split_before(_table_parts(pieces), lambda each: ~each["kind"].isin(*_CELLS))
+    days = split_before(rows, lambda row: row[0]["kind"].isin("section", "header"))
+    return F.sort_array(F.flatten(F.transform(days, of_day)))
 
 
-def _extract(pages: DataFrame) -> DataFrame:
-    html, row = F.col("html"), F.col("row.text")
-    page = ("page_id", "league", "fetched_at")
-    season = text_of(element(html, _ACTIVE_MENU_ITEM, skip=1))
-    chunks = f"transform(sequence(1, size(parts) + 1, {_CHUNK}), at -> slice(parts, at, {_CHUNK}))"
-    rows = (
+def fetched_matches(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`extract_matches`, each with the time of its fetch."""
+    html, page = F.col("html"), ("page_id", "league", "fetched_at")
+    season = element_text(html, _ACTIVE_MENU_ITEM, skip=1)
+    matches = let(cut_at_tags(html, ("td", "tr", *_SECTION_TAGS)), _listed_matches)
+    return (
         spread(pages.where("html IS NOT NULL"))
-        .select(*page, season.alias("season"), _table_parts(html).alias("parts"))
-        .withColumn("chunks", F.expr(chunks))
-        .select(*page, "season", F.posexplode(_dated_rows(F.col("chunks"))).alias("place", "row"))
-    )
-    return rows.withColumn("odds", elements(row, _ODDS_CELL)).select(
-        *page,
-        F.expr("place + 1 AS row_no"),
-        "season",
-        drop_last(F.col("row.header"), _CAPTION_LENGTH).alias("match_date"),
-        without_no_break_spaces(text_of(element(row, _NAME_CELL))).alias("match_name"),
-        text_of(element(row, _SCORE_CELL)).alias("result"),
-        *(text_of(F.get("odds", place)).alias(odd) for place, odd in enumerate(ODDS)),
+        .select(*page, html, season.alias("season"))
+        .select(*page, "season", F.posexplode(matches).alias("place", "row"))
+        .selectExpr(*page, "season", "place + 1 AS row_no", "row.*")
+        .select(*FETCHED_MATCHES.names)
     )
 
 
 def extract_matches(pages: DataFrame) -> DataFrame:
     """One row of text per match that a page lists; a missing element gives null."""
-    return _extract(pages).select(*COLLECTED_MATCHES.names)
+    return fetched_matches(pages).select(*COLLECTED_MATCHES.names)
 
 
 def match_versions(pages: DataFrame) -> DataFrame:
-    """The extracted rows that identify their match, each with the time of its fetch."""
-    rows = _extract(pages).select(*COLLECTED_MATCHES.names, "fetched_at")
-    return rows.dropna(subset=list(LISTING_KEY))
+    """The fetched rows that identify their match."""
+    return fetched_matches(pages).dropna(subset=list(LISTING_KEY))
 
 
 def current_matches(pages: DataFrame) -> DataFrame:
@@ -129,7 +112,7 @@ def current_matches(pages: DataFrame) -> DataFrame:
 
 def crawl_audit(pages: DataFrame) -> DataFrame:
     """Per listing, the fetches that failed or were repeated, and the pages never fetched."""
-    caption = text_of(element(F.col("html"), _ACTIVE_PAGE))
+    caption = element_text(F.col("html"), _ACTIVE_PAGE)
     page_no = F.regexp_extract(caption, r"\A(?!0+\z)(\d{1,9})\z", 1).try_cast("int")
     per_page = spread(pages).groupBy("league", "url", page_no.alias("page_no")).count()
     listings = per_page.groupBy("league", "url").agg(

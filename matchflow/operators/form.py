@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import DRAW_POINTS, LOSS_POINTS, WIN_POINTS
 from matchflow.operators.groups import Groups, over_window
+from matchflow.operators.partitioning import Crowding
 from matchflow.operators.standings import TALLIES
 from matchflow.schemas import TEAM_SEASON
 
@@ -92,8 +93,8 @@ def _recent_means(recent: int) -> _Measures:
 
 
 def _weighted_means(decay: float) -> _Measures:
-    """The last two blocks' shares, each faded by the matches since; see :func:`_with_shares`."""
-    slots = {"even": "block % 2 = 0", "odd": "block % 2 = 1"}
+    """The last three blocks' shares, each faded by the matches since; see :func:`_with_shares`."""
+    slots = {f"block{rest}": f"block % 3 = {rest}" for rest in range(3)}
     results = {
         f"l_wavg_{name}": " + ".join(
             f"coalesce({slot}_{name} * pow({decay!r}D, played - {slot}), 0)" for slot in slots
@@ -108,7 +109,8 @@ def _with_shares(seasons: Groups, decay: float) -> Groups:
 
     Rather than shrink all earlier values at each match, later values get growing weights. So
     that those cannot overflow they start afresh in each block of several hundred matches, which
-    yields that block's share of the mean. All but the last two blocks weigh under 2 ** -900.
+    yields that block's share of the mean. Blocks before the last three have faded by two whole
+    blocks or more, which leaves less of them than the smallest double.
     """
     size = max(1, int(_LARGEST_WEIGHT_BITS / -math.log2(decay)))
     weighted = seasons.with_columns(
@@ -125,7 +127,11 @@ def _with_shares(seasons: Groups, decay: float) -> Groups:
 
 
 def _contributions(
-    log: DataFrame, recent: int, span: float, per_season: DataFrame | None = None
+    log: DataFrame,
+    recent: int,
+    span: float,
+    per_season: DataFrame | None = None,
+    crowded: Crowding | None = None,
 ) -> tuple[Groups, _Measures]:
     """The log with each match's ``match_no`` and terms, which are all null for a fixture."""
     if recent < 1 or span <= 1:
@@ -138,7 +144,7 @@ def _contributions(
         "nvl2(points, 1, NULL) AS match_no",
         *(f"nvl2(points, {name}, NULL) AS {name}" for name in TALLIES),
     )
-    seasons = Groups.of(results, TEAM_SEASON, like=log).ordered_by("day", "match_id")
+    seasons = Groups.of(results, TEAM_SEASON, like=crowded or log).ordered_by("day", "match_id")
     if per_season is not None:
         seasons = seasons.join(per_season)
     numbered = seasons.running({"match_no": "sum(match_no)"}).with_columns(
@@ -152,6 +158,7 @@ def form_before_match(
     recent: int = RECENT_MATCHES,
     span: float = WEIGHTED_SPAN,
     per_season: DataFrame | None = None,
+    crowded: Crowding | None = None,
 ) -> DataFrame:
     """Each log row with its team's form over the season's strictly earlier dates.
 

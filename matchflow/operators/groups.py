@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.partitioning import (
     SALT,
+    Crowding,
     crowded_groups,
     estimated_bytes,
     group_hash,
+    max_group_rows,
     salted,
     slices_for,
 )
@@ -65,11 +67,13 @@ class Groups:
     order: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> "Groups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | Crowding | None = None
+    ) -> "Groups":
         """Find the crowded groups.
 
         Sizes are taken from ``like``, if given: rows with the same keys that are cheaper to
-        compute, such as the input that these derive from.
+        compute, such as the input that these derive from, or what a probe of those has found.
         """
         sizes = crowded_groups(rows if like is None else like, keys)
         if not sizes:
@@ -92,10 +96,13 @@ class Groups:
 
     @property
     def slices(self) -> int:
-        """Into how many slices the ordered crowded groups are cut, all together."""
-        spark = self.ordinary.sparkSession
+        """Into how many slices the ordered crowded groups are cut, all together.
+
+        Each aims at half the row limit, as sizes are estimates, or less while tasks are to spare.
+        """
+        spark, rows = self.ordinary.sparkSession, sum(self.sizes.values())
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(tasks, slices_for(spark, sum(self.sizes.values())))
+        return max(2 * rows // max_group_rows(spark), min(tasks, slices_for(spark, rows)))
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
         """Apply a step that never gathers a whole group, such as a projection."""

@@ -20,12 +20,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def newer_than(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows whose key is not stored yet, or is stored with a lower or null version."""
-    known = stored.select(*keys, F.struct(*version).alias("stored_version"))
+    """The rows whose key is not stored yet, or is stored with a lower or null version.
+
+    The ``carry`` columns of the stored row come along.
+    """
+    known = stored.select(*keys, *carry, F.struct(*version).alias("stored_version"))
     is_newer = F.coalesce(F.struct(*version) > F.col("stored_version"), F.lit(True))
-    return rows.join(known, list(keys), "left").where(is_newer).select(*rows.columns)
+    return rows.join(known, list(keys), "left").where(is_newer).select(*rows.columns, *carry)
 
 
 def with_surrogate_id(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -12,11 +12,14 @@ SALT = "_salt"
 MAX_GROUP_ROWS_SETTING = "spark.matchflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+Crowding = Mapping[tuple[str, ...], Mapping[int, int]]
+
 # Any group beyond the largest 10,000 holds under 0.01% of the rows, and is left whole.
 _MOST_CROWDED_GROUPS = 10_000
 _SAMPLES_PER_FULL_GROUP = 100
 _SLICES_PER_FULL_GROUP = 4
-_TYPICAL_ROW_BYTES = 64
+# Fewer than a row of any of the tables takes in Parquet, so that their rows are overestimated.
+_COMPRESSED_ROW_BYTES = 8
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
@@ -42,20 +45,28 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The groups too large for one task, as estimated row counts by :func:`group_hash`.
+def crowding(rows: DataFrame, *groupings: Sequence[str]) -> Crowding:
+    """The :func:`crowded_groups` of several lists of keys, all found in one pass.
 
     A thin sample of the key columns decides. The answer only steers how work is divided, and
     never changes a result. Input that one task could handle whole is not even sampled.
     """
+    found: dict[tuple[str, ...], dict[int, int]] = {tuple(keys): {} for keys in groupings}
     limit = max_group_rows(rows.sparkSession)
-    if input_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
-        return {}
+    if input_bytes(rows) <= limit * _COMPRESSED_ROW_BYTES:
+        return found
     fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
-    sample = rows.sample(fraction, seed=0).select(group_hash(keys).alias("group"))
-    sizes = sample.groupBy("group").count()
+    groups = F.posexplode(F.array(*map(group_hash, groupings))).alias("keys_no", "group")
+    sizes = rows.sample(fraction, seed=0).select(groups).groupBy("keys_no", "group").count()
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "group")
-    return {group: round(count / fraction) for group, count in largest.take(_MOST_CROWDED_GROUPS)}
+    for keys_no, group, count in largest.take(_MOST_CROWDED_GROUPS * len(groupings)):
+        found[tuple(groupings[keys_no])][group] = round(count / fraction)
+    return found
+
+
+def crowded_groups(rows: DataFrame | Crowding, keys: Sequence[str]) -> Mapping[int, int]:
+    """The groups too large for one task, as estimated row counts by :func:`group_hash`."""
+    return (crowding(rows, keys) if isinstance(rows, DataFrame) else rows)[tuple(keys)]
 
 
 def slices_for(spark: SparkSession, rows: int) -> int:
@@ -95,13 +106,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input or a micro-batch out to the cores before costly per-row work.
+    """Deal a small input out to the cores before costly per-row work.
 
-    Input that is large enough to be scanned by every core anyway is not shuffled.
+    Input that is large enough to be scanned by every core anyway is not shuffled, nor is a
+    stream, whose files are dealt out to the cores as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming:
-        return rows.repartition(cores)
-    if not is_small(rows):
+    if rows.isStreaming or not is_small(rows):
         return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, 2 + input_bytes(rows) // _BYTES_WORTH_A_TASK))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.numbers import percentage
 from matchflow.functions.outcomes import AWAY_TEAM, DRAW, HOME_TEAM
-from matchflow.operators.groups import Groups
+from matchflow.operators.groups import Groups, within
+from matchflow.operators.partitioning import Crowding
 from matchflow.schemas import LEAGUE_SEASON, TEAM_SEASON
+from matchflow.sources.workspace import materialize
 
 TALLIES = ("points", "goals", "goals_sf")
 # Best team first: by points, goal difference and goals scored, then by name.
@@ -38,7 +40,14 @@ def season_totals(log: DataFrame) -> DataFrame:
     return with_goal_difference(_totals(log, *TEAM_SEASON))
 
 
-def rank_teams(totals: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def season_ends(log: DataFrame) -> DataFrame:
+    """Each team's points and goals after its last result of a season, and that ``last_date``."""
+    sums = (F.sum(name).alias(name) for name in TALLIES)
+    seasons = log.where("points IS NOT NULL").groupBy(*TEAM_SEASON)
+    return seasons.agg(*sums, F.max("match_date").alias("last_date"))
+
+
+def rank_teams(totals: DataFrame, like: DataFrame | Crowding | None = None) -> DataFrame:
     """Add ``team_rank``: the position in the league and season, without shared places."""
     tables = Groups.of(totals, LEAGUE_SEASON, like).ordered_by(*TABLE_ORDER)
     return tables.numbered("place").rows.selectExpr(*totals.columns, "int(place) AS team_rank")
@@ -75,11 +84,11 @@ def consecutive_ranks(standings: DataFrame) -> DataFrame:
 
 def rank_changes(log: DataFrame) -> DataFrame:
     """Who rose, fell, joined or left between every two consecutive tables of a league."""
-    seasons = log.select(*LEAGUE_SEASON).distinct()
+    standings = materialize(season_standings(log))
+    seasons = standings.select(*LEAGUE_SEASON).distinct()
     following = seasons.withColumn("season", F.try_add("season", F.lit(1)))
-    compared = seasons.join(following, list(LEAGUE_SEASON), "left_semi")
-    ranks = consecutive_ranks(season_standings(log))
-    return ranks.join(compared, list(LEAGUE_SEASON), "left_semi").selectExpr(
+    compared = materialize(seasons.join(following, list(LEAGUE_SEASON), "left_semi"))
+    return within(consecutive_ranks(standings), compared).selectExpr(
         *TEAM_SEASON,
         """CASE WHEN ls_rank IS NULL THEN 'joined' WHEN team_rank IS NULL THEN 'left'
            ELSE 'stayed' END AS movement""",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import CLASS_PROBABILITIES
-from matchflow.jobs import all_stages, train
+from matchflow.jobs import all_stages, retrain, train
 from matchflow.learning import comparison, design, logistic, selection, trees, tuning
 from matchflow.learning.design import ALL_INPUTS
 from matchflow.learning.folds import with_folds
@@ -160,6 +160,12 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("match_id", "label", odd, *picks)
 
 
+def holdout_betting_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a flat stake on each family's pick for every held-out match would have earned."""
+    paths = table_paths(data_dir, "training_matches", "model_weights")
+    return train.bet_on_test_rows(spark, *paths, new_folder(spark, "holdout-bets"))
+
+
 def refit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the tuned model after refitting on all matches, saving and loading."""
     inputs = served_model(spark, data_dir).features
@@ -178,6 +184,12 @@ def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_outcome_model(spark, features, f"{folder}/reports", f"{folder}/model")
 
 
+def update_retrain_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixtures still open after the update feed, predicted by a model retrained on it."""
+    paths = table_paths(data_dir, "match_results", "result_updates", "model_weights")
+    return retrain.update_retrain_predict(spark, *paths, new_folder(spark, "retraining"))
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run from stored pages to a saved model; returns each stage's row counts."""
     pages = table_path(data_dir, "result_pages")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.jobs import score
-from matchflow.plans.inputs import served_model, table_paths
+from matchflow.plans.inputs import served_model, table_paths, training_table
+from matchflow.serving.monitoring import calibration, input_drift
 from matchflow.serving.requests import aligned_inputs, request_records
-from matchflow.sources.tables import table_path
+from matchflow.sources.tables import read_table, table_path
 from matchflow.sources.workspace import new_folder
 
 
@@ -51,3 +52,14 @@ def predict_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted outcome of every open fixture, and the odd to bet at."""
     paths = table_paths(data_dir, "match_results", "model_weights")
     return score.score_fixtures(spark, *paths, new_folder(spark, "fixture-predictions"))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's and the bookmaker's probabilities, against how often each outcome happened."""
+    return calibration(training_table(spark, data_dir), served_model(spark, data_dir))
+
+
+def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and input, how often callers left it out and how far it lay from training."""
+    requests = read_table(spark, data_dir, "score_requests").distinct()
+    return input_drift(requests, training_table(spark, data_dir))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import standings
+from matchflow.operators.features import log_crowding
 from matchflow.operators.form import form_before_match
 from matchflow.operators.groups import Groups
-from matchflow.operators.rank_to_date import teams_ranked, with_rank_to_date
+from matchflow.operators.rank_to_date import ranks_to_date, teams_ranked
 from matchflow.plans.inputs import played, played_log
 from matchflow.schemas import LEAGUE_SEASON, TEAM_SEASON
 
@@ -46,8 +47,11 @@ def attach_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's position on the morning of each match, and the size of that table."""
     log = played_log(spark, data_dir)
-    ranked = with_rank_to_date(form_before_match(log), log, [*TEAM_SEASON, "match_date"])
-    sides = Groups.of(ranked, [*LEAGUE_SEASON, "match_date"], like=log).join(teams_ranked(log)).rows
+    match_day = (*LEAGUE_SEASON, "match_date")
+    crowded = log_crowding(log, match_day)
+    form = form_before_match(log, crowded=crowded)
+    ranked = ranks_to_date(form, standings.season_ends(log), crowded, carry=[*match_day, "team"])
+    sides = Groups.of(ranked, match_day, crowded).join(teams_ranked(log)).rows
     return sides.selectExpr("match_id", "host", "team", "rank AS team_rank", "teams_ranked")
 
 

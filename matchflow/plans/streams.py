@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchflow.plans.inputs import table_paths
 from matchflow.schemas import COLLECTED_MATCHES
-from matchflow.sources.tables import read_parquet
 from matchflow.sources.workspace import new_folder
 from matchflow.streaming import betting, form, ingest, scoring, standings
 
@@ -24,7 +23,7 @@ def _run(
 def stream_collect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw match rows of the stored pages, read as a stream."""
     folder = _run(ingest.collect_matches, spark, data_dir, "result_pages")
-    return read_parquet(spark, f"{folder}/matches", COLLECTED_MATCHES)
+    return spark.read.schema(COLLECTED_MATCHES).parquet(f"{folder}/matches")
 
 
 def stream_clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +51,12 @@ def stream_betting_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return betting.read_returns(spark, folder)
 
 
+def stream_bet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every model's latest pick stands after streaming both the picks and the update feed."""
+    tables = "model_picks", "result_updates", "match_results"
+    return betting.read_ledger(spark, _run(betting.follow_bets, spark, data_dir, *tables))
+
+
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored records of the logged requests, read as a stream."""
     job = scoring.score_arriving_requests

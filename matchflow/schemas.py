@@ -28,6 +28,8 @@ def struct_of(**columns: DataType) -> StructType:
 LEAGUE_SEASON = ("league", "season")
 TEAM_SEASON = ("league", "season", "team")
 UPDATE_ORDER = ("issued_at", "update_id")
+LISTING_KEY = ("league", "season", "match_date", "match_name")
+FETCH_ORDER = ("fetched_at", "page_id", "row_no")
 
 ODDS = ("h_odd", "d_odd", "a_odd")
 RAW_FIELDS = ("season", "match_date", "match_name", "result", *ODDS)
@@ -109,6 +111,7 @@ RESULT_PAGES = struct_of(
     page_id=BIGINT, league=STRING, url=STRING, fetched_at=TIMESTAMP, html=STRING
 )
 COLLECTED_MATCHES = struct_of(page_id=BIGINT, row_no=INT, league=STRING, **_RAW_TEXT)
+FETCHED_MATCHES = StructType([*COLLECTED_MATCHES, RESULT_PAGES["fetched_at"]])
 SCRAPED_MATCHES = struct_of(match_id=BIGINT, league=STRING, **_RAW_TEXT)
 MATCH_RESULTS = struct_of(match_id=BIGINT, **_MATCH_STATE)
 RESULT_UPDATES = struct_of(update_id=BIGINT, match_id=BIGINT, issued_at=TIMESTAMP, **_MATCH_STATE)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.json_records import (
+    has_number,
     is_empty_body,
     is_json,
     number_field,
@@ -33,7 +34,7 @@ def _with_records(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 def _each_record(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     # An inner explode would add a filter that parses every body a second time.
     listed = _with_records(requests, features).select(
-        "request_id", F.posexplode_outer("records").alias("place", "record")
+        *requests.drop("body").columns, F.posexplode_outer("records").alias("place", "record")
     )
     return listed.where("place IS NOT NULL").withColumn("record_no", F.expr("place + 1"))
 
@@ -65,12 +66,18 @@ def request_status(requests: DataFrame) -> DataFrame:
     return counted.select(*requests.columns, status.alias("status"), "records")
 
 
-def request_records(requests: DataFrame, numbers: Sequence[str] = RECORD_NUMBERS) -> DataFrame:
-    """One typed row per record; a field that is absent or of the wrong type is null."""
+def request_records(
+    requests: DataFrame, numbers: Sequence[str] = RECORD_NUMBERS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per record; a field that is absent or of the wrong type is null.
+
+    ``keep`` names more columns of the requests to carry along.
+    """
     record = F.col("record")
     return _each_record(requests, numbers).select(
         "request_id",
         "record_no",
+        *keep,
         *(number_field(record, name).alias(name) for name in numbers),
         text_field(record, "ls_winner").alias("ls_winner"),
     )
@@ -79,17 +86,17 @@ def request_records(requests: DataFrame, numbers: Sequence[str] = RECORD_NUMBERS
 def aligned_inputs(requests: DataFrame, model: LinearModel) -> DataFrame:
     """One row per record and model input: its value, and whether the caller ``supplied`` it."""
     record = F.col("record")
+    names_winner = text_field(record, "ls_winner").isNotNull()
     lines = []
     values = _model_inputs(record, model.features)
     for feature_no, (name, value) in enumerate(zip(model.features, values), 1):
-        is_indicator = name in LAST_WINNER_INDICATORS
-        source = text_field(record, "ls_winner") if is_indicator else number_field(record, name)
+        supplied = names_winner if name in LAST_WINNER_INDICATORS else has_number(record, name)
         lines.append(
             F.struct(
                 F.lit(feature_no).alias("feature_no"),
                 F.lit(name).alias("feature"),
                 value.alias("input_value"),
-                F.isnotnull(source).alias("supplied"),
+                supplied.alias("supplied"),
             )
         )
     records = _each_record(requests, model.features)

@@ -31,6 +31,20 @@ def holds_files(spark: SparkSession, path: str, suffix: str) -> bool:
     return path.endswith(suffix) if is_file(spark, path) else bool(filesystem.globStatus(files))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would find a file to read at the path, which may be a pattern."""
+    filesystem, pattern = _locate(spark, path)
+    for match in filesystem.globStatus(pattern) or []:
+        entries = filesystem.listStatusIterator(match.getPath())
+        while entries.hasNext():
+            entry = entries.next()
+            name, address = entry.getPath().getName(), entry.getPath().toString()
+            is_data = entry.isFile() and not name.startswith(("_", "."))
+            if is_data or (entry.isDirectory() and "=" in name and holds_data(spark, address)):
+                return True
+    return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a write into the folder ran to its end."""
     return is_file(spark, f"{path}/{_COMMIT_MARKER}")

@@ -4,11 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchflow.schemas import TABLES
-from matchflow.sources.filesystem import committed_folders, is_file
+from matchflow.sources.filesystem import committed_folders, holds_data, is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,10 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder."""
+    """Read a Parquet file or folder. A folder without data files is an error, not a table."""
+    if not holds_data(spark, path):
+        raise FileNotFoundError(f"There are no data files at {path}.")
     return spark.read.schema(schema).parquet(path)
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of a table's files, which stay unread."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    described = F.xxhash64("path", "length", "modificationTime")
+    return "{} files, {}".format(*files.agg(F.count("*"), F.bit_xor(described)).first())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in :data:`matchflow.schemas.TABLES` from a data folder."""
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
@@ -32,11 +42,11 @@ def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(*folders)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Replace the table at ``path`` and return it, read back from its files."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    writer.options(**options).parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stream_parquet(

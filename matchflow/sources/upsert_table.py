@@ -1,107 +1,151 @@
-"""A keyed Parquet table that can be updated without rewriting it."""
+"""A keyed Parquet table in which an update costs what it changes, not what is stored."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchflow.operators.keys import latest_per_key, newer_than
-from matchflow.sources.filesystem import committed_folders, is_committed
-from matchflow.sources.tables import read_parquet, small_table, write_parquet
+from matchflow.schemas import INT
+from matchflow.sources.filesystem import is_committed
+from matchflow.sources.tables import small_table, write_parquet
 from matchflow.sources.workspace import materialize
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 16
+_MOST_BUCKETS_WORTH_A_FILTER = 1 << 11
+_BLOOM_FILTER = {
+    f"parquet.bloom.filter.enabled#{_BUCKET}": True,
+    f"parquet.bloom.filter.expected.ndv#{_BUCKET}": _BUCKETS,
+}
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Numbered loads of rows, in which a later row replaces an earlier one with the same key.
+    """Loads of rows, numbered from 0, in which a later row replaces one with the same key.
 
     Each load is a Parquet folder that counts only once its write has finished, so a job that
-    stops midway leaves the table as it was. After every ``snapshot_every`` loads the current
-    rows are written out whole, and older folders are no longer read. One writer at a time.
+    stops midway leaves the table as it was. One writer at a time.
 
-    ``cluster_by`` names a key column with few values, such as the season. Files are sorted by
-    it, so that a lookup skips the row groups of values it does not ask for.
+    Rows are grouped by a hash bucket of the ``lookup`` columns, by default all the keys, so that
+    Parquet can skip the files and pages that a lookup does not ask for. Every ``merge_every``
+    loads are also written as one, and so are that many merges, which keeps the folders that a
+    read opens to a few dozen. Load 0, usually by far the largest, is never written again.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    cluster_by: str | None = None
-    snapshot_every: int = 16
+    lookup: Sequence[str] = ()
+    merge_every: int = 8
 
     def next_load(self) -> int:
-        """The number of the next load; 0 for a table that does not exist yet."""
-        return max((load + 1 for load, _ in self._parts()), default=0)
+        """The number of the next load, 0 for a new table; found by bisection, not by listing."""
+
+        def is_missing(load: int) -> bool:
+            return not self._holds(load, load)
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a load.
 
-        ``matching`` holds some of the key columns, and keeps only the rows that agree with one
-        of its own. It applies at the scan, before any shuffle.
+        ``matching`` holds distinct values of the lookup columns, and perhaps of other keys. Only
+        its buckets are read, and only the rows that agree with one of its own are kept.
         """
-        parts = [self._read_part(load, kind) for load, kind in self._parts(before)]
+        parts = [self._read_part(*loads) for loads in self._parts(before)]
         if not parts:
             return small_table(self.spark, [], self.schema)
         if matching is not None:
-            if self.cluster_by in matching.columns:
-                wanted = matching.agg(F.collect_set(self.cluster_by)).first()[0]
-                parts = [part.where(F.col(self.cluster_by).isin(wanted)) for part in parts]
+            wanted = matching.select(self._bucket()).distinct().take(_MOST_BUCKETS_WORTH_A_FILTER)
+            if len(wanted) < _MOST_BUCKETS_WORTH_A_FILTER:
+                listed = ", ".join(str(row[0]) for row in wanted) or "NULL"
+                parts = [part.where(f"{_BUCKET} IN ({listed})") for part in parts]
             parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
         base, *later = parts
         if later:
-            loads = (part.withColumn("_load", F.lit(no)) for no, part in enumerate(later))
-            changes = reduce(DataFrame.unionByName, loads)
-            if len(later) > 1:
-                changes = latest_per_key(changes, self.keys, ["_load"])
-            unchanged = base.join(changes, list(self.keys), "left_anti")
-            base = unchanged.unionByName(changes.drop("_load"))
+            changes = self._latest(later)
+            base = base.join(changes, list(self.keys), "left_anti").unionByName(changes)
         return base.select(*self.schema.names)
 
+    def read_load(self, load: int) -> DataFrame:
+        """The rows that one load stored."""
+        return self._read_part(load, load).drop(_BUCKET)
+
     def upsert(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Store rows with distinct keys as a load, and return them as stored.
+        """Store rows with distinct keys as the next load, and return them as stored.
 
-        A load that is already stored is kept as it is, which makes a replay harmless.
+        Given the number of a load that is already stored, it is kept, so a replay is harmless.
         """
         load = self.next_load() if load is None else load
-        if not is_committed(self.spark, self._folder(load, _CHANGES)):
-            self._write_part(rows, load, _CHANGES)
-            if len(self._parts()) > self.snapshot_every:
-                self._write_part(self.read(), load, _SNAPSHOT)
-        return self._read_part(load, _CHANGES)
+        if load and not self._holds(load - 1, load - 1):
+            raise ValueError(f"{self.path} cannot take load {load} without the one before it.")
+        if not self._holds(load, load):
+            self._write_part(rows, load, load)
+        if not self._holds(first := self._merged_from(load), load):
+            parts = [self._read_part(*part) for part in self._parts(load + 1) if part[0] >= first]
+            self._write_part(self._latest(parts), first, load)
+        return self.read_load(load)
 
     def newer_rows(
-        self, rows: DataFrame, version: Sequence[str], before: int | None = None
+        self,
+        rows: DataFrame,
+        version: Sequence[str],
+        before: int | None = None,
+        carry: Sequence[str] = (),
     ) -> DataFrame:
-        """The latest of the given rows per key, where it is newer than the stored one."""
-        latest = latest_per_key(rows, self.keys, version)
-        if not self._parts(before):
-            return latest
-        latest = materialize(latest)
-        return newer_than(latest, self.read(latest.select(*self.keys), before), self.keys, version)
-
-    def _parts(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Number and kind of the last snapshot and of the loads that follow it."""
-        parts: list[tuple[int, str]] = []
-        for folder in committed_folders(self.spark, self.path):
-            load, kind = folder.split("-")
-            if before is None or int(load) < before:
-                parts = [*([] if kind == _SNAPSHOT else parts), (int(load), kind)]
-        return parts
-
-    def _folder(self, load: int, kind: str) -> str:
-        return f"{self.path}/{load:010d}-{kind}"
-
-    def _read_part(self, load: int, kind: str) -> DataFrame:
-        return read_parquet(self.spark, self._folder(load, kind), self.schema)
-
-    def _write_part(self, rows: DataFrame, load: int, kind: str) -> None:
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(self.cluster_by)
-        write_parquet(rows.to(self.schema), self._folder(load, kind))
+        """The latest of the given rows per key, where it is newer than the stored one.
+
+        The ``carry`` columns of the stored row come along; they are null for a new key.
+        """
+        latest = materialize(latest_per_key(rows, self.keys, version))
+        stored = self.read(latest.select(*self.keys), before)
+        return newer_than(latest, stored, self.keys, version, carry)
+
+    def _merged_from(self, load: int) -> int:
+        """The first load of the merge that ends with this one, which is itself if none does."""
+        span = 1
+        while load and load % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return load - span + 1
+
+    def _parts(self, before: int | None) -> list[tuple[int, int]]:
+        """The first and last load of the fewest folders that hold all loads before one."""
+        parts, last = [], (self.next_load() if before is None else before) - 1
+        while last >= 0:
+            first = self._merged_from(last)
+            parts.append((first, last) if self._holds(first, last) else (last, last))
+            last = parts[-1][0] - 1
+        return parts[::-1]
+
+    def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        numbered = (part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts))
+        return latest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_part"]).drop("_part")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup or self.keys), F.lit(_BUCKETS)).cast(INT)
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/loads-{first:010d}-{last:010d}"
+
+    def _holds(self, first: int, last: int) -> bool:
+        return is_committed(self.spark, self._folder(first, last))
+
+    def _read_part(self, first: int, last: int) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_BUCKET, INT)])
+        return self.spark.read.schema(schema).parquet(self._folder(first, last))
+
+    def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
+        bucketed = rows.to(self.schema).withColumn(_BUCKET, self._bucket())
+        grouped = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+        write_parquet(grouped, self._folder(first, last), **_BLOOM_FILTER)

@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table that lasts until the application ends.
+    """Compute the rows once into a table that lasts until the scope or the application ends.
 
     This cuts their lineage in a way that survives the loss of executors, and tells the
     optimizer their true size, so that it broadcasts them only if they are small.
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that this thread materializes inside the block as soon as it ends."""
+    """Remove the tables materialized inside the block, or decorated job, as soon as it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -1,50 +1,151 @@
-"""Each model's hits and returns, kept current as its picks and their revisions arrive."""
+"""The bet ledger and each model's returns, kept current as picks and results arrive.
 
-from functools import partial
+A ledger row follows from the latest pick and the latest state of its match alone, so it is
+simply written again when either changes, and a replay changes nothing. The totals follow the
+ledger load by load, and withdraw exactly what a replaced row had booked.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchflow.functions.numbers import MONEY
-from matchflow.operators.betting import bet_totals, returns
-from matchflow.operators.evaluation import PICK_KEY, PICK_ORDER, settle_picks
-from matchflow.schemas import BIGINT, MATCH_RESULTS, MODEL_PICKS, STRING, struct_of
-from matchflow.sources.tables import read_parquet
+from matchflow.operators.betting import ledger_entries, returns
+from matchflow.operators.evaluation import PICK_KEY, final_picks
+from matchflow.schemas import (
+    BIGINT,
+    INT,
+    MODEL_PICKS,
+    ODDS,
+    RESULT_UPDATES,
+    STRING,
+    UPDATE_ORDER,
+    struct_of,
+)
+from matchflow.sources.filesystem import is_committed
+from matchflow.sources.maintained import archive_state, read_versioned_archive
+from matchflow.sources.tables import read_parquet, small_table, write_parquet
 from matchflow.sources.upsert_table import UpsertTable
+from matchflow.sources.workspace import materialize, scratch_scope
 from matchflow.streaming.runner import Pace
 
+_SETTLED_BY = ("match_id", "home_score", "away_score", *ODDS, *UPDATE_ORDER)
+_RESULTS = StructType([RESULT_UPDATES[name] for name in _SETTLED_BY])
+_SETTLEMENT = struct_of(update_id=BIGINT, outcome=INT, status=STRING, payout=MONEY)
+_LEDGER = StructType([*MODEL_PICKS, *_SETTLEMENT])
 _TOTALS = struct_of(model_name=STRING, bets=BIGINT, bets_won=BIGINT, payout=MONEY)
+_STATE = struct_of(state=STRING)
 
 
-def _totals_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/returns", _TOTALS, ["model_name"])
+class _Books:
+    """The tables of one output folder: the matches' results, the ledger and the totals."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.results = UpsertTable(spark, f"{folder}/results", _RESULTS, ["match_id"])
+        self.ledger = UpsertTable(spark, f"{folder}/ledger", _LEDGER, PICK_KEY, ["match_id"])
+        self.totals = UpsertTable(spark, f"{folder}/returns", _TOTALS, ["model_name"])
+        self._archive_seen = f"{folder}/archive_seen"
 
-def _apply_picks(archive: str, output_dir: str, batch: DataFrame, batch_no: int) -> None:
-    """Add the bets of the batch's picks, and withdraw those of the picks that they revise."""
-    spark = batch.sparkSession
-    picks = UpsertTable(spark, f"{output_dir}/final_picks", MODEL_PICKS, PICK_KEY)
-    accepted = picks.upsert(picks.newer_rows(batch, PICK_ORDER, before=batch_no), batch_no)
-    revised = picks.read(accepted.select(*PICK_KEY), before=batch_no)
-    signed = accepted.withColumn("sign", F.lit(1)).union(revised.withColumn("sign", F.lit(-1)))
-    settled = settle_picks(signed, read_parquet(spark, archive, MATCH_RESULTS))
+    def record(self, results: DataFrame, picks: DataFrame) -> None:
+        """Book arriving picks, and settle again all bets on the matches with changed results."""
+        ids = materialize(picks.select("match_id").union(results.select("match_id")).distinct())
+        booked = materialize(self.ledger.read(ids))
+        current = final_picks(booked.select(*MODEL_PICKS.names).unionByName(picks))
+        known = self.results.read(ids).join(results, "match_id", "left_anti").unionByName(results)
+        self.ledger.upsert(ledger_entries(current, known).to(_LEDGER).subtract(booked))
+        # Stored after the ledger, results still count as changed if the job stops in between.
+        self.results.upsert(results)
+        for load in range(self.totals.next_load(), self.ledger.next_load()):
+            self._add_up(load)
 
-    totals = _totals_table(spark, output_dir)
-    so_far = totals.read(before=batch_no).withColumn("sign", F.lit(1))
-    entries = so_far.unionByName(bet_totals(settled, "model_name", "sign"))
-    sums = (F.expr(f"sum(sign * {name}) AS {name}") for name in ("bets", "bets_won", "payout"))
-    totals.upsert(entries.groupBy("model_name").agg(*sums), batch_no)
+    def follow_archive(self, archive: str) -> None:
+        """Take over what has changed in the archive, which is read only if its files have."""
+        state = archive_state(self.spark, archive)
+        if state == self._state_seen():
+            return
+        matches = read_versioned_archive(self.spark, archive).to(_RESULTS)
+        if self.results.next_load() == 0:
+            self.results.upsert(matches)
+        else:
+            stored = self.results.read()
+            # A match that the archive has dropped stays as one without a result.
+            now = stored.select("match_id").join(matches, "match_id", "full")
+            self.record(materialize(now.subtract(stored)), small_table(self.spark, [], MODEL_PICKS))
+        write_parquet(small_table(self.spark, [(state,)], _STATE), self._archive_seen)
+
+    def _state_seen(self) -> str | None:
+        if not is_committed(self.spark, self._archive_seen):
+            return None
+        return read_parquet(self.spark, self._archive_seen, _STATE).first()["state"]
+
+    def _add_up(self, load: int) -> None:
+        entered = self.ledger.read_load(load)
+        replaced = self.ledger.read(entered.select(*PICK_KEY), before=load)
+        signed = entered.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
+        bets = signed.where("payout IS NOT NULL").selectExpr(
+            "model_name", "sign", "if(status = 'won', sign, 0)", "sign * payout"
+        )
+        sums = (F.sum(name).alias(name) for name in ("bets", "bets_won", "payout"))
+        so_far = self.totals.read(before=load)
+        self.totals.upsert(so_far.union(bets).groupBy("model_name").agg(*sums), load)
 
 
 def follow_picks(
     spark: SparkSession, picks: str, archive: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Settle arriving picks against the archive, and keep a table of totals per model."""
-    arriving = pace.read(spark, picks, MODEL_PICKS)
-    return pace.start_batches(arriving, partial(_apply_picks, archive, output_dir), output_dir)
+    """Settle arriving picks against the archive, and keep a ledger and totals per model.
+
+    A pick may come before its result. Changes to the archive are taken over when the job starts
+    and before each micro-batch.
+    """
+
+    def apply(batch: DataFrame, _: int) -> None:
+        books = _Books(batch.sparkSession, output_dir)
+        books.follow_archive(archive)
+        books.record(small_table(books.spark, [], _RESULTS), batch)
+
+    with scratch_scope():
+        _Books(spark, output_dir).follow_archive(archive)
+    return pace.start_batches(pace.read(spark, picks, MODEL_PICKS), apply, output_dir)
+
+
+def follow_bets(
+    spark: SparkSession,
+    picks: str,
+    updates: str,
+    archive: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Start from the archive, and keep a ledger and totals as picks and result updates arrive.
+
+    A bet stays open until its result comes, and is settled again or reopened when that changes.
+    """
+
+    def apply(batch: DataFrame, _: int) -> None:
+        books = _Books(batch.sparkSession, output_dir)
+        feed = batch.where("update_id IS NOT NULL").to(_RESULTS)
+        accepted = materialize(books.results.newer_rows(feed, UPDATE_ORDER))
+        books.record(accepted, batch.where("pick_id IS NOT NULL").to(MODEL_PICKS))
+
+    results = _Books(spark, output_dir).results
+    if results.next_load() == 0:
+        results.upsert(read_versioned_archive(spark, archive))
+    arriving = pace.read(spark, picks, MODEL_PICKS).unionByName(
+        pace.read(spark, updates, RESULT_UPDATES), allowMissingColumns=True
+    )
+    return pace.start_batches(arriving, apply, output_dir)
+
+
+def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each model's latest pick on each match and how it stands, as either job has left them."""
+    entries = _Books(spark, output_dir).ledger.read()
+    listed = entries.select(*PICK_KEY, "pick_id", "prediction", *_SETTLEMENT.names)
+    return listed.withColumn("payout", F.col("payout").cast("double"))
 
 
 def read_returns(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The returns of every model with a bet, as :func:`follow_picks` has left them."""
-    return returns(_totals_table(spark, output_dir).read().where("bets > 0"), pct_places=2)
+    """The returns of every model with a settled bet, as either job has left them."""
+    return returns(_Books(spark, output_dir).totals.read().where("bets > 0"), pct_places=2)

@@ -42,7 +42,7 @@ def _form_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 def _apply_matches(output_dir: str, log: DataFrame, batch_no: int) -> None:
     spark, keys = log.sparkSession, [*TEAM_SEASON, "match_id"]
-    seen = UpsertTable(spark, f"{output_dir}/team_matches", log.schema, keys, cluster_by="season")
+    seen = UpsertTable(spark, f"{output_dir}/team_matches", log.schema, keys, lookup=TEAM_SEASON)
     arrived = seen.upsert(log, batch_no)
     earlier = seen.read(arrived.select(*TEAM_SEASON).distinct(), before=batch_no)
     _form_table(spark, output_dir).upsert(current_form(arrived.unionByName(earlier)), batch_no)

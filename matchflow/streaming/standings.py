@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchflow.jobs.updates import apply_updates, archive_copy
 from matchflow.operators.matches import played_matches, team_match_log
 from matchflow.operators.standings import (
     TALLIES,
@@ -22,16 +23,14 @@ from matchflow.schemas import (
     BIGINT,
     INT,
     LEAGUE_SEASON,
-    MATCH_RESULTS,
     RESULT_UPDATES,
     STRING,
     TEAM_SEASON,
-    UPDATE_ORDER,
     struct_of,
 )
-from matchflow.sources.tables import read_parquet
+from matchflow.sources.maintained import merged_archive
 from matchflow.sources.upsert_table import UpsertTable
-from matchflow.sources.workspace import materialize
+from matchflow.sources.workspace import materialize, scratch_scope
 from matchflow.streaming.runner import Pace
 
 _SUMS = ("played", *TALLIES)
@@ -45,7 +44,7 @@ _STANDINGS = struct_of(
 
 
 def _standings_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output_dir}/standings", _STANDINGS, TEAM_SEASON, "season")
+    return UpsertTable(spark, f"{output_dir}/standings", _STANDINGS, TEAM_SEASON, LEAGUE_SEASON)
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
@@ -57,15 +56,11 @@ def _contribution(matches: DataFrame, sign: int) -> DataFrame:
     return log.selectExpr(*TEAM_SEASON, *(f"{sign}L * {name} AS {name}" for name in _SUMS))
 
 
-def _apply_updates(archive: str, output_dir: str, batch: DataFrame, batch_no: int) -> None:
+def _apply_updates(output_dir: str, batch: DataFrame, batch_no: int) -> None:
     spark, load = batch.sparkSession, batch_no + 1
-    applied = UpsertTable(spark, f"{output_dir}/applied_updates", RESULT_UPDATES, ["match_id"])
-    accepted = applied.upsert(applied.newer_rows(batch, UPDATE_ORDER, before=load), load)
-
-    ids = accepted.select("match_id")
-    earlier = applied.read(ids, before=load).select(*MATCH_RESULTS.names)
-    archived = read_parquet(spark, archive, MATCH_RESULTS).join(ids, "match_id", "left_semi")
-    replaced = earlier.unionByName(archived.join(earlier, "match_id", "left_anti"))
+    matches = merged_archive(spark, f"{output_dir}/archive")
+    accepted = apply_updates(matches, batch, load)
+    replaced = matches.read(accepted.select("match_id"), before=load)
     changes = materialize(_added_up(_contribution(accepted, 1).union(_contribution(replaced, -1))))
 
     standings = _standings_table(spark, output_dir)
@@ -80,13 +75,17 @@ def _apply_updates(archive: str, output_dir: str, batch: DataFrame, batch_no: in
 def follow_results(
     spark: SparkSession, archive: str, updates: str, output_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Start from the archive's league tables, and keep them current as updates arrive."""
+    """Start from the archive's league tables, and keep them current as updates arrive.
+
+    The table ``archive`` in the output folder is kept current too, and other jobs can read it.
+    """
+    matches = archive_copy(spark, archive, f"{output_dir}/archive")
     standings = _standings_table(spark, output_dir)
     if standings.next_load() == 0:
-        matches = played_matches(read_parquet(spark, archive, MATCH_RESULTS))
-        standings.upsert(season_standings(team_match_log(matches)))
+        with scratch_scope():
+            standings.upsert(season_standings(team_match_log(played_matches(matches.read_load(0)))))
     feed = pace.read(spark, updates, RESULT_UPDATES)
-    return pace.start_batches(feed, partial(_apply_updates, archive, output_dir), output_dir)
+    return pace.start_batches(feed, partial(_apply_updates, output_dir), output_dir)
 
 
 def read_standings(spark: SparkSession, output_dir: str) -> DataFrame:
