@@ -172,8 +172,10 @@ def form_before_match(
     - ``win_streak``, ``loss_streak`` and ``draw_streak``;
     - ``last_date`` and ``days_ls_match``, the only ones that are null without history;
     - the columns of ``per_season``, a table by team and season that shares the form's shuffle.
+
+    ``crowded`` may name the log's crowded team seasons, which saves probing for them.
     """
-    seasons, measures = _contributions(log, recent, span, per_season)
+    seasons, measures = _contributions(log, recent, span, per_season, crowded)
     joined = [] if per_season is None else per_season.drop(*TEAM_SEASON).columns
     results = (f"{result} AS {name}" for name, result in measures.results.items())
     history = seasons.over_earlier_days("day", measures.aggregates).rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import DRAW_POINTS, WIN_POINTS
 from matchflow.operators.form import RECENT_MATCHES
-from matchflow.operators.groups import Groups
+from matchflow.operators.groups import Groups, within
 from matchflow.operators.matches import MATCH_ORDER
 from matchflow.operators.standings import TALLIES
 from matchflow.schemas import TEAM_SEASON
@@ -73,7 +73,7 @@ def longest_runs(log: DataFrame) -> DataFrame:
     placed = runs.withColumn("place", F.rank().over(heat.orderBy(F.desc("run_length"))))
     finalists = materialize(placed.where("place = 1"))
     records = finalists.groupBy("league", "outcome").agg(F.max("run_length").alias("run_length"))
-    return finalists.join(records, records.columns, "left_semi").select(*runs.columns)
+    return within(finalists, records).select(*runs.columns)
 
 
 def latest_matches(log: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:

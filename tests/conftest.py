@@ -47,7 +47,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    before, changed = spark.conf.getAll, []
 
     def set_option(name, value):
         changed.append(name)
@@ -56,6 +56,8 @@ def configure(spark):
     yield set_option
     for name in changed:
         spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
 
 
 @pytest.fixture

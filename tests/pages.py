@@ -38,12 +38,16 @@ class Element:
         return "".join(child if isinstance(child, str) else child.text for child in self.children)
 
     def find(self, tag, wanted):
-        """Descendants that have a class, or if it holds a space, exactly those classes."""
+        """Descendants that have a class, or if it holds a space, exactly those classes.
+
+        The cells of a nested row are that row's own.
+        """
         for child in self.children:
             if isinstance(child, Element):
                 if child.tag == tag and wanted in [child.classes, *child.classes.split()]:
                     yield child
-                yield from child.find(tag, wanted)
+                if (tag, child.tag) != ("td", "tr"):
+                    yield from child.find(tag, wanted)
 
     def text_of(self, tag, wanted, place=0):
         found = list(self.find(tag, wanted))

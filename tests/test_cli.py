@@ -3,16 +3,30 @@ import inspect
 import pytest
 
 from matchflow import cli
+from matchflow.jobs import train
 from matchflow.plans.specs import sql_for
-from tests.helpers import assert_same_rows, run_sql
+from matchflow.schemas import MATCH_RESULTS
+from tests.helpers import assert_same_rows, rows_of, run_sql, table_rows, write_tables
+from tests.pages import current_rows
+
+
+def run(job, **paths):
+    cli.main([job, *(f"--{name.replace('_', '-')}={path}" for name, path in paths.items())])
+
+
+def feed_paths(folder):
+    tables = {"archive": "match_results", "updates": "result_updates"}
+    return {option: f"{folder}/{name}.parquet" for option, name in tables.items()}
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_argument_of_a_job_is_an_option(name):
-    paths = [p for p in inspect.signature(cli.JOBS[name]).parameters if p not in ("spark", "pace")]
+    parameters = inspect.signature(cli.JOBS[name]).parameters
+    paths = [each for each in parameters if each not in ("spark", "pace", "line_per_row")]
     argv = [f"--{path.replace('_', '-')}={path}" for path in paths]
     options = vars(cli.build_parser().parse_args([name, *argv]))
     assert [options[path] for path in paths] == paths
+    assert ("line_per_row" in options) == ("line_per_row" in parameters)
 
 
 def test_a_missing_path_is_refused(capsys):
@@ -37,3 +51,55 @@ def test_a_stream_works_off_its_input_and_returns(spark, awkward_dir, tmp_path):
     cli.main(["stream-clean", "--scraped", scraped, "--output-dir", str(tmp_path)])
     rejects = spark.read.parquet(f"{tmp_path}/rejects").drop("batch")
     assert_same_rows(rejects, run_sql(sql_for("rejected_matches"), awkward_dir))
+
+
+def test_cleaning_counts_a_refetched_match_once(spark, data_dir, tmp_path):
+    pages = f"{data_dir}/result_pages.parquet"
+    current = current_rows(table_rows(data_dir, "result_pages"))
+    write_tables(tmp_path, scraped_matches=[(no, *row[:-1]) for no, row in enumerate(current)])
+    expected = run_sql(sql_for("clean_matches"), tmp_path).drop_columns("match_id")
+    run("collect", pages=pages, raw_csv=tmp_path / "collected")
+    run("merge-pages", pages=pages, raw_table=tmp_path / "merged")
+    for raw in ("collected", "merged"):
+        run("clean", raw_csv=tmp_path / raw, output_dir=tmp_path)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/clean").drop("match_id"), expected)
+
+
+def test_a_merged_archive_feeds_features_and_predictions(spark, awkward_dir, tmp_path):
+    merged, model = tmp_path / "merged", f"{awkward_dir}/model_weights.parquet"
+    run("merge-updates", **feed_paths(awkward_dir), merged_table=merged)
+    run("features", archive=merged, output_dir=tmp_path)
+    run("score-fixtures", archive=merged, model=model, output=tmp_path / "predicted")
+    matches = run_sql(sql_for("merge_result_updates"), awkward_dir).select(MATCH_RESULTS.names)
+    weights = table_rows(awkward_dir, "model_weights")
+    write_tables(tmp_path, match_results=rows_of(matches), model_weights=weights)
+    specs = {"features": "build_prematch_feature_table", "predicted": "predict_fixtures"}
+    for name, spec in specs.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(sql_for(spec), tmp_path))
+
+
+def test_refreshed_features_feed_profiling_and_training(spark, awkward_dir, tmp_path, monkeypatch):
+    features, model = tmp_path / "features", f"{awkward_dir}/model_weights.parquet"
+    expected = run_sql(sql_for("refresh_features_after_updates"), awkward_dir)
+    run("refresh-features", **feed_paths(awkward_dir), feature_table=features)
+    run("profile", features=features, model=model, report_dir=tmp_path / "profile")
+    write_tables(tmp_path, training_matches=rows_of(expected))
+    shares = spark.read.parquet(f"{tmp_path}/profile/class_shares")
+    assert_same_rows(shares, run_sql(sql_for("class_shares"), tmp_path))
+
+    def stop_before_fitting(table):
+        assert_same_rows(table, expected)
+        raise InterruptedError
+
+    monkeypatch.setattr(train, "design_matrix", stop_before_fitting)
+    with pytest.raises(InterruptedError):
+        run("train", features=features, report_dir=tmp_path / "reports", model=tmp_path / "model")
+
+
+def test_a_path_without_data_is_refused_and_earlier_output_stays(spark, tmp_path):
+    for name in ("archive/_SUCCESS", "archive/older/part.parquet", "out/features/part.parquet"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).touch()
+    with pytest.raises(FileNotFoundError, match="no data files"):
+        run("features", archive=tmp_path / "archive", output_dir=tmp_path / "out")
+    assert (tmp_path / "out/features/part.parquet").exists()

@@ -75,6 +75,20 @@ def test_form_of_a_very_long_season_follows_its_definition(spark, whole_or_slice
     )
 
 
+def test_the_weighted_mean_forgets_nothing_that_a_double_can_hold(spark):
+    goals = [5] * 899 + [0] * 1_000
+    matches = [
+        (no, "open", 2019, SEASON_START + dt.timedelta(no), "Ash", f"T{no}", scored, 1)
+        + (None,) * 3
+        for no, scored in enumerate(goals)
+    ]
+    log = team_match_log(played_matches(small_table(spark, matches, MATCH_RESULTS)))
+    form = form_before_match(log).where("team = 'Ash' AND match_id >= 899")
+    expected = {no: 5 * 0.5 ** (no - 899) for no in range(899, len(goals))}
+    means = dict(rows_of(form.select("match_id", "l_wavg_goals")))
+    assert means == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_no_result_leaks_into_its_own_day_or_an_earlier_one(spark, small_dir):
     archive = read_table(spark, small_dir, "match_results").where("season = 2020")
     day = dt.date(2020, 12, 5)

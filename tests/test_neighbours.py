@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
-from matchflow.learning.neighbours import nearest_neighbours, vote
+from matchflow.learning.design import ALL_INPUTS, design_matrix, scaled_split
+from matchflow.learning.neighbours import NEARLY_EXACT, nearest_neighbours, vote
 from matchflow.plans import learning
+from matchflow.plans.inputs import training_table
 from matchflow.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.slow_models import SERVED_INPUTS, design_frame, nearest, scaled
@@ -66,3 +68,17 @@ def test_approximate_search_finds_nine_in_ten_true_neighbours(spark, large_dir):
     assert (np.diff(distances) >= 0).all()
     fifth = [np.partition(np.linalg.norm(points - query, axis=1), 4)[4] for query in queries[::8]]
     assert (distances[::8] <= np.array(fifth)[:, None] + 1e-12).mean() >= 0.9
+
+
+def test_one_index_finds_nine_in_ten_neighbours_of_other_folds_on_all_inputs(spark, large_dir):
+    rows, _ = scaled_split(design_matrix(training_table(spark, large_dir)), ALL_INPUTS)
+    folded = rows.selectExpr("*", "match_id % 5 AS fold_no")
+    found = nearest_neighbours(folded, folded, ALL_INPUTS, reach=NEARLY_EXACT, across="fold_no")
+    neighbours = dict(rows_of(found.select("match_id", "found.neighbour_id")))
+    assert all(other % 5 != own % 5 for own, others in neighbours.items() for other in others)
+    train = design_frame(large_dir).query("not is_test")
+    ids, points, recalled = train.index.to_numpy(), scaled(train, train, list(ALL_INPUTS)), []
+    for own, point in zip(ids[::64], points[::64]):
+        distances = np.where(ids % 5 == own % 5, np.inf, np.linalg.norm(points - point, axis=1))
+        recalled.extend(np.isin(ids[np.argpartition(distances, 5)[:5]], neighbours[own]))
+    assert len(neighbours) == len(train) and np.mean(recalled) >= 0.9

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import random
 
@@ -6,7 +7,13 @@ import numpy as np
 from matchflow.learning.linear_model import LinearModel
 from matchflow.plans import serving
 from matchflow.schemas import RECORD_NUMBERS
-from matchflow.serving.requests import request_records, request_status, score_requests
+from matchflow.serving.monitoring import input_drift
+from matchflow.serving.requests import (
+    aligned_inputs,
+    request_records,
+    request_status,
+    score_requests,
+)
 from matchflow.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -119,3 +126,22 @@ def test_replies_parse_back_to_the_scored_records(spark, awkward_dir):
         texts = [record[-1][1] for record in expected]
         outcomes = "Home team wins", "Away team wins", "Draw"
         assert counts == [len(texts), *map(texts.count, outcomes)]
+
+
+def test_a_number_too_large_for_a_double_still_counts_as_supplied(spark):
+    body = '{"a": 1e999, "b": -1e999, "c": "Infinity", "d": "1", "e": -0.5, "f": true}'
+    requests = small_table(spark, [(1, body)], "request_id bigint, body string")
+    aligned = aligned_inputs(requests, LinearModel(tuple("abcdefg"), np.zeros((8, 3))))
+    assert {row.feature for row in aligned.where("supplied").collect()} == set("abe")
+
+
+def test_drift_goes_by_utc_days_and_by_finite_values(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    late = dt.datetime(2021, 5, 1, 23, tzinfo=dt.timezone.utc)
+    body = '[{"a": -0.0, "b": 1}, {"a": 3, "c": 1e999}, {"a": 1%s}]' % ("0" * 400)
+    layout = "request_id bigint, received_at timestamp, body string"
+    trained = [(0.0, None, 1.0), (1.0, float("nan"), 1.0), (2.0, None, 1.0), (3.0, None, 1.0)]
+    training = small_table(spark, trained, "a double, b double, c double")
+    drift = input_drift(small_table(spark, [(1, late, body)], layout), training, ["a", "b", "c"])
+    expected = [("a", 3, 1, 4, 0.25), ("b", 3, 2, 0, None), ("c", 3, 3, 4, None)]
+    assert_same_rows(drift, [(late.date(), *row) for row in expected])

@@ -11,8 +11,11 @@ from matchflow.operators.features import as_coded_features, prematch_features
 from matchflow.operators.groups import Groups, look_up
 from matchflow.operators.partitioning import MAX_GROUP_ROWS_SETTING, crowded_groups
 from matchflow.plans.inputs import played
+from matchflow.schemas import RESULT_PAGES
+from matchflow.session import concurrently
+from matchflow.sources import workspace
 from matchflow.sources.filesystem import is_file
-from matchflow.sources.tables import read_table
+from matchflow.sources.tables import read_table, stream_parquet, write_parquet
 from matchflow.sources.workspace import materialize, scratch_scope
 from tests.helpers import find_query
 
@@ -78,9 +81,46 @@ def test_feature_plans_pair_no_rows_and_gather_none(spark, small_dir, plan_of, b
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython|collect_list", plan)
 
 
-def test_a_page_is_searched_for_its_rows_only_once(spark, small_dir, plan_of):
+def test_a_page_is_cut_once_for_its_season_and_once_for_its_rows(spark, small_dir, plan_of):
     plan = plan_of(extract_matches(read_table(spark, small_dir, "result_pages")))
-    assert plan.count("transform(regexp_extract_all") == 1
+    assert plan.count("regexp_extract_all(html") == 2
+
+
+def test_arriving_pages_are_not_shuffled(spark, small_dir, plan_of):
+    pages = stream_parquet(spark, f"{small_dir}/result_pages.parquet", RESULT_PAGES, 1)
+    assert shuffles(plan_of(extract_matches(pages))) == 0
+
+
+@pytest.mark.parametrize("limit, most_scans", [(2_000, 4), (100, 6)])
+def test_features_take_one_probe_and_keep_the_form_in_the_jvm(
+    spark, small_dir, configure, monkeypatch, capsys, limit, most_scans
+):
+    configure(MAX_GROUP_ROWS_SETTING, limit)
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    matches, probes = played(spark, small_dir), []
+    sample = type(matches).sample
+
+    def counted_sample(rows, *args, **options):
+        probes.append(rows)
+        return sample(rows, *args, **options)
+
+    def explain_and_write(rows, path):
+        rows.explain()
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(type(matches), "sample", counted_sample)
+    monkeypatch.setattr(workspace, "write_parquet", explain_and_write)
+    prematch_features(matches).explain()
+    plans = capsys.readouterr().out
+    assert len(probes) == 1 and plans.count("match_results.parquet") <= most_scans
+    assert ("_slice" in plans) == (limit == 100)
+    assert not re.search("MapInArrow.*(points|streak|wins|ls_rank)", plans)
+
+
+def test_slices_keep_to_the_row_limit_with_few_shuffle_partitions(skewed, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    sizes = Groups.of(skewed, ["key"]).ordered_by("id").crowded.groupBy(groups.SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 5_000
 
 
 def test_only_the_crowded_group_is_set_apart(skewed):
@@ -114,7 +154,8 @@ def test_a_table_too_large_to_broadcast_is_still_joined_evenly(skewed, configure
 def test_scratch_tables_of_a_scope_go_when_it_ends(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
-        (scoped, *_) = materialize(spark.range(3)).inputFiles()
-        assert is_file(spark, scoped)
-    assert not is_file(spark, scoped)
+        own, (of_a_thread,) = materialize(kept), concurrently(spark, [lambda: materialize(kept)])
+        scoped = own.inputFiles() + of_a_thread.inputFiles()
+        assert all(is_file(spark, file) for file in scoped)
+    assert not any(is_file(spark, file) for file in scoped)
     assert kept.count() == 3

@@ -6,10 +6,10 @@ import pytest
 from matchflow.jobs.clean import clean_matches
 from matchflow.operators.keys import with_surrogate_id
 from matchflow.schemas import BIGINT, FEATURE_TABLE, INT, STRING, struct_of
-from matchflow.sources import workspace
+from matchflow.sources import upsert_table, workspace
 from matchflow.sources.match_files import read_features
 from matchflow.sources.tables import read_table, small_table
-from matchflow.sources.text_files import write_csv, write_json
+from matchflow.sources.text_files import read_csv, write_csv, write_json
 from matchflow.sources.upsert_table import UpsertTable
 from tests.helpers import assert_same_rows, rows_of
 
@@ -71,8 +71,8 @@ def test_surrogate_ids_are_distinct_and_ignore_partitioning(spark):
     assert dict(rows_of(with_surrogate_id(rows.repartition(3), ["key"], "id"))) == ids
 
 
-def test_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), KEYED, ["season", "key"], "season", snapshot_every=2)
+def test_upsert_table_follows_a_dictionary_through_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), KEYED, ["season", "key"], ["season"], merge_every=2)
     rng, states = random.Random(2), [{}]
     for load in range(6):
         changes = {(rng.randrange(2), rng.choice("abcd")): load for _ in range(3)}
@@ -84,6 +84,51 @@ def test_upsert_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert_same_rows(table.read(small_table(spark, [(1,)], "season int")), wanted)
 
 
+def rows_scanned(rows, folder):
+    """How many rows the scans of a folder's files deliver while the rows are collected."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(no) for no in range(leaves.size())]
+    own = (scan for scan in scans if folder in scan.toString())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
+def test_a_lookup_reads_little_beyond_its_own_bucket(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
+    table.upsert(spark.range(800_000).selectExpr("0 season", "string(id) key", "id version"))
+    found = table.read(small_table(spark, [("77",)], "key string"))
+    assert 0 < rows_scanned(found, str(tmp_path)) <= 40_000
+    assert rows_of(found) == [(0, "77", 77)]
+
+
+def test_a_million_loads_are_read_through_a_few_folders(spark, monkeypatch):
+    probed = []
+
+    def is_committed(_, folder):
+        probed.append(folder)
+        return int(folder[-10:]) < 1_000_000
+
+    monkeypatch.setattr(upsert_table, "is_committed", is_committed)
+    parts = UpsertTable(spark, "table", KEYED, ["key"])._parts(None)
+    assert [first for first, _ in parts] == [0, *(last + 1 for _, last in parts[:-1])]
+    assert parts[-1][1] == 999_999 and len(parts) < 40 and len(probed) < 80
+
+
+def test_a_file_of_one_row_per_line_is_split_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    path, rows = tmp_path / "rows.csv", [(no, f'a,"{no}"', no) for no in range(5_000)]
+    lines = ["season,key,version", *(f'{no},"a,""{no}""",{no}' for no in range(5_000))]
+    path.write_text("\n".join(lines))
+    table = read_csv(spark, str(path), KEYED, line_per_row=True)
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_same_rows(table, rows)
+    path.write_text("\n".join([*lines, '1,"two', 'lines",1']))
+    with pytest.raises(ValueError, match="does not end with its line"):
+        read_csv(spark, str(path), KEYED, line_per_row=True)
+
+
 def test_unfinished_load_is_ignored_and_a_finished_one_is_kept(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     for version in (1, 2):

@@ -1,11 +1,12 @@
-"""Every exact query against its SQL statement, run by DuckDB."""
+"""Every exact query against its SQL statement, run by DuckDB, and the others' columns."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchflow.plans.specs import specified_queries
-from tests.helpers import assert_meets_spec
+from tests.columns import COLUMNS, assert_has_columns
+from tests.helpers import assert_meets_spec, find_query
 
 SLICING_QUERIES = [
     "season_standings",
@@ -19,8 +20,25 @@ SLICING_QUERIES = [
     "fixture_scoring_records",
     "build_prematch_feature_table",
     "stream_team_form",
+    "attach_season_ranks",
+    "season_rank_changes",
+    "build_feature_table",
+    "rank_leak_audit",
+    "refresh_features_after_updates",
+    "stream_standings",
     "describe_features",
 ]
+# These take long, so the tests of what they compute check their columns too.
+SLOW_QUERIES = {
+    "cross_validate_models",
+    "fit_gradient_boosting",
+    "fit_random_forest",
+    "holdout_betting_returns",
+    "predict_holdout",
+    "run_all_stages",
+    "train_outcome_model",
+    "update_retrain_predict",
+}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
@@ -41,3 +59,11 @@ def test_query_returns_what_its_statement_does(comparisons, name):
 @pytest.mark.parametrize("name", SLICING_QUERIES)
 def test_with_groups_cut_into_slices(spark, awkward_dir, sliced, name):
     assert_meets_spec(spark, name, awkward_dir)
+
+
+def test_queries_without_a_statement_keep_their_columns(spark, small_dir):
+    def check(name):
+        assert_has_columns(find_query(name)(spark, small_dir), name)
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(check, sorted(COLUMNS.keys() - SLOW_QUERIES)))

@@ -9,10 +9,19 @@ from matchflow.plans.specs import sql_for
 from matchflow.schemas import TABLES
 from matchflow.streaming import betting, form, ingest, scoring, standings
 from matchflow.streaming.runner import Pace
-from tests.helpers import assert_same_rows, run_sql, table_rows, write_file
+from tests.awkward import START
+from tests.helpers import assert_same_rows, run_sql, table_rows, write_file, write_tables
 from tests.pages import read_pages
 
 
+def replay_last_batch(output):
+    """Without its commit, a batch counts as cut off after writing, and runs again."""
+    commits = output / "checkpoint" / "commits"
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink()
+
+
 @pytest.fixture
 def feed(tmp_path):
     def run(folder, name, start):
@@ -22,9 +31,7 @@ def feed(tmp_path):
         for no in (0, 1):
             write_file(inbox / f"{no}.parquet", TABLES[name], rows[no::3])
         start(str(inbox), str(output), Pace(files_per_batch=1)).awaitTermination()
-        # Without its commit, the second batch counts as cut off after writing, and runs again.
-        for commit in ("1", ".1.crc"):
-            (output / "checkpoint" / "commits" / commit).unlink()
+        replay_last_batch(output)
         write_file(inbox / "2.parquet", TABLES[name], rows[2::3])
         start(str(inbox), str(output), Pace(files_per_batch=1)).awaitTermination()
         return str(output)
@@ -68,6 +75,52 @@ def test_betting_returns(spark, awkward_dir, feed):
     assert_same_rows(returns, run_sql(sql_for("betting_returns"), awkward_dir))
 
 
+def test_returns_follow_an_archive_that_changes_after_the_picks(spark, tmp_path):
+    picks = [(no, no, "early", 2, START) for no in (1, 2, 3)]
+
+    def play(scores, arriving=()):
+        matches = [
+            (no, "north", 2020, START.date(), "Ash", "Elm", *score, 2.0, 3.0, 4.0)
+            for no, score in scores.items()
+        ]
+        folder = write_tables(tmp_path, match_results=matches, model_picks=picks)
+        if arriving:
+            write_file(tmp_path / f"inbox/{len(picks)}.parquet", TABLES["model_picks"], arriving)
+        paths = (f"{folder}/{name}" for name in ("inbox", "match_results.parquet", "out"))
+        betting.follow_picks(spark, *paths).awaitTermination()
+        returns = betting.read_returns(spark, f"{folder}/out")
+        assert_same_rows(returns, run_sql(sql_for("betting_returns"), folder))
+
+    play({1: (0, 1), 2: (None, None), 3: (None, None)}, picks)
+    picks.append((4, 2, "early", 0, START))
+    play({1: (0, 1), 2: (1, 0), 3: (2, 0)}, picks[-1:])
+    replay_last_batch(tmp_path / "out")
+    play({2: (1, 1), 3: (2, 0)})
+
+
+def test_ledger_of_interleaved_picks_and_results(spark, awkward_dir, tmp_path):
+    names, output = ("model_picks", "result_updates"), tmp_path / "output"
+    for name in names:
+        (tmp_path / name).mkdir()
+    paths = [*(str(tmp_path / name) for name in names), f"{awkward_dir}/match_results.parquet"]
+    for arrivals in ([(names[0], 1)], [(names[1], 1)], [(names[0], 0), (names[1], 0)]):
+        for name, half in arrivals:
+            rows = table_rows(awkward_dir, name)[half::2]
+            write_file(tmp_path / name / f"{half}.parquet", TABLES[name], rows)
+        betting.follow_bets(spark, *paths, str(output)).awaitTermination()
+        replay_last_batch(output)
+    expected = run_sql(sql_for("stream_bet_ledger"), awkward_dir)
+    assert set(expected["status"].to_pylist()) == {"void", "open", "won", "lost"}
+    assert_same_rows(betting.read_ledger(spark, str(output)), expected)
+    totals = f"""
+        SELECT model_name, count(*), count(*) FILTER (status = 'won'), sum(payout)
+        FROM ({sql_for("stream_bet_ledger")}) WHERE payout IS NOT NULL GROUP BY model_name
+    """
+    returns = betting.read_returns(spark, str(output))
+    booked = returns.select("model_name", "bets", "bets_won", "payout")
+    assert_same_rows(booked, run_sql(totals, awkward_dir))
+
+
 def test_scoring(spark, awkward_dir, feed):
     def start(inbox, *rest):
         model = f"{awkward_dir}/model_weights.parquet"

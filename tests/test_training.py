@@ -3,15 +3,16 @@ import pytest
 
 from matchflow import cli
 from matchflow.jobs import all_stages
-from matchflow.jobs.train import train_outcome_model
 from matchflow.learning.comparison import MODEL_NAMES
+from matchflow.learning.design import ALL_INPUTS, design_matrix, scaled_split
 from matchflow.learning.linear_model import LinearModel
-from matchflow.learning.trees import fit_gradient_boosting, fit_random_forest
+from matchflow.learning.logistic import fit_logistic
+from matchflow.learning.trees import BOOSTING, fit_gradient_boosting, fit_random_forest
 from matchflow.plans import learning
 from matchflow.plans.inputs import training_table
 from matchflow.sources.tables import small_table
-from matchflow.sources.text_files import write_csv
-from tests.helpers import rows_of, table_rows
+from tests.columns import assert_has_columns
+from tests.helpers import assert_same_rows, rows_of, table_rows, write_tables
 from tests.pages import current_rows
 from tests.slow_models import PROBABILITIES, by_match, design_frame
 
@@ -36,19 +37,80 @@ def test_trees_learn_a_rule_in_which_every_class_wins_somewhere(spark, fit, clas
     assert fit(rows, ["x", "constant"]).predict(rows).where("prediction != label").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["fit_random_forest", "fit_gradient_boosting"])
+def test_trees_beat_the_home_pick_clearly_on_many_matches(spark, large_dir, name):
+    result = getattr(learning, name)(spark, large_dir)
+    assert_has_columns(result, name)
+    result = by_match(result)
+    assert len(result) >= 5_000
+    assert (result.prediction == result.label).mean() >= (result.label == 2).mean() + 0.03
+
+
+def test_a_forest_depends_on_its_rows_alone(spark, small_dir):
+    rows = design_matrix(training_table(spark, small_dir))
+    layouts = rows, rows.orderBy("h_odd").repartition(13)
+    forests = (fit_random_forest(layout, ALL_INPUTS, numTrees=10) for layout in layouts)
+    assert_same_rows(*(forest.predict(rows).select("match_id", "p_home") for forest in forests))
+
+
+def test_the_selected_inputs_lose_little_accuracy(spark, large_dir):
+    report = learning.select_features_rfe(spark, large_dir)
+    selected = [row.feature for row in report.where("selected").collect()]
+    train, test = scaled_split(design_matrix(training_table(spark, large_dir)), ALL_INPUTS)
+    of_all, of_selected = (
+        fit_logistic(train, inputs).predict(test).selectExpr("avg(int(prediction = label))").first()
+        for inputs in (ALL_INPUTS, selected)
+    )
+    assert of_selected[0] >= of_all[0] - 0.03
+
+
+def test_every_family_is_validated_on_the_same_folds(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(BOOSTING, "maxIter", 3)
+    result = learning.cross_validate_models(spark, small_dir)
+    assert_has_columns(result, "cross_validate_models")
+    assert result.count() == 20 and result.select("fold_no", "fold_rows").distinct().count() == 5
+
+
+def test_held_out_returns_add_up_from_the_written_ledger(spark, data_dir):
+    result = learning.holdout_betting_returns(spark, data_dir)
+    assert_has_columns(result, "holdout_betting_returns")
+    reports = result.inputFiles()[0].rsplit("/", 2)[0]
+    assert spark.read.parquet(f"{reports}/classification_report").count() == 20
+    ledger, design = spark.read.parquet(f"{reports}/test_predictions"), design_frame(data_dir)
+    test = design[design.is_test]
+    odds = np.choose(test.label, [test.d_odd, test.a_odd, test.h_odd]).clip(0)
+    expected = []
+    for name in MODEL_NAMES:
+        won = by_match(ledger.where(f"model_name = '{name}'")).prediction == test.label
+        assert won.mean() > bar_for(name, test.label)
+        counts = len(design) - len(test), len(test), int(won.sum())
+        staked, paid = 100.0 * len(test), round(100 * float(odds[won].sum()), 2)
+        money = staked, paid, paid - staked, round(100 * (paid - staked) / staked, 2)
+        expected.append((name, *counts, won.mean(), (test.label == 2).mean(), *money))
+    assert_same_rows(result, expected)
+
+
+def test_nothing_is_bet_while_one_side_of_the_split_is_empty(spark, small_dir, tmp_path):
+    folder = write_tables(tmp_path, training_matches=table_rows(small_dir, "training_matches")[:1])
+    assert learning.holdout_betting_returns(spark, folder).isEmpty()
+
+
 def test_four_models_predict_every_held_out_match(spark, data_dir):
     held_out = design_frame(data_dir).query("is_test")
-    result = by_match(learning.predict_holdout(spark, data_dir))
+    result = learning.predict_holdout(spark, data_dir)
+    assert_has_columns(result, "predict_holdout")
+    result = by_match(result)
     odds = np.choose(held_out.label, [held_out.d_odd, held_out.a_odd, held_out.h_odd])
     np.testing.assert_array_equal(result.winning_odd.fillna(-33), odds)
     for name in MODEL_NAMES:
         assert (result[f"pred_{name}"] == held_out.label).mean() > bar_for(name, held_out.label)
 
 
-def test_training_run_writes_reports_that_agree_with_its_summary(spark, data_dir, tmp_path):
-    features, reports, model = (str(tmp_path / name) for name in ("features", "reports", "model"))
-    write_csv(training_table(spark, data_dir), features)
-    summary = train_outcome_model(spark, features, reports, model).collect()
+def test_training_run_writes_reports_that_agree_with_its_summary(spark, data_dir):
+    result = learning.train_outcome_model(spark, data_dir)
+    assert_has_columns(result, "train_outcome_model")
+    folder = result.inputFiles()[0].rsplit("/", 3)[0]
+    summary, reports, model = result.collect(), f"{folder}/reports", f"{folder}/model"
     design = design_frame(data_dir)
     train = design[~design.is_test]
 
@@ -102,3 +164,15 @@ def test_a_broken_run_resumes_at_its_unfinished_stage(spark, small_dir, tmp_path
         "train": (clean, clean, pytest.approx((held_out.prediction == held_out.label).mean())),
     }
     assert len(LinearModel.load(spark, f"{output}/model").features) == 13
+    with pytest.raises(ValueError, match="other pages"):
+        others = write_tables(tmp_path / "others", result_pages=stored[:3])
+        all_stages.run_all_stages(spark, f"{others}/result_pages.parquet", output)
+
+
+def test_a_whole_run_on_many_pages_beats_the_home_pick(spark, large_dir):
+    receipts = learning.run_all_stages(spark, large_dir)
+    assert_has_columns(receipts, "run_all_stages")
+    folder = receipts.inputFiles()[0].rsplit("/", 3)[0]
+    labels = by_match(spark.read.parquet(f"{folder}/holdout_predictions")).label
+    assert len(labels) >= 2_000
+    assert receipts.where("stage = 'train'").first().accuracy > (labels == 2).mean()
