@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchflow.functions.arrays import indexes, let
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,19 +31,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it.
-
-    Without this, an array that is indexed inside a lambda is built anew for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def indexes(count: Column) -> Column:
-    """The numbers from 0 up to ``count``, exclusive; none unless it is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by an associative function."""
 

@@ -9,7 +9,8 @@ the words around it and compared exactly, so a hash collision cannot mark anythi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import document_text, find_all, indexes, let, lower_ascii
+from matchflow.functions.arrays import indexes, let
+from matchflow.llm.columns import document_text, find_all, lower_ascii
 from matchflow.llm.frames import broadcast_if_few, document_key, packed
 from matchflow.sources.workspace import materialize
 

@@ -9,7 +9,8 @@ each paragraph and each line is looked up as an entire text too.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import document_text, let
+from matchflow.functions.arrays import let
+from matchflow.llm.columns import document_text
 from matchflow.llm.frames import broadcast_if_few, document_key
 from matchflow.llm.license_texts import known_texts
 from matchflow.sources.tables import small_table

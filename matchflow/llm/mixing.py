@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import WORD, count_all, document_text, find_all, let
+from matchflow.functions.arrays import let, part
+from matchflow.llm.columns import WORD, count_all, document_text, find_all
 from matchflow.llm.frames import document_key, one_row_per_key, packed
 from matchflow.llm.kernels import draws
 from matchflow.sources.tables import small_table
@@ -42,7 +43,7 @@ def capped_shares(total: float, weights: Sequence[float], caps: Sequence[float])
 
 
 def _cut_out(words: Column, piece: Column) -> Column:
-    return F.transform(F.sequence(piece["start"], piece["end"] - 1), lambda at: words[at])
+    return part(words, piece["start"], piece["end"])
 
 
 @dataclass(frozen=True)

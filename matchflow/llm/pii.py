@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import document_text, find_all, let
+from matchflow.functions.arrays import let
+from matchflow.llm.columns import document_text, find_all
 from matchflow.llm.frames import document_key
 from matchflow.llm.pii_mentions import FORMATS, IDENTIFIER, mentions
 from matchflow.sources.workspace import materialize

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import find_all, let, running
+from matchflow.functions.arrays import let
+from matchflow.llm.columns import find_all, running
 
 #: The kind of a mention that has none of the known formats.
 IDENTIFIER = "identifier"

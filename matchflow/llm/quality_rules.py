@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import WORD, count_all, document_text, find_all, indexes, let
+from matchflow.functions.arrays import indexes, let
+from matchflow.llm.columns import WORD, count_all, document_text, find_all
 from matchflow.llm.frames import with_fields
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
