@@ -10,7 +10,7 @@ from matchflow.sources.tables import small_table
 
 SALT = "_salt"
 MAX_GROUP_ROWS_SETTING = "spark.matchflow.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 Crowding = Mapping[tuple[str, ...], Mapping[int, int]]
 
