@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from matchflow.operators.groups import Groups
 from matchflow.operators.partitioning import MAX_GROUP_ROWS_SETTING
 from matchflow.session import session_builder
 from tests import awkward
@@ -61,8 +62,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def sliced(configure):
+def sliced(configure, monkeypatch):
     """Make any group of more than a few rows count as crowded, and really cut it up."""
+    # So low a limit would call for hundreds of slices, each of them a task and a file.
+    monkeypatch.setattr(Groups, "slices", 8)
     configure(MAX_GROUP_ROWS_SETTING, 6)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
