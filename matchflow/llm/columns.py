@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.arrays import indexes, let
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: A run of anything but ASCII white space, which is all that Java counts as white space here.
+WORD = r"\S+"
 
 
 def document_text() -> Column:

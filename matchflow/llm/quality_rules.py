@@ -14,10 +14,9 @@ from matchflow.llm.frames import with_fields
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
-_SYMBOL = r"[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
+_MENU_SEPARATORS = "|>/»·›•"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
-_NOISE = rf"[!?]{{2,}}|{_SYMBOL}+"
-_MENU_SEPARATOR = r"\s[|>»›·•/]\s"
 _REPEAT_WINDOW = 3
 
 # What the links of a site's menus and pagers commonly say.
@@ -79,20 +78,24 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first of :data:`LINE_RULES` that the line breaks; null for a good or blank line."""
     n_words = count_all(line, WORD)
     is_short = F.length(line) <= rules.max_boilerplate_chars
-    is_label = is_short & line.rlike(rf"^\P{{L}}*+{_any_of(rules.menu_labels)}\P{{L}}*+$")
+    is_label = line.rlike(rf"^\P{{L}}*+{_any_of(rules.menu_labels)}\P{{L}}*+$")
+    has_phrase = line.rlike(rf"\b{_any_of(rules.boilerplate_phrases)}")
+    ends_a_sentence = line.endswith(".") | line.rlike(_SENTENCE_END)
     is_menu = let(
-        count_all(line, _MENU_SEPARATOR),
+        count_all(line, rf"\s[{_MENU_SEPARATORS}]\s"),
         lambda bars: (bars > 1) & (n_words - bars <= (bars + 1) * rules.max_menu_entry_words),
     )
     is_noisy = let(
-        count_all(line, _NOISE),
+        count_all(line, f"[!?]{{2,}}|[{_SYMBOLS}]+"),
         lambda runs: (runs > 1) & (runs > n_words * rules.max_noise_per_word),
     )
-    return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_label | is_menu, "navigation")
-        .when(is_short & line.rlike(rf"\b{_any_of(rules.boilerplate_phrases)}"), "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+    # One quick search spares most lines the counting of separators and symbols.
+    return let(
+        line.rlike(f"[!?{_SYMBOLS}{_MENU_SEPARATORS}]"),
+        lambda has_marks: F.when(~line.rlike(WORD), None)
+        .when((is_short & is_label) | (has_marks & is_menu), "navigation")
+        .when(is_short & has_phrase, "boilerplate")
+        .when(~ends_a_sentence | (has_marks & is_noisy), "punctuation"),
     )
 
 
@@ -131,7 +134,7 @@ def _base_counts(text: Column) -> Column:
         lambda words: F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-            count_all(text, _SYMBOL).alias("n_symbols"),
+            count_all(text, f"[{_SYMBOLS}]").alias("n_symbols"),
             duplicate_lines.cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
         ),
