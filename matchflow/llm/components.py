@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.llm.frames import attach
 from matchflow.llm.kernels import forests
 from matchflow.sources.workspace import materialize
 
@@ -33,13 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     without nulls. Each task first reduces its own links to stars, so the pairs of a dense group
     are never shuffled. Then two steps alternate until only stars are left, as in Kiveris et al.
     (2014): edges are lifted to their parent's least parent, and the parents of one node are
-    joined to each other. The passes grow with the logarithm of the longest path. The centre of a
-    large star meets its edges only in partial aggregates and in a join that Spark can split.
+    joined to each other. The passes grow with the logarithm of the longest path. The edges of a
+    large star are never gathered at its centre.
     """
     edges = _contract(links.select("node", "partners"))
     while True:
         nodes = materialize(_describe_nodes(edges))
         if nodes.where("unsettled").isEmpty():
             return nodes.select("node", "root")
-        lifted = edges.join(nodes.select(F.col("node").alias("parent"), "root"), "parent")
+        lifted = attach(edges, nodes.select(F.col("node").alias("parent"), "root"), "parent")
         edges = _contract(lifted.groupBy("node").agg(F.collect_set("root").alias("partners")))

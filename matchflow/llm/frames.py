@@ -1,4 +1,4 @@
-"""Adding results to documents, and telling documents apart whatever their ids are."""
+"""Telling documents apart whatever their ids are, and adding or joining results to them."""
 
 import uuid
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.columns import document_text
+from matchflow.operators.groups import Groups
 
 MAX_BROADCAST_ROWS_SETTING = "spark.matchflow.llm.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -45,6 +46,14 @@ def one_row_per_key(rows: DataFrame, repeated_keys: DataFrame) -> DataFrame:
     return rows.join(repeated_keys, "key", "left_anti").unionByName(thinned)
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table with one row per key, where one key may hold any share of the ``rows``.
+
+    The rows of such a key are not shuffled: its row of the table is sent to them instead.
+    """
+    return Groups.of(rows, [key]).join(table).rows
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark rows of a bounded width for broadcasting, if a count shows that they are few."""
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.arrays import let
 from matchflow.llm.columns import document_text, find_all
-from matchflow.llm.frames import document_key
+from matchflow.llm.frames import attach, document_key
 from matchflow.llm.pii_mentions import FORMATS, IDENTIFIER, mentions
 from matchflow.sources.workspace import materialize
 
@@ -58,7 +58,7 @@ def _trusted_patterns(
 ) -> DataFrame:
     # One imagined miss keeps a pattern with few values from looking certain.
     confidence = F.round(F.sum("confidence") / (F.count("*") + 1), 9).alias("confidence")
-    scored = edges.join(values, "value", "left").groupBy("pattern")
+    scored = attach(edges, values, "value").groupBy("pattern")
     scored = scored.agg(F.count("confidence").alias("support"), confidence)
     return scored.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
 
@@ -69,7 +69,7 @@ def _best(values: DataFrame) -> DataFrame:
 
 def _spans(found: DataFrame, values: DataFrame) -> DataFrame:
     mentioned = found.select("key", F.inline("mentions"))
-    confirmed = mentioned.join(values, "value", "left_semi")
+    confirmed = attach(mentioned, values, "value").where("confidence IS NOT NULL")
     span = F.struct("kind", "start", "end").alias("span")
     ordered = F.collect_set(F.struct(F.array_position(F.lit(KINDS), F.col("kind")), span))
     per_text = confirmed.groupBy("key").agg(F.sort_array(ordered)["span"].alias("spans"))
@@ -112,5 +112,6 @@ def find_personal_data(
         patterns = materialize(_trusted_patterns(edges, values, min_support, min_confidence))
         if patterns.isEmpty():
             break
-        values = _best(values.union(edges.join(patterns, "pattern").select("value", "confidence")))
+        extracted = attach(edges, patterns, "pattern").where("confidence IS NOT NULL")
+        values = _best(values.union(extracted.select("value", "confidence")))
     return PersonalData(_spans(found, values), patterns, values)

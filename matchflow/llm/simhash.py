@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.columns import document_text
 from matchflow.llm.components import connected_components
-from matchflow.llm.frames import document_key, one_row_per_key, packed
+from matchflow.llm.frames import attach, document_key, one_row_per_key, packed
 from matchflow.llm.kernels import fingerprints
 from matchflow.sources.workspace import materialize
 
@@ -75,7 +75,8 @@ def hamming_links(
 
     Every close pair appears at least once, in one direction or both. ``segments``, by default
     the cheapest number for the table's size, and ``block_size`` only divide the work: a bucket
-    larger than a block is cut into slices, as are its probes, and each two slices meet apart.
+    larger than a block is dealt into slices of about that size, its probes into as many, and
+    each two slices meet apart.
     """
     if not 0 <= max_distance < _BITS or not 2 <= (segments or 2) <= _BITS:
         raise ValueError("max_distance must lie between 0 and 63, and segments between 2 and 64.")
@@ -123,9 +124,8 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     roots = connected_components(hamming_links(nodes.select("node"), max_distance))
     firsts = roots.join(nodes, "node").groupBy("root").agg(F.min("first").alias("first_linked"))
     keeper = F.coalesce("first_linked", "first")["key"].alias("keeper")
-    classes = nodes.join(roots.join(firsts, "root"), "node", "left").select("node", keeper)
-    # With plain tables on both sides, Spark can split the join at a much copied fingerprint.
-    return signed.join(materialize(classes), "node")
+    classes = nodes.join(attach(roots, firsts, "root"), "node", "left").select("node", keeper)
+    return attach(signed, materialize(classes), "node")
 
 
 def near_duplicate_classes(

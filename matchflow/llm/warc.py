@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from matchflow.llm.frames import attach
 from matchflow.llm.kernels import archives
 from matchflow.sources.filesystem import qualified
 from matchflow.sources.workspace import materialize
@@ -70,7 +71,7 @@ class Archive:
         needed = holders.join(entries.select("payload_digest").distinct(), "payload_digest")
         payloads = self.records(materialize(needed.select("entry.*")))
         html = payloads.select("payload_digest", F.col("payload").cast("string").alias("html"))
-        pages = entries.select("page_id", "url", "payload_digest").join(html, "payload_digest")
+        pages = attach(entries.select("page_id", "url", "payload_digest"), html, "payload_digest")
         return pages.drop("payload_digest")
 
 
@@ -80,8 +81,9 @@ def _revisits(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
     digests = materialize(large.select("key", "page_id", "url", "payload_digest"))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first")
     groups = digests.groupBy("payload_digest").agg(first, F.count("*").alias("pages"))
-    repeated = materialize(groups.where((F.col("pages") > 1) & F.col("first").isNotNull()))
-    later = digests.join(repeated, "payload_digest").where("NOT page_id <=> first.page_id")
+    repeated = materialize(groups.where(F.col("pages") > 1))
+    copies = attach(digests, repeated, "payload_digest").where("first IS NOT NULL")
+    later = copies.where("NOT page_id <=> first.page_id")
     return materialize(later.select("key", "first.*").toDF("key", *_REFERS_TO).distinct())
 
 

@@ -4,11 +4,13 @@ import pytest
 from matchflow.llm.frames import MAX_BROADCAST_ROWS_SETTING
 from matchflow.llm.specs import sql_for
 from matchflow.llm.tables import SCHEMAS
+from matchflow.operators.partitioning import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Broadcast nothing by its size, and keep shuffled rows in separate tasks."""
+    """Broadcast nothing by its size, split even small groups, and keep their tasks apart."""
+    configure(MAX_GROUP_ROWS_SETTING, 20)
     configure(MAX_BROADCAST_ROWS_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
