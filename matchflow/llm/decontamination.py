@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.arrays import indexes, let
 from matchflow.llm.columns import document_text, find_all, lower_ascii
-from matchflow.llm.frames import broadcast_if_few, document_key, packed
+from matchflow.llm.frames import attach, document_key, packed
 from matchflow.sources.workspace import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSITION_BITS = 32
+# At most a million slots of 64 bits, which pass 1% of the misses at five million fingerprints.
+_FILTER_SLOT_BITS = 20
 
 
 def _words() -> Column:
@@ -83,10 +85,25 @@ def _item_fingerprints(windows: DataFrame, spans: list[int], gram: int) -> DataF
     return marked.groupBy(_fingerprint(F.col("mark"))).agg(F.collect_set(extent).alias("extents"))
 
 
-def _scan(documents: DataFrame, windows: DataFrame, span: int, gram: int) -> DataFrame:
-    """In one pass: every fingerprint hit with its ``context``, and a ``first`` row per text."""
-    spans = sorted(row["span"] for row in windows.select("span").distinct().collect()) or [span]
-    fingerprints = broadcast_if_few(materialize(_item_fingerprints(windows, spans, gram)))
+def _filter_entry(fingerprint: Column) -> list[Column]:
+    """The ``slot`` of a fingerprint in a blocked Bloom filter, and the ``bits`` it sets there."""
+    hashed, one = F.xxhash64(fingerprint), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    slot = F.shiftrightunsigned(hashed, 64 - _FILTER_SLOT_BITS)
+    return [slot.alias("slot"), first.bitwiseOR(second).bitwiseOR(third).alias("bits")]
+
+
+def _scan(
+    documents: DataFrame, fingerprints: DataFrame, spans: list[int], span: int, gram: int
+) -> DataFrame:
+    """In one pass: every likely hit with its ``context``, and a ``first`` row for each text.
+
+    A filter of a fixed size stands in for the items' fingerprints, so that this pass has no
+    shuffle however large the benchmark is.
+    """
+    entries = fingerprints.select(*_filter_entry(F.col("fingerprint")))
+    bloom = F.broadcast(entries.groupBy("slot").agg(F.bit_or("bits").alias("set_bits")))
     words, position = F.col("words"), _position(F.col("mark"))
     marks = (
         documents.select(document_key().alias("key"), _words().alias("words"))
@@ -101,10 +118,12 @@ def _scan(documents: DataFrame, windows: DataFrame, span: int, gram: int) -> Dat
         _fingerprint(F.col("mark")),
         position.alias("position"),
         context.alias("context"),
+        *_filter_entry(_fingerprint(F.col("mark"))),
     )
-    is_hit = F.col("extents").isNotNull()
-    found = probes.join(fingerprints, "fingerprint", "left").where(is_hit | F.col("first"))
-    return found.withColumn("context", F.when(is_hit, F.col("context"))).drop("fingerprint")
+    is_likely = F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits")
+    found = probes.join(bloom, "slot", "left").where(is_likely | F.col("first"))
+    kept = ("key", "n_words", "first", "fingerprint", "position")
+    return found.select(*kept, F.when(is_likely, F.col("context")).alias("context"))
 
 
 def _extend(hits: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
@@ -119,7 +138,8 @@ def _extend(hits: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
     )
     positions = F.transform(F.collect_set("range"), lambda r: F.sequence(r["start"], r["end"] - 1))
     return (
-        candidates.join(windows, "window")
+        attach(candidates, windows, "window")
+        .where("item_ids IS NOT NULL")
         .groupBy("key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(positions))).alias("hit"),
@@ -143,8 +163,11 @@ def _overlaps(
     if not 1 <= gram <= span:
         raise ValueError("gram_words must lie between 1 and span_words.")
     windows = materialize(_item_windows(benchmark, span))
-    scanned = materialize(_scan(documents, windows, span, gram))
-    return scanned.where("first").select("key", "n_words"), _extend(scanned, windows, span - gram)
+    spans = sorted(row["span"] for row in windows.select("span").distinct().collect()) or [span]
+    fingerprints = materialize(_item_fingerprints(windows, spans, gram))
+    scanned = materialize(_scan(documents, fingerprints, spans, span, gram))
+    hits = attach(scanned.where("context IS NOT NULL"), fingerprints, "fingerprint")
+    return scanned.where("first").select("key", "n_words"), _extend(hits, windows, span - gram)
 
 
 def find_contamination(
