@@ -56,9 +56,10 @@ def test_query_returns_what_its_statement_does(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", SLICING_QUERIES)
-def test_with_groups_cut_into_slices(spark, awkward_dir, sliced, name):
-    assert_meets_spec(spark, name, awkward_dir)
+def test_with_groups_cut_into_slices(spark, awkward_dir, sliced):
+    with ThreadPoolExecutor(5) as pool:
+        runs = {q: pool.submit(assert_meets_spec, spark, q, awkward_dir) for q in SLICING_QUERIES}
+    assert not {name: run.exception() for name, run in runs.items() if run.exception()}
 
 
 def test_queries_without_a_statement_keep_their_columns(spark, small_dir):

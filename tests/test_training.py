@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -17,6 +19,16 @@ from tests.pages import current_rows
 from tests.slow_models import PROBABILITIES, by_match, design_frame
 
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, large_dir):
+    """The long training runs, all at once: their hundreds of small passes leave most cores idle."""
+    on_large = ["fit_gradient_boosting", "fit_random_forest", "run_all_stages"]
+    others = ["train_outcome_model", "predict_holdout", "holdout_betting_returns"]
+    folders = dict.fromkeys(on_large, large_dir) | dict.fromkeys(others, data_dir)
+    with ThreadPoolExecutor(len(folders)) as pool:
+        return {q: pool.submit(getattr(learning, q), spark, path) for q, path in folders.items()}
+
+
 def bar_for(name, labels):
     return 0.36 if name == "knn" else (labels == 2).mean()
 
@@ -38,8 +50,8 @@ def test_trees_learn_a_rule_in_which_every_class_wins_somewhere(spark, fit, clas
 
 
 @pytest.mark.parametrize("name", ["fit_random_forest", "fit_gradient_boosting"])
-def test_trees_beat_the_home_pick_clearly_on_many_matches(spark, large_dir, name):
-    result = getattr(learning, name)(spark, large_dir)
+def test_trees_beat_the_home_pick_clearly_on_many_matches(runs, name):
+    result = runs[name].result()
     assert_has_columns(result, name)
     result = by_match(result)
     assert len(result) >= 5_000
@@ -71,8 +83,8 @@ def test_every_family_is_validated_on_the_same_folds(spark, small_dir, monkeypat
     assert result.count() == 20 and result.select("fold_no", "fold_rows").distinct().count() == 5
 
 
-def test_held_out_returns_add_up_from_the_written_ledger(spark, data_dir):
-    result = learning.holdout_betting_returns(spark, data_dir)
+def test_held_out_returns_add_up_from_the_written_ledger(spark, data_dir, runs):
+    result = runs["holdout_betting_returns"].result()
     assert_has_columns(result, "holdout_betting_returns")
     reports = result.inputFiles()[0].rsplit("/", 2)[0]
     assert spark.read.parquet(f"{reports}/classification_report").count() == 20
@@ -95,9 +107,9 @@ def test_nothing_is_bet_while_one_side_of_the_split_is_empty(spark, small_dir, t
     assert learning.holdout_betting_returns(spark, folder).isEmpty()
 
 
-def test_four_models_predict_every_held_out_match(spark, data_dir):
+def test_four_models_predict_every_held_out_match(data_dir, runs):
     held_out = design_frame(data_dir).query("is_test")
-    result = learning.predict_holdout(spark, data_dir)
+    result = runs["predict_holdout"].result()
     assert_has_columns(result, "predict_holdout")
     result = by_match(result)
     odds = np.choose(held_out.label, [held_out.d_odd, held_out.a_odd, held_out.h_odd])
@@ -106,8 +118,8 @@ def test_four_models_predict_every_held_out_match(spark, data_dir):
         assert (result[f"pred_{name}"] == held_out.label).mean() > bar_for(name, held_out.label)
 
 
-def test_training_run_writes_reports_that_agree_with_its_summary(spark, data_dir):
-    result = learning.train_outcome_model(spark, data_dir)
+def test_training_run_writes_reports_that_agree_with_its_summary(spark, data_dir, runs):
+    result = runs["train_outcome_model"].result()
     assert_has_columns(result, "train_outcome_model")
     folder = result.inputFiles()[0].rsplit("/", 3)[0]
     summary, reports, model = result.collect(), f"{folder}/reports", f"{folder}/model"
@@ -169,8 +181,8 @@ def test_a_broken_run_resumes_at_its_unfinished_stage(spark, small_dir, tmp_path
         all_stages.run_all_stages(spark, f"{others}/result_pages.parquet", output)
 
 
-def test_a_whole_run_on_many_pages_beats_the_home_pick(spark, large_dir):
-    receipts = learning.run_all_stages(spark, large_dir)
+def test_a_whole_run_on_many_pages_beats_the_home_pick(spark, runs):
+    receipts = runs["run_all_stages"].result()
     assert_has_columns(receipts, "run_all_stages")
     folder = receipts.inputFiles()[0].rsplit("/", 3)[0]
     labels = by_match(spark.read.parquet(f"{folder}/holdout_predictions")).label
