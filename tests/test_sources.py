@@ -94,10 +94,11 @@ def rows_scanned(rows, folder):
 
 
 def test_a_lookup_reads_little_beyond_its_own_bucket(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.enabled", False)
-    configure("spark.sql.maxMetadataStringLength", 1_000)
     table = UpsertTable(spark, str(tmp_path), KEYED, ["key"])
     table.upsert(spark.range(800_000).selectExpr("0 season", "string(id) key", "id version"))
+    # Writing needs adaptive execution to group the buckets, but it would hide the scans below.
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.maxMetadataStringLength", 1_000)
     found = table.read(small_table(spark, [("77",)], "key string"))
     assert 0 < rows_scanned(found, str(tmp_path)) <= 40_000
     assert rows_of(found) == [(0, "77", 77)]
