@@ -3,7 +3,8 @@
 Values of a known format are the seeds. The words around their mentions become patterns, such as
 ``call me at _``. A pattern is as reliable as the values that it extracts, and a value as its
 best pattern. Scoring the two in turn, as in Agichtein and Gravano (2000), reaches identifiers
-that no format describes. Only mentions are shuffled, never texts.
+that no format describes. Patterns of everyday words, such as ``of _``, meet personal data by
+chance alone and are set aside first. Only mentions and word counts are shuffled, never texts.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,11 @@ from matchflow.sources.workspace import materialize
 
 KINDS = [*FORMATS, IDENTIFIER]
 
+_CONTEXT_WORD = r"\p{L}+"
+_PATTERNS_PER_MENTION = 4
+# Minus the logarithm of the chance that luck makes a pattern look telling: three in ten million.
+_MIN_SURPRISE = 15
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -49,10 +55,37 @@ def _patterns_around(before: Column, after: Column) -> Column:
         )
         return F.transform(complete, lambda parts: F.array_join(parts, " "))
 
-    left, right = (find_all(F.lower(side), r"\p{L}+") for side in (before, after))
+    left, right = (find_all(F.lower(side), _CONTEXT_WORD) for side in (before, after))
     return let(F.reverse(left), lambda nearest: let(right, lambda words: phrases(nearest, words)))
 
 
+def _word_counts(documents: DataFrame) -> DataFrame:
+    words = documents.select(F.explode(find_all(document_text(), _CONTEXT_WORD)).alias("word"))
+    as_written = words.groupBy("word").count()
+    return as_written.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("uses"))
+
+
+def _telling_edges(
+    edges: DataFrame, documents: DataFrame, min_support: int, min_lift: float
+) -> DataFrame:
+    """The edges of the patterns whose words go with identifiers more than other words do."""
+    counts = materialize(_word_counts(documents))
+    all_uses = counts.agg(F.sum("uses")).first()[0] or 1
+    values_per_use = edges.count() / _PATTERNS_PER_MENTION / all_uses
+    n_values, uses = F.col("n_values"), F.col("uses")
+    sized = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
+    word = F.explode(find_all(F.col("pattern"), _CONTEXT_WORD))
+    worded = materialize(sized.where(n_values >= min_support).withColumn("word", word))
+    rarest = attach(worded, counts, "word").groupBy("pattern", "n_values")
+    rarest = rarest.agg(F.coalesce(F.min("uses"), F.lit(0)).alias("uses"))
+    bar = uses * values_per_use * min_lift
+    # The Chernoff bound for a Poisson count whose mean is the bar.
+    surprise = n_values * F.ln(F.try_divide(n_values, bar)) - n_values + bar
+    is_telling = (2 * n_values >= uses) | ((n_values > bar) & (surprise >= _MIN_SURPRISE))
+    telling = materialize(rarest.where(is_telling).select("pattern", "n_values"))
+    return attach(edges, telling, "pattern").where(n_values.isNotNull()).drop("n_values")
+
+
 def _trusted_patterns(
     edges: DataFrame, values: DataFrame, min_support: int, min_confidence: float
 ) -> DataFrame:
@@ -83,6 +116,7 @@ def find_personal_data(
     iterations: int = 3,
     min_support: int = 5,
     min_confidence: float = 0.8,
+    min_lift: float = 3.0,
 ) -> PersonalData:
     """Find e-mail and IP addresses, card and phone numbers, and identifiers used like them.
 
@@ -92,17 +126,23 @@ def find_personal_data(
     nothing. Every mention of a value that is known after the ``iterations`` becomes a span;
     those of the known formats always do.
 
+    A pattern must also be telling. Either it has significantly more values than ``min_lift``
+    times what its rarest word would meet by chance, or one for every second use of that word.
+    This takes a second pass over the texts, which a ``min_lift`` of 0 leaves out with the test.
+
     A null or empty text has no spans, and long texts are searched whole. Rows with null or
     repeated ids are each reported by their own text. Null seeds and other columns are ignored,
     and an empty table gives empty ones.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1.")
+    if iterations < 1 or min_lift < 0:
+        raise ValueError("iterations must be at least 1, and min_lift must not be negative.")
     in_text = mentions(document_text()).alias("mentions")
     found = materialize(documents.select(document_key().alias("key"), in_text))
     mentioned = found.select(F.inline("mentions"))
     pattern = F.explode(_patterns_around(F.col("before"), F.col("after"))).alias("pattern")
     edges = materialize(mentioned.select(pattern, "value").distinct())
+    if min_lift:
+        edges = materialize(_telling_edges(edges, documents, min_support, min_lift))
 
     certain = mentioned.where(F.col("kind") != IDENTIFIER).select("value")
     if seeds is not None:

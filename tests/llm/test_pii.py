@@ -8,7 +8,7 @@ from matchflow.llm.pii import find_personal_data
 from matchflow.llm.queries import personal_data
 from matchflow.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows_of, table_rows
-from tests.llm.corpus import ODD_ROWS, texts, with_clashes
+from tests.llm.corpus import ODD_ROWS, prose, texts, with_clashes
 
 
 def digits(value):
@@ -88,6 +88,20 @@ def test_given_seeds_start_new_patterns_but_copies_prove_nothing(spark):
     assert discovered(found, lines) == {f"AB-{no:05d}" for no in range(12)}
 
 
+def test_everyday_words_start_no_pattern_but_common_cues_do(spark, as_if_large):
+    rng = random.Random(5)
+    lines = [" of ".join(prose(no, 60).split()) + " mobile" * (no % 2) for no in range(600)]
+    for cue, area in (("of", 202), ("mobile", 303)):
+        numbers = [f"+1 {area} 555 {no:04d}" for no in range(30)] + [f"{area}-0199"]
+        lines += [f"{prose(rng.random(), 5)} {cue} {number}" for number in numbers]
+    corpus = texts(spark, list(enumerate(lines)))
+    found = find_personal_data(corpus, iterations=1)
+    assert discovered(found, lines) == {"303-0199"}
+    assert rows_of(found.patterns.select("pattern")) == [("mobile _",)]
+    untested = find_personal_data(corpus, iterations=1, min_lift=0)
+    assert discovered(untested, lines) == {"202-0199", "303-0199"}
+
+
 def test_no_documents_give_no_rows(spark):
     found = find_personal_data(texts(spark, []))
     assert found.spans.isEmpty() and found.patterns.isEmpty() and found.values.isEmpty()
