@@ -11,6 +11,8 @@ from matchflow.functions.arrays import indexes, let
 #: A run of anything but ASCII white space, which is all that Java counts as white space here.
 WORD = r"\S+"
 
+_POSITION_BITS = 32
+
 
 def document_text() -> Column:
     """The ``text`` column, empty where it is null."""
@@ -32,6 +34,26 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def gram_marks(words: Column, gram: int) -> Column:
+    """A mark for each run of ``gram`` words: one number, with the run's hash above its position."""
+
+    def mark(at: Column) -> Column:
+        hashed = F.hash(words[at], *(words[at + n] for n in range(1, gram)))
+        return F.shiftleft(hashed.cast("bigint"), _POSITION_BITS) + at
+
+    return F.transform(indexes(F.size(words) - gram + 1), mark)
+
+
+def mark_hash(mark: Column) -> Column:
+    """The hash in one of the :func:`gram_marks`. Different words may share it."""
+    return F.shiftright(mark, _POSITION_BITS)
+
+
+def mark_position(mark: Column) -> Column:
+    """Where the words of one of the :func:`gram_marks` start, counted from 0."""
+    return mark.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by an associative function."""
 

@@ -3,13 +3,22 @@
 Everything is a column expression on the document's own row, so there is no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.arrays import indexes, let
-from matchflow.llm.columns import WORD, count_all, document_text, find_all
+from matchflow.functions.arrays import let
+from matchflow.llm.columns import (
+    WORD,
+    count_all,
+    document_text,
+    find_all,
+    gram_marks,
+    mark_hash,
+    mark_position,
+)
 from matchflow.llm.frames import with_fields
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
@@ -99,29 +108,33 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
-    windows = F.transform(
-        indexes(F.size(words) - _REPEAT_WINDOW + 1),
-        lambda at: F.concat_ws(" ", *(words[at + n] for n in range(_REPEAT_WINDOW)), at),
-    )
+def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by that key first."""
 
-    def positions(window: Column) -> Column:
-        start = F.substring_index(window, " ", -1).cast("int")
-        return F.sequence(start, start + _REPEAT_WINDOW - 1)
-
-    def covered(ordered: Column) -> Column:
-        repeated = let(
-            F.transform(ordered, lambda window: F.substring_index(window, " ", _REPEAT_WINDOW)),
-            lambda texts: F.filter(
-                ordered,
-                lambda _, at: (texts[at] == F.get(texts, at - 1))
-                | (texts[at] == F.get(texts, at + 1)),
-            ),
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
         )
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), beside_an_equal)
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Only windows that share a hash are spelled out, and their words then decide.
+    """
+
+    def spelled(mark: Column) -> Column:
+        start = mark_position(mark)
+        text = F.concat_ws(" ", *(words[start + n] for n in range(_REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    suspects = _sharing(gram_marks(words, _REPEAT_WINDOW), mark_hash)
+    starts = _sharing(F.transform(suspects, spelled), lambda window: window["text"])["start"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _base_counts(text: Column) -> Column:

@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchflow.llm.columns import gram_marks, mark_hash
 from matchflow.llm.quality_rules import LINE_RULES, QualityRules, apply_quality_rules
 from matchflow.llm.queries import quality_verdicts
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -38,6 +40,16 @@ def test_base_counts_equal_brute_force_on_odd_rows(spark):
     assert result.where("kept AND base_failed").isEmpty()
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    words = F.array(F.sha1(F.col("id").cast("string")), F.lit("b"), F.lit("c"))
+    by_hash = spark.range(400_000).groupBy(mark_hash(gram_marks(words, 3)[0]))
+    windows = by_hash.agg(F.collect_list(F.array_join(words, " ")).alias("windows"))
+    one, other = windows.where("size(windows) = 2").first()["windows"]
+    rows = [(1, f"{one} {other}"), (2, f"{one} x {other} y {one}")]
+    result = apply_quality_rules(texts(spark, rows))
+    assert_same_rows(result.select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_each_line_goes_by_the_first_rule_that_it_breaks(spark):
     verdicts = {
         "Home | News | Sport and games | Contact": "navigation",
