@@ -10,13 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.arrays import indexes, let
-from matchflow.llm.columns import document_text, find_all, lower_ascii
+from matchflow.llm.columns import (
+    document_text,
+    find_all,
+    gram_marks,
+    lower_ascii,
+    mark_hash,
+    mark_position,
+)
 from matchflow.llm.frames import attach, document_key, packed
 from matchflow.sources.workspace import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSITION_BITS = 32
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # At most a million slots of 64 bits, which pass 1% of the misses at five million fingerprints.
 _FILTER_SLOT_BITS = 20
 
@@ -28,29 +34,21 @@ def _words() -> Column:
 def winnow(words: Column, span: int, gram: int) -> Column:
     """The marks of a text: for every ``span`` words, their run of ``gram`` with the least hash.
 
-    A mark is one number with the hash above the position, so the leftmost run wins a tie.
+    A mark has the hash above the position, so the leftmost run wins a tie.
     """
     gram = min(gram, span)
     width = span - gram + 1
 
-    def mark(at: Column) -> Column:
-        hashed = F.hash(*(words[at + n] for n in range(gram)))
-        return F.shiftleft(hashed.cast("bigint"), _POSITION_BITS) + at
-
     def minima(marks: Column) -> Column:
         starts = indexes(F.size(marks) - width + 1)
         return F.transform(starts, lambda at: F.least(*(marks[at + n] for n in range(width))))
 
-    marks = F.transform(indexes(F.size(words) - gram + 1), mark)
+    marks = gram_marks(words, gram)
     return marks if width == 1 else F.array_distinct(let(marks, minima))
 
 
 def _fingerprint(mark: Column) -> Column:
-    return F.shiftright(mark, _POSITION_BITS).alias("fingerprint")
-
-
-def _position(mark: Column) -> Column:
-    return mark.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+    return mark_hash(mark).alias("fingerprint")
 
 
 def _item_windows(benchmark: DataFrame, span: int) -> DataFrame:
@@ -81,7 +79,7 @@ def _item_fingerprints(windows: DataFrame, spans: list[int], gram: int) -> DataF
     words = F.split("window", " ")
     first_marks = (F.when(F.col("span") == span, winnow(words, span, gram)[0]) for span in spans)
     marked = windows.select(F.coalesce(*first_marks).alias("mark"), F.size(words).alias("length"))
-    extent = F.struct(_position(F.col("mark")).alias("lead"), "length")
+    extent = F.struct(mark_position(F.col("mark")).alias("lead"), "length")
     return marked.groupBy(_fingerprint(F.col("mark"))).agg(F.collect_set(extent).alias("extents"))
 
 
@@ -104,7 +102,7 @@ def _scan(
     """
     entries = fingerprints.select(*_filter_entry(F.col("fingerprint")))
     bloom = F.broadcast(entries.groupBy("slot").agg(F.bit_or("bits").alias("set_bits")))
-    words, position = F.col("words"), _position(F.col("mark"))
+    words, position = F.col("words"), mark_position(F.col("mark"))
     marks = (
         documents.select(document_key().alias("key"), _words().alias("words"))
         .withColumn("marks", F.concat(*(winnow(words, each, gram) for each in spans)))
