@@ -43,8 +43,9 @@ def merge_totals(totals: pa.Table) -> pa.Table:
     return pa.table({"values": [add_up(totals).tobytes()], "bucket": totals["bucket"][:1]})
 
 
-def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Keep, of each batch, one row per value of an integer column."""
-    for batch in batches:
-        _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(first)
+def is_first(keys: pa.Array) -> pa.Array:
+    """Whether each key is the first of its value in the batch. Nulls count as one value."""
+    codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    first = np.zeros(len(codes), bool)
+    first[np.unique(codes, return_index=True)[1]] = True
+    return pa.array(first)

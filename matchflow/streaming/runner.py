@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchflow.kernels.batches import first_per_key
+from matchflow.kernels.batches import is_first
 from matchflow.sources.tables import stream_parquet
 from matchflow.sources.workspace import scratch_scope
 
@@ -44,7 +44,8 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let the first row with each id through, however much later its copies come.
 
     There is no watermark, so the state keeps every id. Copies are thinned out before the
-    shuffle, which keeps a flood of one row from landing on a single task.
+    shuffle, which keeps a flood of one row from landing on a single task. Only the ids pass
+    through Python for that.
     """
-    thinned = stream.mapInArrow(partial(first_per_key, key=key), stream.schema)
-    return thinned.dropDuplicates([key])
+    first_in_batch = F.arrow_udf(is_first, "boolean").asNondeterministic()
+    return stream.where(first_in_batch(key)).dropDuplicates([key])

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from matchflow.kernels.batches import is_first
 from matchflow.plans import streams
 from matchflow.plans.specs import sql_for
 from matchflow.schemas import TABLES
@@ -39,6 +41,12 @@ def feed(tmp_path):
     return run
 
 
+def test_thinning_tells_large_ids_apart_beside_nulls():
+    ids = pa.array([2**60, None, 2**60 + 1, 2**60, None])
+    assert is_first(ids).to_pylist() == [True, True, True, False, False]
+    assert is_first(ids[:0]).to_pylist() == []
+
+
 def test_pages(spark, small_dir, feed):
     expected = read_pages(table_rows(small_dir, "result_pages"))
     output = feed(small_dir, "result_pages", lambda *rest: ingest.collect_matches(spark, *rest))
