@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,17 +57,24 @@ JOBS = {
 _SHOWN_ROWS = 10
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with a required option for each of its paths."""
-    parser = argparse.ArgumentParser(prog="matchflow", description="Run a matchflow job on Spark.")
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "matchflow"
+) -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of its paths and settings."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a matchflow job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             option = "--" + parameter.name.replace("_", "-")
             if parameter.annotation is str:
                 command.add_argument(option, required=True, metavar="PATH")
+            elif parameter.annotation == str | None:
+                command.add_argument(option)
+            elif parameter.annotation in (int, float):
+                kind, default = parameter.annotation, parameter.default
+                command.add_argument(option, type=kind, default=default, help=f"default: {default}")
             elif parameter.name == "line_per_row":
                 about = "no CSV value holds a line break, so large files can be split among tasks"
                 command.add_argument(option, action="store_true", help=about)
@@ -77,13 +84,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "matchflow",
+) -> None:
     """Run one job. A batch job shows the first rows of its result; a stream runs until it ends."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, program).parse_args(argv))
     name = options.pop("job")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = JOBS[name](session_builder(f"matchflow {name}").getOrCreate(), **options)
+    result = jobs[name](session_builder(f"{program} {name}").getOrCreate(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:
