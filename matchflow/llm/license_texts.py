@@ -1,11 +1,35 @@
 """The licence texts and notices that are known without a catalogue of one's own.
 
-Ids are SPDX identifiers. Longer licences come from files; see ``licenses.read_catalogue``.
+Ids are SPDX identifiers. Further licences come from files; see ``licenses.read_catalogue``.
 """
 
 from collections.abc import Iterator
 from itertools import product
 
+# What ``licenses.canonical_digest`` gives for the published texts of the long licences. A second
+# digest is that of the text up to "END OF TERMS AND CONDITIONS", without the advice on its use.
+LONG_LICENSE_DIGESTS = (
+    ("Apache-2.0", "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2"),
+    ("Apache-2.0", "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe"),
+    ("Artistic-1.0-Perl", "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49"),
+    ("CC0-1.0", "888ab175b43ed137ae3c3f8f32a1f0e1677fe31f7a9f09890c39b11b1934ad6c"),
+    ("GFDL-1.2", "11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550"),
+    ("GFDL-1.3", "cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a"),
+    ("GPL-1.0", "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b"),
+    ("GPL-1.0", "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4"),
+    ("GPL-2.0", "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b"),
+    ("GPL-2.0", "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39"),
+    ("GPL-3.0", "637859cb309fde5d673308c6114d33949cdc9c911db14957575f8eb8f3f5ad2c"),
+    ("GPL-3.0", "6a6fe33d574a761685fbe75e96ad21fdfb0b8a8544b235d2aa3be83968248618"),
+    ("LGPL-2.0", "62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f"),
+    ("LGPL-2.0", "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e"),
+    ("LGPL-2.1", "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b"),
+    ("LGPL-2.1", "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3"),
+    ("LGPL-3.0", "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
+    ("MPL-1.1", "0021a354c83bfd01b0559a2f7b6693851233f0ccf4da440bed701d4a33071fc3"),
+    ("MPL-2.0", "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b"),
+)
+
 # The standard wording of the short licences and file headers, without copyright lines.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and

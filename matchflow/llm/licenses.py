@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.arrays import let
 from matchflow.llm.columns import document_text
 from matchflow.llm.frames import broadcast_if_few, document_key
-from matchflow.llm.license_texts import known_texts
+from matchflow.llm.license_texts import LONG_LICENSE_DIGESTS, known_texts
 from matchflow.sources.tables import small_table
 from matchflow.sources.workspace import materialize
 
@@ -92,22 +92,31 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
 
 
+def _digests(catalogue: DataFrame) -> DataFrame:
+    known = catalogue.select("license_id", canonical_digest(F.col("text")).alias("digest"))
+    return known.dropna().where(F.col("digest") != F.sha2(F.lit(""), 256))
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    long_licenses = small_table(spark, LONG_LICENSE_DIGESTS, "license_id string, digest string")
+    return _digests(default_catalogue(spark)).union(long_licenses)
+
+
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Report the licences of the ``catalogue`` (license_id, text) that each document states.
 
     Returns ``doc_id``, the ``digest`` of the entire text, whether that ``is_license_text``, and
     the sorted ``licenses``: those of the entire text if it is one, else of its parts. One pass
-    reads the texts, and only digests are shuffled.
+    reads the texts, and only digests are shuffled. Without a catalogue, the
+    :func:`default_catalogue` and the full Apache, GNU, Mozilla, Artistic and CC0 texts are known.
 
     A null or empty text states no licence, and long texts are scanned whole. Ids may be null;
     rows that agree in id and text get one result. A text that the catalogue lists under several
     ids gets them all. Entries without an id or without letters are ignored, as are other
     columns. No documents give no rows.
     """
-    if catalogue is None:
-        catalogue = default_catalogue(documents.sparkSession)
-    known = catalogue.select("license_id", canonical_digest(F.col("text")).alias("digest"))
-    known = materialize(known.dropna().where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
+    known = _built_in_digests(documents.sparkSession) if catalogue is None else _digests(catalogue)
+    known = materialize(known.distinct())
     digests = F.posexplode(let(_canonical_lines(document_text()), _unit_digests))
     keyed = documents.select(document_key().alias("key"), "text")
     units = keyed.select("key", digests.alias("unit_no", "digest"))

@@ -1,8 +1,10 @@
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from matchflow.llm.license_texts import known_texts
+from matchflow.llm.license_texts import LONG_LICENSE_DIGESTS, known_texts
 from matchflow.llm.licenses import (
     canonical_digest,
     default_catalogue,
@@ -13,6 +15,7 @@ from matchflow.llm.queries import stated_licenses
 from tests.helpers import assert_same_rows, rows_of, table_rows
 from tests.llm.corpus import ODD_ROWS, prose, texts, with_clashes
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -52,6 +55,21 @@ def test_insignificant_changes_match_and_others_do_not(spark):
     assert_same_rows(result.drop("digest"), [(no, *case[1:]) for no, case in enumerate(cases)])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for license_id in dict(LONG_LICENSE_DIGESTS):
+        names = (license_id, license_id.removesuffix(".0"), license_id.split("-")[0])
+        text = next(filter(Path.exists, (SYSTEM_LICENSES / name for name in names))).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")
+        cases += [(variant, [license_id]) for variant in (text, terms, commented)]
+        cases.append((text.replace(" not ", " "), None))
+    result = scan_licenses(texts(spark, [(no, text) for no, (text, _) in enumerate(cases)]))
+    expected = [(no, licenses) for no, (_, licenses) in enumerate(cases) if licenses]
+    assert_same_rows(result.where("is_license_text").select("doc_id", "licenses"), expected)
+
+
 def test_no_two_licences_of_the_catalogue_share_a_digest(spark):
     digests = default_catalogue(spark).groupBy(canonical_digest(F.col("text")))
     assert digests.agg(F.count_distinct("license_id").alias("ids")).where("ids > 1").isEmpty()
