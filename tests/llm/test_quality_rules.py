@@ -88,6 +88,14 @@ def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(texts(spark, [])).count() == 0
 
 
+def test_query_returns_what_its_statement_does(spark, data_dir, by_sql):
+    result = quality_verdicts(spark, data_dir).toArrow()
+    expected = by_sql("quality_verdicts", data_dir)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)
+
+
 def test_verdicts_follow_the_labels(spark, data_dir):
     result = quality_verdicts(spark, data_dir).toArrow()
     expected = [(d["doc_id"], *base_counts(d["text"])) for d in table_rows(data_dir, "documents")]
