@@ -22,6 +22,7 @@ KINDS = [*FORMATS, IDENTIFIER]
 
 _CONTEXT_WORD = r"\p{L}+"
 _PATTERNS_PER_MENTION = 4
+_WORD_SLOTS = 1 << 20
 # Minus the logarithm of the chance that luck makes a pattern look telling: three in ten million.
 _MIN_SURPRISE = 15
 
@@ -59,23 +60,31 @@ def _patterns_around(before: Column, after: Column) -> Column:
     return let(F.reverse(left), lambda nearest: let(right, lambda words: phrases(nearest, words)))
 
 
-def _word_counts(documents: DataFrame) -> DataFrame:
+def _word_counts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``uses`` of every wanted ``word``. Most other words are added up under null.
+
+    A fixed number of hash slots stands in for the wanted words, which bounds what is broadcast.
+    """
+    slot = F.pmod(F.hash("word"), F.lit(_WORD_SLOTS)).alias("slot")
+    slots = F.broadcast(wanted.select(slot, F.lit(True).alias("wanted")).distinct())
     words = documents.select(F.explode(find_all(document_text(), _CONTEXT_WORD)).alias("word"))
-    as_written = words.groupBy("word").count()
-    return as_written.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("uses"))
+    lowered = words.select(F.lower("word").alias("word"))
+    marked = lowered.select("word", slot).join(slots, "slot", "left")
+    word = F.when(F.col("wanted"), F.col("word")).alias("word")
+    return marked.groupBy(word).agg(F.count("*").alias("uses"))
 
 
 def _telling_edges(
     edges: DataFrame, documents: DataFrame, min_support: int, min_lift: float
 ) -> DataFrame:
     """The edges of the patterns whose words go with identifiers more than other words do."""
-    counts = materialize(_word_counts(documents))
-    all_uses = counts.agg(F.sum("uses")).first()[0] or 1
-    values_per_use = edges.count() / _PATTERNS_PER_MENTION / all_uses
     n_values, uses = F.col("n_values"), F.col("uses")
     sized = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
     word = F.explode(find_all(F.col("pattern"), _CONTEXT_WORD))
     worded = materialize(sized.where(n_values >= min_support).withColumn("word", word))
+    counts = materialize(_word_counts(documents, worded))
+    all_uses = counts.agg(F.sum("uses")).first()[0] or 1
+    values_per_use = edges.count() / _PATTERNS_PER_MENTION / all_uses
     rarest = attach(worded, counts, "word").groupBy("pattern", "n_values")
     rarest = rarest.agg(F.coalesce(F.min("uses"), F.lit(0)).alias("uses"))
     bar = uses * values_per_use * min_lift
