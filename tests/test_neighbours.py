@@ -3,6 +3,7 @@ import pytest
 
 from matchflow.learning.design import ALL_INPUTS, design_matrix, scaled_split
 from matchflow.learning.neighbours import NEARLY_EXACT, nearest_neighbours, vote
+from matchflow.operators.partitioning import salted
 from matchflow.plans import learning
 from matchflow.plans.inputs import training_table
 from matchflow.sources.tables import small_table
@@ -82,3 +83,23 @@ def test_one_index_finds_nine_in_ten_neighbours_of_other_folds_on_all_inputs(spa
         distances = np.where(ids % 5 == own % 5, np.inf, np.linalg.norm(points - point, axis=1))
         recalled.extend(np.isin(ids[np.argpartition(distances, 5)[:5]], neighbours[own]))
     assert len(neighbours) == len(train) and np.mean(recalled) >= 0.9
+
+
+def test_a_query_is_shuffled_once_per_block_and_not_per_cell(spark, monkeypatch):
+    sent = []
+
+    def counted(queries, *others):
+        sent.append(queries.count())
+        return salted(queries, *others)
+
+    monkeypatch.setattr("matchflow.learning.neighbours.salted", counted)
+    # In so many dimensions, nearly all of the 64 cells are within reach of every query.
+    points, inputs = np.random.default_rng(3).random((1_050, 16)), [f"x{no}" for no in range(16)]
+    schema = ", ".join(["match_id bigint", "label int", *(f"{name} double" for name in inputs)])
+    rows = [(no, no % 3, *point) for no, point in enumerate(points.tolist())]
+    train, queries = (small_table(spark, part, schema) for part in (rows[:1_000], rows[1_000:]))
+    found = nearest_neighbours(train, queries, inputs, cell_rows=32)
+    distances = np.linalg.norm(points[1_000:, None] - points[:1_000], axis=2)
+    expected = dict(enumerate(distances.argsort(axis=1)[:, :5].tolist(), 1_000))
+    assert dict(rows_of(found.select("match_id", "found.neighbour_id"))) == expected
+    assert sum(sent) <= 4 * len(expected)
