@@ -38,3 +38,11 @@ def test_replaced_rows_go_exactly_however_full_the_filter(spark, configure, monk
     kept = keys.without(rows, spark.range(0, 300, 3), ["id"])
     expected = [(no, no // 2 or None) for no in range(600) if no < 2 or no // 2 % 3]
     assert_same_rows(kept, expected)
+
+
+def test_a_refresh_shuffles_neither_stored_nor_fresh_features(spark, tmp_path, inputs, monkeypatch):
+    updates.catch_up_features(spark, inputs[0], f"{tmp_path}/features")
+    shuffled = watch_writes(monkeypatch, upsert_table, workspace)
+    refreshed = updates.refresh_features(spark, *inputs, f"{tmp_path}/features")
+    assert_same_rows(refreshed, run_sql(sql_for("refresh_features_after_updates"), tmp_path))
+    assert shuffled and not form_columns(shuffled)
