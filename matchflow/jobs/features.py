@@ -11,7 +11,7 @@ from matchflow.operators.matches import played_matches
 from matchflow.session import concurrently
 from matchflow.sources.maintained import read_archive
 from matchflow.sources.match_files import read_raw_matches
-from matchflow.sources.tables import write_parquet
+from matchflow.sources.tables import FEATURE_CODEC, write_parquet
 from matchflow.sources.text_files import write_csv
 from matchflow.sources.workspace import scratch_scope
 
@@ -55,6 +55,7 @@ def build_prematch_features(spark: SparkSession, archive: str, output_dir: str)
     matches = played_matches(read_archive(spark, archive))
 
     def write_features() -> DataFrame:
-        return write_parquet(prematch_features(matches), f"{output_dir}/features")
+        features = prematch_features(matches)
+        return write_parquet(features, f"{output_dir}/features", compression=FEATURE_CODEC)
 
     return _write_with_conflicts(write_features, matches, output_dir)
