@@ -15,13 +15,20 @@ from matchflow.functions.outcomes import (
     match_points,
     match_winner,
 )
-from matchflow.operators.features import log_crowding, side_by_side
+from matchflow.operators.features import (
+    as_coded_features,
+    by_league,
+    log_crowding,
+    prematch_features,
+    side_by_side,
+)
 from matchflow.operators.form import STREAKS, form_before_match
 from matchflow.operators.groups import look_up, within
-from matchflow.operators.matches import team_match_log
+from matchflow.operators.matches import played_matches, team_match_log
+from matchflow.operators.partitioning import Crowding, task_key
 from matchflow.operators.rank_to_date import ranks_to_date
 from matchflow.operators.standings import rank_teams, season_ends
-from matchflow.schemas import ODDS, SIDE_PREFIXES, TEAM_SEASON
+from matchflow.schemas import ODDS, SIDE_PREFIXES, TEAM_FEATURES, TEAM_SEASON
 from matchflow.sources.workspace import materialize
 
 
@@ -128,10 +135,22 @@ def feature_gaps(
             f"""struct('{name}' AS feature, count(*) AS compared, count_if({differs}) AS differing,
                 max(if({differs}, {gap}, NULL)) AS max_gap)"""
         )
-    both = left.alias("l").join(right.alias("r"), "match_id")
+    both = left.alias("l").join(right.alias("r"), ["match_id", *task_key(left)])
     return both.selectExpr(f"array({', '.join(reports)}) AS report").selectExpr("inline(report)")
 
 
+def definition_gaps(matches: DataFrame) -> DataFrame:
+    """The :func:`feature_gaps` between the as-coded and pre-match features of played matches."""
+
+    def compare(leagues: DataFrame, crowded: Crowding) -> DataFrame:
+        as_coded = as_coded_features(played_matches(leagues, scores_as_text=True), crowded)
+        prematch = prematch_features(leagues, crowded)
+        return feature_gaps(as_coded, prematch, [*TEAM_FEATURES, "ls_winner"])
+
+    totals = ("sum(compared) compared", "sum(differing) differing", "max(max_gap) max_gap")
+    return by_league(matches, compare, tables=2).groupBy("feature").agg(*map(F.expr, totals))
+
+
 def rank_leak(matches: DataFrame) -> DataFrame:
     """Per league, how much more often the final table names the winner than the table to date."""
     log = team_match_log(matches)

@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchflow.jobs.features import build_as_coded_features, build_prematch_features
 from matchflow.jobs.updates import refresh_features
 from matchflow.operators import audits
-from matchflow.operators.features import as_coded_features, prematch_features
-from matchflow.operators.matches import played_matches
 from matchflow.operators.partitioning import spread
 from matchflow.plans.inputs import archive, played, table_paths, training_table
-from matchflow.schemas import TEAM_FEATURES
 from matchflow.sources.tables import read_table, table_path
 from matchflow.sources.text_files import write_csv
 from matchflow.sources.workspace import new_folder
@@ -36,9 +33,7 @@ def refresh_features_after_updates(spark: SparkSession, data_dir: str) -> DataFr
 
 def feature_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far the as-coded values lie from the pre-match ones."""
-    as_coded = as_coded_features(played_matches(archive(spark, data_dir), scores_as_text=True))
-    prematch = prematch_features(played(spark, data_dir))
-    return audits.feature_gaps(as_coded, prematch, [*TEAM_FEATURES, "ls_winner"])
+    return audits.definition_gaps(played(spark, data_dir))
 
 
 def rank_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:

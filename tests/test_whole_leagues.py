@@ -9,7 +9,7 @@ from matchflow.jobs import features as feature_jobs
 from matchflow.operators.partitioning import MAX_GROUP_ROWS_SETTING
 from matchflow.plans import features
 from tests.helpers import assert_meets_spec, write_tables
-from tests.shuffles import form_columns, round_robins, watch_writes
+from tests.shuffles import form_columns, round_robins, shuffled_columns, watch_writes
 
 
 @pytest.fixture
@@ -33,3 +33,10 @@ def test_the_feature_table_is_written_unshuffled_and_compactly(spark, folder, mo
 def test_crowded_and_ordinary_leagues_make_one_table(spark, folder, configure):
     configure(MAX_GROUP_ROWS_SETTING, 150)
     assert_meets_spec(spark, "build_prematch_feature_table", folder)
+
+
+def test_both_definitions_are_compared_without_shuffling_either(spark, folder, configure):
+    shuffled = shuffled_columns(features.feature_definition_gap(spark, folder))
+    assert shuffled and not form_columns(shuffled)
+    configure(MAX_GROUP_ROWS_SETTING, 150)
+    assert_meets_spec(spark, "feature_definition_gap", folder)
