@@ -81,7 +81,7 @@ def latest_matches(log: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:
 
     Matches of one date share a recency, so a team can have more rows than ``count``.
     """
-    seasons = Groups.of(log, TEAM_SEASON)
+    seasons = Groups.in_bounded_tasks(log, TEAM_SEASON)
     latest_first = Window.partitionBy(*TEAM_SEASON).orderBy(F.desc("match_date"))
     is_recent = F.col("recency") <= count
     latest = seasons.ordinary.withColumn("recency", F.rank().over(latest_first)).where(is_recent)
