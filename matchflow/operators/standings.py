@@ -32,7 +32,10 @@ def venue_totals(log: DataFrame) -> DataFrame:
 
 def team_day_totals(log: DataFrame) -> DataFrame:
     """Each team's matches, points and goals per match day and venue."""
-    return with_goal_difference(_totals(log, *TEAM_SEASON, "match_date", "host"))
+    # Few rows share a day, so only a crowded season gains by being summed before its shuffle.
+    seasons = Groups.in_bounded_tasks(log, TEAM_SEASON)
+    totals = seasons.map(lambda rows: _totals(rows, *TEAM_SEASON, "match_date", "host"))
+    return with_goal_difference(totals.rows)
 
 
 def season_totals(log: DataFrame) -> DataFrame:
