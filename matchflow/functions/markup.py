@@ -3,6 +3,9 @@
 Such markup has lower-case tags, closed elements and double-quoted attributes. One pass of a
 regular expression cuts it into pieces at the tags of interest, passing over text that merely
 looks like a tag. Counting those tags then gives each its depth, so nesting has no limit.
+
+Most table rows need no counting. A *flat* row holds nothing but closed cells, text and regular
+inline tags, so every angle bracket in it belongs to a tag and it can be read as one piece.
 """
 
 import re
@@ -16,17 +19,34 @@ from matchflow.functions.arrays import indexes, let, part
 
 _ENTITIES = {"&nbsp;": "\N{NO-BREAK SPACE}", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
 # The elements whose content a browser writes without escaping it.
-_RAW_TEXT_TAGS = "iframe|noembed|noframes|noscript|plaintext|script|style|xmp"
-
-# Whatever is left open runs to the end of the page, so that no text is searched twice.
-_TAG_END = r'[^>"]*+(?:"[^"]*+"?[^>"]*+)*+>?'
+_RAW_TEXT_TAGS = (
+    "iframe",
+    "noembed",
+    "noframes",
+    "noscript",
+    "plaintext",
+    "script",
+    "style",
+    "xmp",
+)
+
+# Whatever is left open runs to the end of the page, so that no text is searched twice. Runs of
+# characters are written ``(?>x*)``, which Java matches much faster than the equivalent ``x*+``.
+_TEXT = "(?>[^<]*)"
+_TAG_END = r'(?>[^>"]*(?:>|(?:"[^"]*"?[^>"]*)*+>?))'
 _TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
 _COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->)?"
 
 
-def _raw_text(tags: str, group: str) -> str:
+def _one_of(tags: Sequence[str]) -> str:
+    """The pattern of any of the names; most other names fail at their first letter."""
+    initials = "".join(sorted({tag[0] for tag in tags}))
+    return rf"(?=[{initials}])(?:{'|'.join(tags)})(?=[\s>])"
+
+
+def _raw_text(tags: Sequence[str], group: str) -> str:
     """The pattern of such an element up to its closing tag; its last group is the content."""
-    return rf"<(?<{group}>{tags})(?=[\s>]){_TAG_END}((?:[^<]++|<(?!/\k<{group}>>))*+)"
+    return rf"<(?<{group}>{_one_of(tags)}){_TAG_END}((?:[^<]+|<(?!/\k<{group}>>))*+)"
 
 
 @dataclass(frozen=True)
@@ -40,29 +60,63 @@ class Selector:
     having_class: str | None = None
     classed: str | None = None
 
-    def opens(self, piece: Column) -> Column:
-        """Whether the piece of markup starts with the opening tag of such an element."""
-        start = rf"\A<{self.tag}(?=[\s>])"
+    @property
+    def pattern(self) -> str:
+        """Matches the opening tag of such an element, as far as its name."""
+        start = rf"<{self.tag}(?=[\s>])"
         if self.having_class:
             classes = rf'[^"]*?(?<=["\s]){re.escape(self.having_class)}["\s]'
         elif self.classed:
             classes = f'{re.escape(self.classed)}"'
         else:
-            return piece.rlike(start)
+            return start
         other_attributes = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+'
-        return piece.rlike(rf'{start}{other_attributes}\s++class="{classes}')
+        return rf'{start}(?={other_attributes}\s++class="{classes})'
+
+    def opens(self, piece: Column) -> Column:
+        """Whether the piece of markup starts with the opening tag of such an element."""
+        return piece.rlike(rf"\A{self.pattern}")
+
+
+def _up_to(wanted: str, group: str) -> str:
+    """The pattern of all markup before the next wanted tag; it has two groups."""
+    skipped = f"{_raw_text(_RAW_TEXT_TAGS, group)}|{_TAG}|{_COMMENT}|<"
+    return f"{_TEXT}(?:(?!{wanted})(?:{skipped})[^<]*)*+"
 
 
 def cut_at_tags(markup: Column, tags: Sequence[str]) -> Column:
     """The markup in pieces, each from an opening or closing tag of those names to the next."""
-    wanted = rf"</?(?:{'|'.join(tags)})(?=[\s>])"
+    wanted = f"</?{_one_of(tags)}"
+    pattern = rf"\G{_up_to(wanted, 'before')}({wanted}{_TAG_END}{_up_to(wanted, 'after')})"
+    return F.regexp_extract_all(markup, F.lit(pattern), 3)
 
-    def others(group: str) -> str:
-        skipped = f"{_raw_text(_RAW_TEXT_TAGS, group)}|{_TAG}|{_COMMENT}|<"
-        return f"[^<]*+(?:(?!{wanted})(?:{skipped})[^<]*+)*+"
 
-    pattern = rf"\G{others('before')}({wanted}{_TAG_END}{others('after')})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 3)
+def cut_flat_rows(markup: Column, sections: Sequence[str]) -> Column:
+    """The flat rows and section tags; from any other row or cell on, the rest is one piece."""
+    tags = ["td", "tr", *sections]
+    end = r'(?>(?:>|(?>\s+[\w:-]+(?:="[^"<>]*")?)++>)[^<]*)'
+    name = rf"(?!{_one_of([*tags, *_RAW_TEXT_TAGS])})(?>[A-Za-z][\w:-]*)"
+    inline = f"</?{name}{end}"
+    row = f"<tr{end}(?:<td{end}(?:{inline})*+</td>{_TEXT}|{inline})*+</tr>"
+    before, section = _up_to(f"</?{_one_of(tags)}", "before"), f"</?{_one_of(sections)}{_TAG_END}"
+    return F.regexp_extract_all(markup, F.lit(rf"\G{before}({row}|{section}|(?s:.+))"), 3)
+
+
+def flat_cells(row: Column, selector: Selector) -> Column:
+    """The content of each of a flat row's cells of a kind."""
+    pattern = f"{selector.pattern}[^>]*>([^<]*(?:<(?!/{selector.tag}>)[^<]*)*+)"
+    return F.regexp_extract_all(row, F.lit(pattern), 1)
+
+
+def flat_text(markup: Column) -> Column:
+    """What :func:`text_of` gives, for a flat row or the content of one of its cells."""
+    return _decoded(F.regexp_replace(markup, "<[^>]*+>", ""))
+
+
+def _decoded(text: Column) -> Column:
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
 
 
 def outline(pieces: Column) -> Column:
@@ -99,21 +153,33 @@ def outline(pieces: Column) -> Column:
 def text_of(pieces: Column, element: Column) -> Column:
     """An element's content without tags, entities decoded and nothing trimmed; null for null."""
     markup = F.array_join(part(pieces, element["start"], element["end"]), "")
-    text = F.regexp_replace(markup, f"{_raw_text('script|style', 'code')}|{_TAG}|{_COMMENT}", "$2")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    code = _raw_text(("script", "style"), "code")
+    return _decoded(F.regexp_replace(markup, f"{code}|{_TAG}|{_COMMENT}", "$2"))
 
 
-def element_text(markup: Column, selector: Selector, skip: int = 0) -> Column:
-    """The text of the first element of a kind after ``skip`` others, or null."""
+def element_text(
+    markup: Column, selector: Selector, skip: int = 0, likely_before: str | None = None
+) -> Column:
+    """The text of the first element of a kind after ``skip`` others, or null.
 
-    def chosen(pieces: Column) -> Column:
+    If the element closes before the text ``likely_before``, the markup from there on is not read.
+    """
+
+    def chosen(pieces: Column, must_close: bool) -> Column:
         starts = F.filter(indexes(F.size(pieces)), lambda at: selector.opens(pieces[at]))
+        elements = outline(pieces)
+        if must_close:
+            elements = F.filter(elements, lambda each: each["end"] < F.size(pieces))
         element = let(
             F.get(starts, skip),
-            lambda start: F.get(F.filter(outline(pieces), lambda each: each["start"] == start), 0),
+            lambda start: F.get(F.filter(elements, lambda each: each["start"] == start), 0),
         )
         return let(element, lambda found: text_of(pieces, found))
 
-    return let(cut_at_tags(markup, [selector.tag]), chosen)
+    def search(text: Column, must_close: bool = False) -> Column:
+        return let(cut_at_tags(text, [selector.tag]), lambda pieces: chosen(pieces, must_close))
+
+    if likely_before is None:
+        return search(markup)
+    beginning = F.substring_index(markup, likely_before, 1)
+    return F.coalesce(search(beginning, must_close=True), search(markup))

@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.arrays import let, split_before
-from matchflow.functions.markup import Selector, cut_at_tags, element_text, outline, text_of
+from matchflow.functions.arrays import indexes, let, split_before
+from matchflow.functions.markup import (
+    Selector,
+    cut_at_tags,
+    cut_flat_rows,
+    element_text,
+    flat_cells,
+    flat_text,
+    outline,
+    text_of,
+)
 from matchflow.functions.text import drop_last, without_no_break_spaces
 from matchflow.operators.keys import latest_per_key
 from matchflow.operators.partitioning import spread
@@ -81,11 +90,61 @@ def _listed_matches(pieces: Column) -> Column:
     return F.sort_array(F.flatten(F.transform(days, of_day)))
 
 
+def _is_flat(pieces: Column) -> Column:
+    """Whether all rows are flat, and each follows another or the opening tag of its section."""
+
+    def is_stray(at: Column) -> Column:
+        before = F.nvl(F.get(pieces, at - 1), F.lit("</"))
+        return before.startswith("</") & pieces[at].startswith("<tr")
+
+    has_rest = F.nvl(F.get(pieces, F.size(pieces) - 1), F.lit("")).rlike(r"\A</?t[dr]")
+    return ~has_rest & ~F.exists(indexes(F.size(pieces)), is_stray)
+
+
+def _flat_matches(pieces: Column) -> Column:
+    """What :func:`_listed_matches` gives, for a page whose rows are already in their order."""
+
+    def listed(row: Column, place: Column, date: Column) -> Column:
+        name, score = (F.get(flat_cells(row, _CELLS[kind]), 0) for kind in ("name", "score"))
+        return let(
+            flat_cells(row, _CELLS["odds"]),
+            lambda odds: F.struct(
+                place.alias("start"),
+                date.alias("match_date"),
+                without_no_break_spaces(flat_text(name)).alias("match_name"),
+                flat_text(score).alias("result"),
+                *(flat_text(F.get(odds, no)).alias(odd) for no, odd in enumerate(ODDS)),
+            ),
+        )
+
+    def of_day(places: Column) -> Column:
+        matches = F.filter(places, lambda at: _ROWS["match"].opens(pieces[at]))
+        header = F.when(pieces[places[0]].startswith("<tr"), flat_text(pieces[places[0]]))
+        day = let(header, lambda text: drop_last(text, _CAPTION_LENGTH))
+        return let(day, lambda date: F.transform(matches, lambda at: listed(pieces[at], at, date)))
+
+    def starts_day(at: Column) -> Column:
+        return ~pieces[at].startswith("<tr") | _ROWS["header"].opens(pieces[at])
+
+    return F.flatten(F.transform(split_before(indexes(F.size(pieces)), starts_day), of_day))
+
+
+def _page_matches(html: Column) -> Column:
+    """A page's matches. Only nested or irregular tables have their tags counted and sorted."""
+
+    def matches(pieces: Column) -> Column:
+        finer = F.transform(pieces, lambda piece: cut_at_tags(piece, ("td", "tr", *_SECTION_TAGS)))
+        by_depth = let(F.flatten(finer), _listed_matches)
+        return F.when(_is_flat(pieces), _flat_matches(pieces)).otherwise(by_depth)
+
+    return let(cut_flat_rows(html, _SECTION_TAGS), matches)
+
+
 def fetched_matches(pages: DataFrame) -> DataFrame:
     """The rows of :func:`extract_matches`, each with the time of its fetch."""
     html, page = F.col("html"), ("page_id", "league", "fetched_at")
-    season = element_text(html, _ACTIVE_MENU_ITEM, skip=1)
-    matches = let(cut_at_tags(html, ("td", "tr", *_SECTION_TAGS)), _listed_matches)
+    season = element_text(html, _ACTIVE_MENU_ITEM, skip=1, likely_before="<table")
+    matches = _page_matches(html)
     return (
         spread(pages.where("html IS NOT NULL"))
         .select(*page, html, season.alias("season"))
