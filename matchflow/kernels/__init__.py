@@ -6,7 +6,7 @@ not need the library installed.
 
 from pyspark import cloudpickle
 
-from matchflow.kernels import batches, moments, nearest, softmax, spells
+from matchflow.kernels import batches, moments, nearest, softmax, spells, stages
 
-for _module in (batches, moments, nearest, softmax, spells):
+for _module in (batches, moments, nearest, softmax, spells, stages):
     cloudpickle.register_pickle_by_value(_module)
